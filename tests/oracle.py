@@ -1,5 +1,6 @@
 """Compare Spark results with DuckDB over the same Parquet tables."""
 
+import datetime
 import math
 
 import duckdb
@@ -20,6 +21,8 @@ def duckdb_rows(tables_dir: str, sql: str, tables=STAR_TABLES):
 def _norm(v):
     if isinstance(v, float):
         return ("f", None if math.isnan(v) else round(v, 6))
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return ("v", v.astimezone(datetime.timezone.utc).replace(tzinfo=None))
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return ("v", v)
