@@ -4,13 +4,17 @@ A feed line is parsed once into a VARIANT; each field's JSON type is read
 from the variant so that, for instance, the number ``5`` and the text
 ``"5"`` can be told apart from ``true`` or ``5.0``.  A line is an object
 only when it is one JSON object with nothing but white space around it;
-the parser stops after the first value, so trailing text is detected by
-tracking bracket depth outside string literals.
+the parser stops after the first value, so trailing text is detected
+separately by counting brackets outside string literals.
+
+The work is laid out as successive projections (parse, then extract each
+field once, then type it) so that no expensive expression is evaluated
+twice per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, strip_ws
@@ -27,67 +31,79 @@ RECORD_FIELDS = {
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def parsed(value: Column) -> Column:
-    return F.try_parse_json(value)
+def _count(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def is_single_object(value: Column, variant: Column) -> Column:
-    """True when ``value`` is exactly one JSON object, white space around it allowed."""
-    bare = F.regexp_replace(F.regexp_replace(value, _STRING_LITERAL, '""'), r"^\s+|\s+$", "")
-    depth_end = F.aggregate(
+def _first_close_at_end(bare: Column) -> Column:
+    """True when bracket depth first returns to zero at the last character."""
+    def step(ch):
+        return F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
+    end = F.aggregate(
         F.split(bare, ""),
         F.struct(F.lit(0).alias("d"), F.lit(0).alias("i"), F.lit(-1).alias("z")),
         lambda acc, ch: F.struct(
-            (acc["d"] + F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)).alias("d"),
+            (acc["d"] + step(ch)).alias("d"),
             (acc["i"] + 1).alias("i"),
-            F.when((acc["z"] < 0) & ((acc["d"] + F.when(ch.isin("{", "["), 1)
-                                     .when(ch.isin("}", "]"), -1).otherwise(0)) == 0),
-                   acc["i"]).otherwise(acc["z"]).alias("z")),
+            F.when((acc["z"] < 0) & (acc["d"] + step(ch) == 0), acc["i"]).otherwise(acc["z"]).alias("z")),
         lambda acc: acc["z"])
-    return (variant.isNotNull()
-            & F.startswith(F.schema_of_variant(variant), F.lit("OBJECT"))
-            & (depth_end == F.length(bare) - 1))
-
+    return end == F.length(bare) - 1
 
-def field(variant: Column, name: str) -> Column:
-    return F.variant_get(variant, f"$.{name}", "variant")
 
+def is_single_object(value: Column, variant: Column) -> Column:
+    """True when ``value`` is exactly one JSON object, white space around it allowed.
 
-def field_type(variant: Column, name: str) -> Column:
-    return F.schema_of_variant(field(variant, name))
+    Flat objects, the common case, are settled by counting braces; only
+    text with nested brackets is scanned character by character.
+    """
+    bare = F.regexp_replace(F.regexp_replace(value, _STRING_LITERAL, '""'), r"^\s+|\s+$", "")
+    flat = (_count(bare, "{") == 1) & (_count(bare, "[") == 0)
+    single = F.when(flat, (_count(bare, "}") == 1) & F.endswith(bare, F.lit("}"))) \
+        .otherwise(_first_close_at_end(bare))
+    return (variant.isNotNull()
+            & F.startswith(F.schema_of_variant(variant), F.lit("OBJECT"))
+            & F.startswith(bare, F.lit("{"))
+            & single)
 
 
-def is_present(variant: Column, name: str) -> Column:
-    """The key is in the object; an explicit JSON null counts as present."""
-    return field(variant, name).isNotNull()
+def extract_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_obj`` and, per record field, its JSON type ``_t_<name>`` and
+    its value as text ``_s_<name>`` (null when absent, ``VOID`` type for null)."""
+    parsed = lines.withColumn("_v", F.try_parse_json(F.col(value_col)))
+    with_obj = parsed.withColumn("_obj", F.coalesce(is_single_object(F.col(value_col), F.col("_v")),
+                                                    F.lit(False)))
+    fields = with_obj.select("*", *[F.variant_get(F.col("_v"), f"$.{k}", "variant").alias(f"_f_{k}")
+                                    for k in RECORD_FIELDS])
+    typed = fields.select(
+        *[c for c in fields.columns if not c.startswith("_f_")],
+        *[F.schema_of_variant(F.col(f"_f_{k}")).alias(f"_t_{k}") for k in RECORD_FIELDS],
+        *[F.try_variant_get(F.col(f"_f_{k}"), "$", "string").alias(f"_s_{k}") for k in RECORD_FIELDS])
+    return typed.drop("_v")
 
 
-def fitted(variant: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """``(value, fits)`` for one field: the typed value and whether it fits.
+def fitted(name: str, kind: str) -> tuple[Column, Column]:
+    """``(value, fits)`` for one extracted field.
 
     A JSON null fits every field (the value is null).  Integers take a
     JSON integer or a string of an optional sign and digits; flags also
     take true and false; decimals take a JSON number or a string holding
     a finite decimal; text takes a JSON string.
     """
-    t = field_type(variant, name)
+    t = F.col(f"_t_{name}")
+    text = F.col(f"_s_{name}")
     is_null = t == F.lit("VOID")
-    as_text = F.try_variant_get(variant, f"$.{name}", "string")
     if kind in ("int", "flag"):
-        from_number = F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(variant, f"$.{name}", "int"))
-        s = strip_ws(as_text)
-        from_text = F.when((t == "STRING") & s.rlike(INTEGER_PATTERN), s.try_cast("int"))
-        value = F.coalesce(from_number, from_text)
+        s = strip_ws(text)
+        value = (F.when(t.isin(*INTEGER_TYPES), text.try_cast("int"))
+                 .when((t == "STRING") & s.rlike(INTEGER_PATTERN), s.try_cast("int")))
         if kind == "flag":
-            value = F.coalesce(value, F.when(t == "BOOLEAN", F.try_variant_get(
-                variant, f"$.{name}", "boolean").cast("int")))
+            value = value.when(t == "BOOLEAN", F.when(text == "true", 1).otherwise(0))
     elif kind == "double":
+        s = strip_ws(text)
         numeric = t.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | F.startswith(t, F.lit("DECIMAL"))
-        from_number = F.when(numeric, F.try_variant_get(variant, f"$.{name}", "double"))
-        s = strip_ws(as_text)
-        from_text = F.when((t == "STRING") & s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-        value = F.coalesce(from_number, from_text)
-        value = F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+        raw = (F.when(numeric, text.try_cast("double"))
+               .when((t == "STRING") & s.rlike(DECIMAL_PATTERN), s.try_cast("double")))
+        value = F.when(~F.isnan(raw) & (F.abs(raw) < F.lit(float("inf"))), raw)
     else:
-        value = F.when(t == "STRING", as_text)
+        value = F.when(t == "STRING", text)
     return value, is_null | value.isNotNull()

@@ -34,27 +34,25 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 def classify(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the ten typed fields (null unless ok) to feed lines."""
-    v = rec.parsed(F.col("value"))
-    with_variant = lines.withColumn("_v", v)
-    vv = F.col("_v")
-    obj = rec.is_single_object(F.col("value"), vv)
+    extracted = rec.extract_fields(lines)
     present = F.lit(True)
     fits = F.lit(True)
     values = {}
     for name, kind in rec.RECORD_FIELDS.items():
-        present = present & rec.is_present(vv, name)
-        value, ok = rec.fitted(vv, name, kind)
+        present = present & F.col(f"_t_{name}").isNotNull()
+        value, ok = rec.fitted(name, kind)
         fits = fits & ok
         values[name] = value
-    status = (F.when(~F.coalesce(obj, F.lit(False)), "not_object")
+    status = (F.when(~F.col("_obj"), "not_object")
               .when(~present, "missing_key")
               .when(~fits, "bad_value")
               .otherwise("ok"))
-    typed = with_variant.withColumn("status", status)
+    typed = extracted.select("*", *[values[n].alias(f"_x_{n}") for n in rec.RECORD_FIELDS]) \
+        .withColumn("status", status)
     cast = {"int": "int", "flag": "int", "double": "double", "text": "string"}
     return typed.select(
-        *[c for c in lines.columns], "status",
-        *[F.when(F.col("status") == "ok", values[n]).cast(cast[k]).alias(n)
+        *lines.columns, "status",
+        *[F.when(F.col("status") == "ok", F.col(f"_x_{n}")).cast(cast[k]).alias(n)
           for n, k in rec.RECORD_FIELDS.items()])
 
 
