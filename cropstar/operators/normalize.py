@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cropstar.operators.grouping import broadcast_if_small
 from cropstar.operators.ids import dense_ids, first_seen_keys
+from cropstar.sources.tables import read_version, write_version
 from cropstar.star import WIDE_CATEGORIES, WIDE_MEASURES
 
 
@@ -40,28 +41,29 @@ def dimension_keys(wide: DataFrame, order_col: str) -> DataFrame:
     return out
 
 
-def normalize(wide: DataFrame, order_col: str, fact_id: str | None = None) -> NormalizedStar:
+def normalize(wide: DataFrame, order_col: str, fact_id: str | None = None,
+              keys_table: str | None = None) -> NormalizedStar:
     """Split ``wide`` into dimensions and a fact.
 
     ``fact_id`` names a column that already is a gapless 1..N numbering
     (such as a sample position); otherwise ids are generated by
-    ``order_col``.
+    ``order_col``, before the joins, so that numbering scans only the
+    order column.  The category keys are small and read three times, so
+    they are written once as a table version (``keys_table`` names it).
     """
+    spark = wide.sparkSession
+    keys_all = dimension_keys(wide, order_col)
+    keys_all = read_version(spark, write_version(keys_all, keys_table or "dimension_keys"))
+    if fact_id is None:
+        facts = dense_ids(wide, [order_col], id_col="id")
+    else:
+        facts = wide.withColumn("id", F.col(fact_id).cast("long"))
     dims: dict[str, DataFrame] = {}
-    facts = wide
-    key_parts = []
     for column, dim in WIDE_CATEGORIES.items():
-        keys = first_seen_keys(wide, column, order_col)
-        key_parts.append(keys.select(F.lit(column).alias("dimension"), F.col("value").alias("name"),
-                                     F.col("first_line").cast("long").alias("first_line"), "id"))
-        lookup = broadcast_if_small(keys.select(F.col("value").alias(f"_v_{column}"),
+        keys = keys_all.where(F.col("dimension") == column)
+        lookup = broadcast_if_small(keys.select(F.col("name").alias(f"_v_{column}"),
                                                 F.col("id").alias(dim.key)))
         facts = facts.join(lookup, facts[column].eqNullSafe(lookup[f"_v_{column}"]), "inner")
-        dims[dim.label] = keys.select(F.col("value").alias(column), F.col("id").alias(dim.key))
-    if fact_id is None:
-        facts = dense_ids(facts, [order_col], id_col="id")
-    else:
-        facts = facts.withColumn("id", F.col(fact_id).cast("long"))
+        dims[dim.label] = keys.select(F.col("name").alias(column), F.col("id").alias(dim.key))
     fact_cols = ["id", *[d.key for d in WIDE_CATEGORIES.values()], *WIDE_MEASURES]
-    keys_all = key_parts[0].unionByName(key_parts[1]).unionByName(key_parts[2])
     return NormalizedStar(dims, keys_all, facts.select(*fact_cols))

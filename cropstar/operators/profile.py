@@ -44,11 +44,13 @@ def profile_columns(table_name: str, df: DataFrame, declared_key: str | None) ->
                     .alias("valid_key")))
 
 
-def approx_profile_columns(table_name: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_profile_columns(table_name: str, df: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Exact row and null counts with HyperLogLog++ distinct estimates.
 
     One pass and no shuffle beyond the final merge of sketches; ``rsd``
-    is the relative standard deviation of the estimate.
+    is the relative standard deviation asked of the estimate.  The default
+    gives 8192 registers per column (a standard error near 1.2%), keeping a
+    5% bound more than four standard errors away.
     """
     cols = df.columns
     stats = df.agg(
