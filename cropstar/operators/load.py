@@ -87,8 +87,8 @@ def duplicate_ids(lines: DataFrame, facts: DataFrame) -> DataFrame:
     dups = (ids.groupBy("id")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files"))
             .where(F.col("lines") >= 2))
-    stored = (facts.select("id").join(dups.select("id"), "id", "left_semi").distinct()
-              .withColumn("stored", F.lit(True)))
+    stored = (facts.select("id").join(broadcast_if_small(dups.select("id")), "id", "left_semi")
+              .distinct().withColumn("stored", F.lit(True)))
     return (dups.join(stored, "id", "left")
             .select("id", F.col("lines").cast("bigint"), F.col("files").cast("bigint"),
                     F.coalesce("stored", F.lit(False)).alias("stored")))
@@ -145,22 +145,28 @@ def plan_fact_load(typed: DataFrame, file_status: DataFrame, dims: dict[str, Dat
         has_parents = has_parents & F.coalesce(F.col(f"_has_{dim.label}"), F.lit(False))
     lines = lines.withColumn("_eligible", F.col("loadable") & has_parents)
 
-    winners = (lines.where("_eligible").groupBy("id")
-               .agg(F.min(F.struct("file_name", "line_no")).alias("_first")))
-    stored_ids = _with_marker(stored_facts, "id", "_stored")
-    winners = (winners.join(stored_ids, "id", "left")
+    # Only eligible lines compete for an id; they all hold a parsed id, so
+    # no null key reaches the shuffle.
+    eligible = lines.where(F.col("_eligible"))
+    winners = eligible.groupBy("id").agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
+    # The stored table meets only the drop's ids, broadcast when a count
+    # proves them small, so the stored facts are scanned but not shuffled.
+    stored = (stored_facts.select("id")
+              .join(broadcast_if_small(winners.select("id")), "id", "left_semi")
+              .distinct().withColumn("_stored", F.lit(True)))
+    winners = (winners.join(stored, "id", "left")
                .select("id", F.col("_first.file_name").alias("_win_file"),
                        F.col("_first.line_no").alias("_win_line"),
                        F.coalesce("_stored", F.lit(False)).alias("_stored")))
-    decided = lines.join(winners, "id", "left")
+    competed = eligible.join(winners, "id")
     is_winner = (F.col("_win_file") == F.col("file_name")) & (F.col("_win_line") == F.col("line_no"))
-    added = F.coalesce(F.col("_eligible") & is_winner & ~F.col("_stored"), F.lit(False))
-    reason = (F.when(~F.col("loadable"), "bad_file")
-              .when(~has_parents, "orphan")
-              .when(F.col("_stored"), "stored_id")
-              .otherwise("repeated_id"))
-    return decided.withColumn("_added", added).withColumn(
-        "reason", F.when(~F.col("_added"), reason))
+    competed = (competed.withColumn("_added", is_winner & ~F.col("_stored"))
+                .withColumn("reason", F.when(F.col("_added"), F.lit(None).cast("string"))
+                            .when(F.col("_stored"), "stored_id").otherwise("repeated_id")))
+    skipped = (lines.where(~F.col("_eligible"))
+               .withColumn("_added", F.lit(False))
+               .withColumn("reason", F.when(~F.col("loadable"), "bad_file").otherwise("orphan")))
+    return competed.unionByName(skipped, allowMissingColumns=True)
 
 
 def added_facts(decided: DataFrame) -> DataFrame:

@@ -129,7 +129,12 @@ def initialize(spark: SparkSession, state: FeedState, facts: DataFrame) -> dict:
 
 
 class FeedSink:
-    """``foreachBatch`` handler that appends each micro-batch exactly once."""
+    """``foreachBatch`` handler that appends each micro-batch exactly once.
+
+    Batches commit in batch-id order, so only the last commit matters: it
+    is read once when the sink starts (after a restart) and then kept in
+    memory.  A batch id at or below it was committed before and is skipped.
+    """
 
     def __init__(self, spark: SparkSession, state: FeedState, facts: DataFrame,
                  dims: dict[str, DataFrame]):
@@ -137,31 +142,33 @@ class FeedSink:
         self.state = state
         self.dims = dims
         self.start_max_id = initialize(spark, state, facts)["start_max_id"]
+        commits = _read_commits(spark, state)
+        self.last = commits[-1] if commits else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        commits = _read_commits(spark, self.state)
-        if any(c["batch_id"] == batch_id for c in commits):
+        last = self.last
+        if last is not None and batch_id <= last["batch_id"]:
             return
-        next_id = commits[-1]["next_id"] if commits else self.start_max_id
+        next_id = last["next_id"] if last else self.start_max_id
         attempt = uuid.uuid4().hex
         folder = self.state.attempt(batch_id, attempt)
         decided = r.with_parent_check(r.classify(batch), self.dims)
         decided.write.mode("errorifexists").parquet(f"{folder}/decided")
         decided = spark.read.parquet(f"{folder}/decided")
-        accepted = r.accepted_records(decided, next_id)
-        accepted.write.mode("errorifexists").parquet(f"{folder}/appended")
+        r.accepted_records(decided, next_id).write.mode("errorifexists").parquet(f"{folder}/appended")
         appended = spark.read.parquet(f"{folder}/appended")
         r.rejected_lines(decided).write.mode("errorifexists").parquet(f"{folder}/rejects")
-        previous = (spark.read.parquet(self._partials_path(commits[-1]) if commits
-                                       else f"{self.state.start}/partials"))
+        previous = spark.read.parquet(self._partials_path(last) if last
+                                      else f"{self.state.start}/partials")
         _merge_partials(previous, region_partials(appended)).write.mode("errorifexists") \
             .parquet(f"{folder}/partials")
         n_appended = appended.count()
         n_rejected = decided.where(F.col("reason").isNotNull()).count()
-        _write_json_row(spark, f"{self.state.commits}/batch={batch_id}", {
-            "batch_id": batch_id, "attempt": attempt, "first_id": next_id + 1,
-            "appended": n_appended, "rejected": n_rejected, "next_id": next_id + n_appended})
+        commit = {"batch_id": batch_id, "attempt": attempt, "first_id": next_id + 1,
+                  "appended": n_appended, "rejected": n_rejected, "next_id": next_id + n_appended}
+        _write_json_row(spark, f"{self.state.commits}/batch={batch_id}", commit)
+        self.last = commit
 
     def _partials_path(self, commit: dict) -> str:
         return f"{self.state.attempt(commit['batch_id'], commit['attempt'])}/partials"
