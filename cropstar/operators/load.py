@@ -104,14 +104,45 @@ def bad_dimension_ids(drop: DataFrame, dim: Dimension) -> DataFrame:
     return parse_dimension_drop(drop, dim).where(F.col("_key").isNull())
 
 
+def insert_ignore(target: DataFrame, batch: DataFrame, key: str, order: str) -> DataFrame:
+    """Next state of ``target`` after inserting ``batch`` while ignoring known keys.
+
+    Stored rows win; among batch rows with the same new key the one with
+    the smallest ``order`` wins; rows with a null key are not inserted.
+    The first row per key is picked by an aggregation (partial on the map
+    side), never by collecting a key's rows.
+    """
+    cols = target.columns
+    first = (batch.where(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.min_by(F.struct(*[c for c in cols if c != key]), order).alias("_row")))
+    new = first.join(target.select(key), key, "left_anti").select(key, "_row.*")
+    return target.unionByName(new.select(*cols))
+
+
+def split_by_parents(facts: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)``: facts whose non-null keys all have a parent row.
+
+    ``parents`` maps a fact column to a DataFrame holding that key column;
+    null keys pass.  Parent key sets are broadcast after a size check.
+    """
+    out = facts
+    orphan = F.lit(False)
+    for column, parent in parents.items():
+        marker = f"_has_{column}"
+        keys = broadcast_if_small(_with_marker(parent, column, marker))
+        out = out.join(keys, column, "left")
+        orphan = orphan | (F.col(column).isNotNull() & F.col(marker).isNull())
+    flagged = out.withColumn("_orphan", orphan).drop(*[f"_has_{c}" for c in parents])
+    return (flagged.where(~F.col("_orphan")).drop("_orphan"),
+            flagged.where(F.col("_orphan")).drop("_orphan"))
+
+
 def merge_dimension(stored: DataFrame, drop: DataFrame, dim: Dimension) -> DataFrame:
     """Next state of a dimension: stored rows kept; new ids take the name of
     their first drop line.  The caller checks the ids first."""
-    parsed = parse_dimension_drop(drop, dim)
-    first = parsed.groupBy("_key").agg(F.min_by("_name", "line_no").alias("_name"))
-    new = (first.join(stored.select(F.col(dim.key).alias("_key")), "_key", "left_anti")
-           .select(F.col("_key").alias(dim.key), F.col("_name").alias(dim.name)))
-    return stored.select(dim.key, dim.name).unionByName(new)
+    parsed = parse_dimension_drop(drop, dim).select(
+        "line_no", F.col("_key").alias(dim.key), F.col("_name").alias(dim.name))
+    return insert_ignore(stored.select(dim.key, dim.name), parsed, dim.key, "line_no")
 
 
 def check_dimension_drops(drops: dict[str, DataFrame]) -> None:

@@ -89,3 +89,19 @@ def test_insert_ignore_first_line_wins(spark):
     from cropstar.star import REGION
     merged = ld.merge_dimension(stored, drop, REGION).orderBy("region_id").collect()
     assert [(r.region_id, r.region_name) for r in merged] == [(1, "a"), (2, "c")]
+
+
+def test_insert_ignore_generic(spark):
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    batch = spark.createDataFrame([(1, "b", 1), (2, "c", 3), (2, "d", 2), (None, "e", 0)],
+                                  "k int, v string, pos int")
+    got = sorted(tuple(r) for r in ld.insert_ignore(target, batch, "k", "pos").collect())
+    assert got == [(1, "a"), (2, "d")]
+
+
+def test_split_by_parents(spark):
+    facts = spark.createDataFrame([(1, 1), (2, 9), (3, None)], "id int, region_id int")
+    parents = spark.createDataFrame([(1,)], "region_id int")
+    ok, bad = ld.split_by_parents(facts, {"region_id": parents})
+    assert sorted(r.id for r in ok.collect()) == [1, 3]
+    assert [r.id for r in bad.collect()] == [2]
