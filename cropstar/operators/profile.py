@@ -44,19 +44,24 @@ def profile_columns(table_name: str, df: DataFrame, declared_key: str | None) ->
                     .alias("valid_key")))
 
 
-def approx_profile_columns(table_name: str, df: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Exact row and null counts with HyperLogLog++ distinct estimates.
-
-    One pass and no shuffle beyond the final merge of sketches; ``rsd``
-    is the relative standard deviation asked of the estimate.  The default
-    gives 8192 registers per column (a standard error near 1.2%), keeping a
-    5% bound more than four standard errors away.
+def approx_profile_columns(table_name: str, df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact row and null counts with HyperLogLog distinct estimates.
+
+    One pass, no shuffle beyond merging one sketch per column and task.
+    Each non-null value is first hashed to 64 bits (so every type, empty
+    text included, is counted, and distinct values collide with negligible
+    probability); the hashes feed Apache DataSketches HLL sketches with
+    2^lg_k buckets, a relative standard error near 1.04 / 2^(lg_k/2)
+    (0.8% for the default), which keeps a 5% bound six errors away.
+    The sketches are mergeable, so partial profiles can be combined.
     """
     cols = df.columns
     stats = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"_nd{i}") for i, c in enumerate(cols)],
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(
+            F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))), lg_k)).alias(f"_nd{i}")
+          for i, c in enumerate(cols)],
     )
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"),
