@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 NAME_COLLATION = "UNICODE_CI_AI"
 BINARY_COLLATION = "UTF8_BINARY"
 
-# Surrounding white space, as Python's str.strip() removes it.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_TRIM_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# White space characters removed from both ends of a field: the Unicode
+# white space characters plus the four ASCII separators 0x1C-0x1F, the set
+# Python's str.strip() removes.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 # An optional sign and ASCII digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # A decimal number: sign, digits with an optional point and fraction, exponent.
@@ -45,7 +48,7 @@ def names_equal(c: Column | str, label: str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def text_flag(c: Column | str) -> Column:

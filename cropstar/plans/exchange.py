@@ -11,9 +11,9 @@ from cropstar.sources.csv import read_csv, read_csv_by_header, write_csv
 from cropstar.star import DIMENSIONS, FACT_COLUMNS, FACT_CSV_COLUMNS, FACT_SCHEMA, FACT_TABLE, Star
 
 
-def export_facts_csv(spark: SparkSession, tables_dir: str, target: str, replace: bool = False) -> DataFrame:
-    """Write ``farm_data`` as a headed CSV data set and read it back typed."""
-    write_csv(Star(spark, tables_dir).facts.select(*FACT_COLUMNS), target, replace=replace)
+def export_facts_csv(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Write ``farm_data`` as a headed CSV data set into a new folder and read it back typed."""
+    write_csv(Star(spark, tables_dir).facts.select(*FACT_COLUMNS), target)
     return read_csv(spark, target, schema=FACT_SCHEMA)
 
 

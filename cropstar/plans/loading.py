@@ -66,7 +66,10 @@ def load_star(spark: SparkSession, tables_dir: str) -> StarLoad:
     dim_paths = write_dimensions(dims)
     loaded_dims = {d.label: read_version(spark, dim_paths[d.label]) for d in DIMENSIONS}
 
-    typed = ld.typed_fact_lines(star.table(FACT_DROP_TABLE))
+    # Parse the drops once: file checks, id competition and the decisions
+    # all read the typed lines.
+    typed = read_version(spark, write_version(ld.typed_fact_lines(star.table(FACT_DROP_TABLE)),
+                                              "typed_fact_lines"))
     status = ld.validate_files(typed)
     decided = ld.plan_fact_load(typed, status, loaded_dims, star.facts)
     # Persist the decisions once: both the new fact version and the

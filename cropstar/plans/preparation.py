@@ -65,11 +65,11 @@ def prepare_sample(spark: SparkSession, tables_dir: str, n: int = 5000, seed: in
 
 
 def prepare_sample_job(spark: SparkSession, tables_dir: str, n: int = 5000, seed: int = 42,
-                       export_path: str | None = None, replace: bool = False) -> DataFrame:
+                       export_path: str | None = None) -> DataFrame:
     """Exact sample of ``n`` raw rows, also written as one headed CSV data set."""
     sample = read_version(spark, prepare_sample(spark, tables_dir, n, seed))
     target = export_path or new_work_dir(spark, "exports/sample")
-    write_csv(sample.orderBy("sample_pos"), target, replace=replace)
+    write_csv(sample.orderBy("sample_pos"), target)
     return sample
 
 

@@ -29,13 +29,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> str:
-    """Write ``df`` as a headed CSV data set.
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a headed CSV data set into a new folder ``path``.
 
-    ``replace=True`` replaces what ``path`` held; otherwise the write
-    fails if it exists.  Never point ``path`` at a folder the same plan reads.
+    The write fails if ``path`` exists: an export never deletes or
+    overwrites an earlier one.  A newer export goes to a new folder and
+    takes the old one's place for its readers.
     """
-    df.write.options(**CSV_OPTIONS).mode("overwrite" if replace else "errorifexists").csv(path)
+    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
     return path
 
 

@@ -83,10 +83,9 @@ def test_normalized_star_joins_back_to_input(spark, small_dir, scratch_dir):
     assert raw.select(cols).exceptAll(back.select(cols)).count() == 0
 
 
-def test_sample_export_replaces_only_when_asked(spark, small_dir, scratch_dir):
+def test_sample_export_never_overwrites(spark, small_dir, scratch_dir):
     target = os.path.join(scratch_dir, "sample")
     pr.prepare_sample_job(spark, small_dir, n=100, export_path=target)
     with pytest.raises(Exception):
-        pr.prepare_sample_job(spark, small_dir, n=100, export_path=target)
-    pr.prepare_sample_job(spark, small_dir, n=50, export_path=target, replace=True)
-    assert read_csv(spark, target).count() == 50
+        pr.prepare_sample_job(spark, small_dir, n=50, export_path=target)
+    assert read_csv(spark, target).count() == 100
