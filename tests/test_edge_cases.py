@@ -21,6 +21,7 @@ def star(spark):
     soils = spark.createDataFrame(
         [(1, "Silt"), (2, "Chalky"), (3, "Sandy"), (4, "Clay"), (5, "Loam"), (6, "Peaty")],
         "soil_id int, soil_type string")
+    # Made-up observations with ties, nulls, an orphan region and a flag of 2.
     rows = [
         (1, 1, 1, 1, 500.0, 20.0, 1, 1, "Rainy", 99, 2.0),
         (2, 1, 2, 2, 600.0, 21.0, 1, 0, "Sunny", 100, 4.0),

@@ -28,6 +28,7 @@ def test_csv_keeps_text_exactly(spark, scratch_dir):
 
 
 def test_csv_fields_bound_by_header_name(spark, scratch_dir):
+    # Made-up drop files with columns in different orders.
     with open(f"{scratch_dir}/a.csv", "w") as f:
         f.write('b,a\n"1, x",2\n3,"4\n5"\n')
     with open(f"{scratch_dir}/b.csv", "w") as f:

@@ -20,6 +20,7 @@ def test_matches_duckdb(spark, job, sql, scale):
 
 
 def test_record_statuses(spark):
+    # Made-up feed records, some deliberately malformed, for the test.
     full = ('"region_id": 1, "crop_id": 2, "soil_id": 3, "rainfall": {rain}, "temperature": 20, '
             '"fertilizer_used": {flag}, "irrigation_used": "1", "weather_condition": {weather}, '
             '"days_to_harvest": {days}, "yield": 2.5')
