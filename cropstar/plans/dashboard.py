@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.functions.text import names_equal
-from cropstar.operators.grouping import (key_partials, mean_of_partials,
+from cropstar.functions.text import binary, name_key, names_equal
+from cropstar.operators.grouping import (broadcast_if_small, key_partials, mean_of_partials,
                                          name_groups, top_k)
 from cropstar.star import CROP, REGION, SOIL, Dimension, Star
 
@@ -91,6 +91,39 @@ def highest_yield(facts: DataFrame) -> DataFrame:
             .limit(1))
 
 
+def yield_by_region_and_crop(facts: DataFrame, regions: DataFrame, crops: DataFrame) -> DataFrame:
+    """Mean yield and row count per (region group, crop group) pair with facts.
+
+    Facts are reduced to one row per (region_id, crop_id) before either
+    dimension is joined, so the collated regrouping sees only key pairs.
+    """
+    pairs = (facts.where(F.col("region_id").isNotNull() & F.col("crop_id").isNotNull())
+             .groupBy("region_id", "crop_id")
+             .agg(F.count(F.lit(1)).alias("_rows"), F.sum("yield").alias("_sum"),
+                  F.count("yield").alias("_cnt")))
+    joined = (pairs.join(broadcast_if_small(regions.select(REGION.key, REGION.name)), REGION.key)
+              .join(broadcast_if_small(crops.select(CROP.key, CROP.name)), CROP.key))
+    return (joined.groupBy(name_key(REGION.name).alias("_r"), name_key(CROP.name).alias("_c"))
+            .agg(F.min(binary(REGION.name)).alias(REGION.name),
+                 F.min(binary(CROP.name)).alias(CROP.name),
+                 mean_of_partials(), F.sum("_rows").cast("bigint").alias("n"))
+            .drop("_r", "_c"))
+
+
+def weather_label_counts(facts: DataFrame) -> DataFrame:
+    """Observations per weather label group, labels equal ignoring case and
+    accents forming one group (white space significant, null its own group).
+
+    Rows are first counted per exact label (hash aggregation, partial on
+    the map side); only the distinct labels are regrouped by collation.
+    """
+    exact = facts.groupBy("weather_condition").agg(F.count(F.lit(1)).alias("_rows"))
+    return (exact.groupBy(name_key("weather_condition").alias("_g"))
+            .agg(F.min(binary("weather_condition")).alias("weather_condition"),
+                 F.sum("_rows").cast("bigint").alias("n"))
+            .drop("_g"))
+
+
 # ---- jobs over a star folder ------------------------------------------------
 
 def top_region_job(spark, tables_dir: str) -> DataFrame:
@@ -140,6 +173,15 @@ def highest_yield_job(spark, tables_dir: str) -> DataFrame:
     return highest_yield(Star(spark, tables_dir).facts)
 
 
+def weather_label_counts_job(spark, tables_dir: str) -> DataFrame:
+    return weather_label_counts(Star(spark, tables_dir).facts)
+
+
+def yield_by_region_and_crop_job(spark, tables_dir: str) -> DataFrame:
+    star = Star(spark, tables_dir)
+    return yield_by_region_and_crop(star.facts, star.dimension(REGION), star.dimension(CROP))
+
+
 # ---- the same questions in DuckDB SQL, used to check the Spark plans --------
 # Views: farm_data, regions, crops, soils.  strip_accents(lower(...)) stands
 # in for the primary-strength collation; it agrees on case and accent
@@ -207,3 +249,18 @@ GROUP BY strip_accents(lower(r.region_name))
 HIGHEST_YIELD_SQL = """
 SELECT * FROM farm_data WHERE yield IS NOT NULL ORDER BY yield DESC, id LIMIT 1
 """
+
+YIELD_BY_REGION_AND_CROP_SQL = """
+SELECT min(r.region_name) AS region_name, min(c.crop_name) AS crop_name,
+       avg(f.yield) AS avg_yield, CAST(count(*) AS BIGINT) AS n
+FROM farm_data f
+JOIN regions r ON f.region_id = r.region_id
+JOIN crops c ON f.crop_id = c.crop_id
+GROUP BY strip_accents(lower(r.region_name)), strip_accents(lower(c.crop_name))
+"""
+
+# At primary strength a no-break space equals a space, so it is folded too.
+WEATHER_LABEL_COUNTS_SQL = """
+SELECT min(weather_condition) AS weather_condition, CAST(count(*) AS BIGINT) AS n
+FROM farm_data GROUP BY strip_accents(lower(replace(weather_condition, chr(160), ' ')))
+"""

@@ -14,6 +14,8 @@ CASES = [
     (d.fast_harvest_crops_job, d.FAST_HARVEST_CROPS_SQL),
     (d.records_per_region_job, d.RECORDS_PER_REGION_SQL),
     (d.highest_yield_job, d.HIGHEST_YIELD_SQL),
+    (d.yield_by_region_and_crop_job, d.YIELD_BY_REGION_AND_CROP_SQL),
+    (d.weather_label_counts_job, d.WEATHER_LABEL_COUNTS_SQL),
 ]
 
 
