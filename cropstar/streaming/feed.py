@@ -49,6 +49,7 @@ DEDUP_WATERMARK = "1 hour"
 
 COMMIT_SCHEMA = ("batch_id long, attempt string, first_id long, appended long, "
                  "rejected long, next_id long")
+START_SCHEMA = "attempt string, start_max_id long, partials string"
 
 
 def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -99,9 +100,14 @@ class FeedState:
 
 
 def _read_json_rows(spark: SparkSession, path: str, schema: str) -> list[dict]:
-    """Rows of a JSON folder, or none when the folder does not exist yet."""
+    """Rows of all JSON files below ``path``, or none when it does not exist yet.
+
+    Only committed files are visible; a folder left by an interrupted write
+    holds none and adds nothing.
+    """
     try:
-        return [row.asDict() for row in spark.read.schema(schema).json(path).collect()]
+        return [row.asDict() for row in spark.read.schema(schema)
+                .option("recursiveFileLookup", "true").json(path).collect()]
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return []
@@ -109,7 +115,12 @@ def _read_json_rows(spark: SparkSession, path: str, schema: str) -> list[dict]:
 
 
 def _read_commits(spark: SparkSession, state: FeedState) -> list[dict]:
-    return sorted(_read_json_rows(spark, state.commits, COMMIT_SCHEMA), key=lambda c: c["batch_id"])
+    """Commits in batch order, one per batch id (the first attempt to commit wins)."""
+    chosen: dict[int, dict] = {}
+    for c in sorted(_read_json_rows(spark, state.commits, COMMIT_SCHEMA),
+                    key=lambda c: (c["batch_id"], c["attempt"])):
+        chosen.setdefault(c["batch_id"], c)
+    return [chosen[b] for b in sorted(chosen)]
 
 
 def _write_json_row(spark: SparkSession, path: str, row: dict) -> None:
@@ -119,13 +130,16 @@ def _write_json_row(spark: SparkSession, path: str, row: dict) -> None:
 
 def initialize(spark: SparkSession, state: FeedState, facts: DataFrame) -> dict:
     """Record the starting id and the starting aggregates once per feed."""
-    marker = _read_json_rows(spark, f"{state.start}/marker", "start_max_id long")
-    if not marker:
+    markers = _read_json_rows(spark, f"{state.start}/markers", START_SCHEMA)
+    if not markers:
+        attempt = uuid.uuid4().hex
+        partials = f"{state.start}/partials-{attempt}"
         start_max = r.max_id(facts)
-        region_partials(facts).write.mode("errorifexists").parquet(f"{state.start}/partials")
-        _write_json_row(spark, f"{state.start}/marker", {"start_max_id": start_max})
-        return {"start_max_id": start_max}
-    return marker[0]
+        region_partials(facts).write.mode("errorifexists").parquet(partials)
+        marker = {"attempt": attempt, "start_max_id": start_max, "partials": partials}
+        _write_json_row(spark, f"{state.start}/markers/{attempt}", marker)
+        return marker
+    return min(markers, key=lambda m: m["attempt"])
 
 
 class FeedSink:
@@ -141,7 +155,9 @@ class FeedSink:
         self.spark = spark
         self.state = state
         self.dims = dims
-        self.start_max_id = initialize(spark, state, facts)["start_max_id"]
+        start = initialize(spark, state, facts)
+        self.start_max_id = start["start_max_id"]
+        self.start_partials = start["partials"]
         commits = _read_commits(spark, state)
         self.last = commits[-1] if commits else None
 
@@ -159,15 +175,14 @@ class FeedSink:
         r.accepted_records(decided, next_id).write.mode("errorifexists").parquet(f"{folder}/appended")
         appended = spark.read.parquet(f"{folder}/appended")
         r.rejected_lines(decided).write.mode("errorifexists").parquet(f"{folder}/rejects")
-        previous = spark.read.parquet(self._partials_path(last) if last
-                                      else f"{self.state.start}/partials")
+        previous = spark.read.parquet(self._partials_path(last) if last else self.start_partials)
         _merge_partials(previous, region_partials(appended)).write.mode("errorifexists") \
             .parquet(f"{folder}/partials")
         n_appended = appended.count()
         n_rejected = decided.where(F.col("reason").isNotNull()).count()
         commit = {"batch_id": batch_id, "attempt": attempt, "first_id": next_id + 1,
                   "appended": n_appended, "rejected": n_rejected, "next_id": next_id + n_appended}
-        _write_json_row(spark, f"{self.state.commits}/batch={batch_id}", commit)
+        _write_json_row(spark, f"{self.state.commits}/batch-{batch_id:012d}-{attempt}", commit)
         self.last = commit
 
     def _partials_path(self, commit: dict) -> str:
@@ -218,7 +233,8 @@ def current_facts(spark: SparkSession, state: FeedState, base_facts: DataFrame)
 def live_partials(spark: SparkSession, state: FeedState) -> DataFrame:
     commits = _read_commits(spark, state)
     if not commits:
-        return spark.read.parquet(f"{state.start}/partials")
+        starts = _read_json_rows(spark, f"{state.start}/markers", START_SCHEMA)
+        return spark.read.parquet(min(starts, key=lambda m: m["attempt"])["partials"])
     last = commits[-1]
     return spark.read.parquet(f"{state.attempt(last['batch_id'], last['attempt'])}/partials")
 
