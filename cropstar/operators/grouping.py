@@ -42,14 +42,18 @@ def key_partials(facts: DataFrame, key: str, value: str | None = "yield") -> Dat
 
 
 def name_groups(partials: DataFrame, dim_table: DataFrame, dim: Dimension,
-                *aggs: Column) -> DataFrame:
+                *aggs: Column, checked: bool = False) -> DataFrame:
     """Join per-key partials to the dimension and regroup by collated name.
 
     Returns the group label (the binary-smallest member name among the
     members that joined) under the dimension's name column, plus ``aggs``.
     Keys missing from the dimension drop out, as in an inner join.
+    ``checked`` says the caller already sized ``dim_table`` (and marked it
+    for broadcast when small), so it is not counted again.
     """
-    dims = broadcast_if_small(dim_table.select(dim.key, dim.name))
+    dims = dim_table.select(dim.key, dim.name)
+    if not checked:
+        dims = broadcast_if_small(dims)
     joined = partials.join(dims, dim.key)
     return (joined.groupBy(name_key(dim.name).alias("_group"))
             .agg(F.min(binary(dim.name)).alias(dim.name), *aggs)

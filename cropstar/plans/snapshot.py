@@ -1,11 +1,12 @@
 """All ten dashboard questions from one pass over the fact table.
 
 The questions need per-region, per-crop and per-soil sums and counts, two
-global flag counts and the best row.  One ``GROUPING SETS`` aggregation
-computes all of them in a single scan and a single shuffle (partial
-aggregation on the map side); its result holds one row per key value, so
-every question is then answered from that small table.  The answers are
-published together as JSON documents, one per question.
+global flag counts and the best row.  One aggregation by the key triple
+(region_id, crop_id, soil_id) computes partial sums, counts and flags in a
+single scan and a single shuffle (partial aggregation on the map side);
+its result has at most one row per key combination present, so every
+question is then answered by re-aggregating that small table.  The answers
+are published together as JSON documents, one per question.
 """
 
 from __future__ import annotations
@@ -16,57 +17,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.functions.text import names_equal
-from cropstar.operators.grouping import mean_of_partials, name_groups, top_k
+from cropstar.operators.grouping import broadcast_if_small, mean_of_partials, name_groups, top_k
 from cropstar.session import new_work_dir
 from cropstar.star import CROP, REGION, SOIL, Star
 
 QUESTIONS = ["top_region", "top_crops", "avg_yield_by_region", "rainy_crops", "fertilizer_count",
              "irrigation_count", "best_soil", "fast_harvest_crops", "records_per_region",
              "highest_yield"]
+KEYS = ["region_id", "crop_id", "soil_id"]
 
 
 def dashboard_partials(facts: DataFrame, rainy_label: str = "Rainy", fast_days: int = 100) -> DataFrame:
-    """One aggregation with grouping sets (region), (crop), (soil) and ()."""
-    best_key = F.when(F.col("yield").isNotNull(), F.struct(F.col("yield"), -F.col("id")))
-    return facts.groupingSets(
-        [["region_id"], ["crop_id"], ["soil_id"], []], "region_id", "crop_id", "soil_id").agg(
-        F.grouping_id().alias("_set"),
+    """Partial aggregates per key triple: rows, yield sum, count and
+    maximum, and flag counts."""
+    flagged = facts.select(
+        *KEYS, "yield",
+        names_equal("weather_condition", rainy_label).alias("_is_rainy"),
+        (F.col("days_to_harvest") < fast_days).alias("_is_fast"),
+        (F.col("fertilizer_used") == 1).alias("_is_fert"),
+        (F.col("irrigation_used") == 1).alias("_is_irr"))
+    return flagged.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("yield").alias("_sum"),
         F.count("yield").alias("_cnt"),
-        F.count_if(names_equal("weather_condition", rainy_label)).alias("_rainy"),
-        F.count_if(F.col("days_to_harvest") < fast_days).alias("_fast"),
-        F.count_if(F.col("fertilizer_used") == 1).alias("_fert"),
-        F.count_if(F.col("irrigation_used") == 1).alias("_irr"),
-        F.max_by(F.struct(*facts.columns), best_key).alias("_best"),
+        F.count_if("_is_rainy").alias("_rainy"),
+        F.count_if("_is_fast").alias("_fast"),
+        F.count_if("_is_fert").alias("_fert"),
+        F.count_if("_is_irr").alias("_irr"),
+        F.max("yield").alias("_max"),
     )
 
 
-def answers(partials: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The ten answers, each derived from the small partials table."""
-    # grouping_id bits follow (region_id, crop_id, soil_id): a 1 marks an aggregated column.
-    by = {
-        "region": partials.where(F.col("_set") == 3).where(F.col("region_id").isNotNull()),
-        "crop": partials.where(F.col("_set") == 5).where(F.col("crop_id").isNotNull()),
-        "soil": partials.where(F.col("_set") == 6).where(F.col("soil_id").isNotNull()),
-    }
-    total = partials.where(F.col("_set") == 7)
-    regions, crops, soils = dims["region"], dims["crop"], dims["soil"]
-    region_means = name_groups(by["region"], regions, REGION, mean_of_partials())
-    crop_means = name_groups(by["crop"], crops, CROP, mean_of_partials())
-    soil_means = name_groups(by["soil"], soils, SOIL, mean_of_partials())
+def _by(partials: DataFrame, key: str) -> DataFrame:
+    return (partials.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"),
+                 F.sum("_cnt").alias("_cnt"), F.sum("_rainy").alias("_rainy"),
+                 F.sum("_fast").alias("_fast")))
+
+
+def answers(partials: DataFrame, dims: dict[str, DataFrame], facts: DataFrame) -> dict[str, DataFrame]:
+    """The ten answers, derived from the small partials table.
+
+    The best row is fetched from ``facts`` by its yield, the maximum taken
+    from the partials: an equality filter on a literal that Parquet uses to
+    skip every row group whose yields stay below it.
+    """
+    by = {"region": _by(partials, "region_id"), "crop": _by(partials, "crop_id"),
+          "soil": _by(partials, "soil_id")}
+    total = partials.agg(
+        F.coalesce(F.sum("_fert"), F.lit(0)).cast("bigint").alias("_fert"),
+        F.coalesce(F.sum("_irr"), F.lit(0)).cast("bigint").alias("_irr"),
+        F.max("_max").alias("_max"))
+    top_yield = total.first()["_max"]
+    best = (facts.where(F.col("yield") == F.lit(top_yield)).orderBy(F.col("id").asc_nulls_last())
+            .limit(1) if top_yield is not None else facts.limit(0))
+    # Size each dimension once; every answer below reuses the decision.
+    regions, crops, soils = (broadcast_if_small(dims[k].select(d.key, d.name))
+                             for k, d in (("region", REGION), ("crop", CROP), ("soil", SOIL)))
+    region_means = name_groups(by["region"], regions, REGION, mean_of_partials(), checked=True)
+    crop_means = name_groups(by["crop"], crops, CROP, mean_of_partials(), checked=True)
+    soil_means = name_groups(by["soil"], soils, SOIL, mean_of_partials(), checked=True)
     return {
         "top_region": top_k(region_means, "avg_yield", REGION.name, 1),
         "top_crops": top_k(crop_means, "avg_yield", CROP.name, 5, rank_col="rank"),
         "avg_yield_by_region": region_means,
-        "rainy_crops": name_groups(by["crop"].where(F.col("_rainy") > 0), crops, CROP),
-        "fertilizer_count": total.select(F.col("_fert").cast("bigint").alias("n")),
-        "irrigation_count": total.select(F.col("_irr").cast("bigint").alias("n")),
+        "rainy_crops": name_groups(by["crop"].where(F.col("_rainy") > 0), crops, CROP, checked=True),
+        "fertilizer_count": total.select(F.col("_fert").alias("n")),
+        "irrigation_count": total.select(F.col("_irr").alias("n")),
         "best_soil": top_k(soil_means, "avg_yield", SOIL.name, 1),
-        "fast_harvest_crops": name_groups(by["crop"].where(F.col("_fast") > 0), crops, CROP),
+        "fast_harvest_crops": name_groups(by["crop"].where(F.col("_fast") > 0), crops, CROP,
+                                          checked=True),
         "records_per_region": name_groups(by["region"], regions, REGION,
-                                          F.sum("_rows").cast("bigint").alias("n")),
-        "highest_yield": total.where(F.col("_best").isNotNull()).select("_best.*"),
+                                          F.sum("_rows").cast("bigint").alias("n"), checked=True),
+        "highest_yield": best,
     }
 
 
@@ -90,7 +113,7 @@ def dashboard_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     dashboard_partials(star.facts).write.mode("errorifexists").parquet(partials_path)
     partials = spark.read.parquet(partials_path)
     dims = {"region": star.dimension(REGION), "crop": star.dimension(CROP), "soil": star.dimension(SOIL)}
-    docs = snapshot_documents(answers(partials, dims))
+    docs = snapshot_documents(answers(partials, dims, star.facts))
     target = new_work_dir(spark, "snapshots/dashboard")
     docs.coalesce(1).write.mode("errorifexists").json(target)
     return spark.read.schema("question string, document string").json(target)
