@@ -2,7 +2,7 @@
 
     python -m cropstar dashboard.top_crops /data/star
     python -m cropstar loading.load_star /data/star --output /data/out/load_result
-    spark-submit --py-files cropstar.zip -m cropstar profiling.profile_columns /data/star
+    spark-submit --py-files cropstar.zip cropstar/__main__.py profiling.profile_columns /data/star
 
 The job is ``cropstar.plans.<module>.<name>_job``.  Without ``--output``
 the result is printed; with it the result is written as Parquet (or JSON
