@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 
 # Rows per bucket aimed at; a bucket is sorted by one task.
 ROWS_PER_BUCKET = 500_000
-# Sampled order keys per bucket boundary, for balanced buckets.
+# Sampled order keys per bucket boundary, for balanced buckets; the whole
+# sample, which the driver sorts, stays under MAX_SAMPLE rows.
 SAMPLES_PER_BUCKET = 64
+MIN_SAMPLES_PER_BUCKET = 20
+MAX_SAMPLE = 1_000_000
+# Boundaries become literals in the plan (a binary search of depth log2 of
+# this), so their number is capped; beyond 25 billion rows buckets grow past
+# ROWS_PER_BUCKET and their sorts spill.
 MAX_BUCKETS = 50_000
 
 
@@ -48,7 +54,8 @@ def order_buckets(df: DataFrame, order: list[str | Column], total: int,
     key = F.struct(*[_as_col(c).alias(f"_k{i}") for i, c in enumerate(order)])
     keyed = df.select(key.alias("_k"))
     key_type = keyed.schema["_k"].dataType
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / max(total, 1))
+    per_bucket = max(MIN_SAMPLES_PER_BUCKET, min(SAMPLES_PER_BUCKET, MAX_SAMPLE // n_buckets))
+    fraction = min(1.0, n_buckets * per_bucket / max(total, 1))
     sample = [r["_k"] for r in keyed.sample(False, fraction, seed=7).orderBy("_k").collect()]
     step = len(sample) / n_buckets
     picked = sorted({tuple(sample[int(step * i)]) for i in range(1, n_buckets) if int(step * i) < len(sample)})
