@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.operators.grouping import broadcast_if_small
-from cropstar.operators.ids import dense_ids, first_seen_keys
+from cropstar.operators.ids import dense_ids
 from cropstar.sources.tables import read_version, write_version
 from cropstar.star import WIDE_CATEGORIES, WIDE_MEASURES
 
@@ -28,17 +28,34 @@ class NormalizedStar:
     facts: DataFrame
 
 
-def dimension_keys(wide: DataFrame, order_col: str) -> DataFrame:
-    """``(dimension, name, first_line, id)`` for every category value."""
-    parts = []
-    for column in WIDE_CATEGORIES:
-        keys = first_seen_keys(wide, column, order_col)
-        parts.append(keys.select(F.lit(column).alias("dimension"), F.col("value").alias("name"),
-                                 F.col("first_line").cast("long").alias("first_line"), "id"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def dimension_keys(wide: DataFrame, order_col: str,
+                   columns: list[str] | None = None) -> DataFrame:
+    """``(dimension, name, first_line, id)`` for every category value.
+
+    One ``GROUPING SETS`` aggregation finds the first line of every value
+    of every category column in a single scan; the values are then
+    numbered in one pass ordered by (column, first line), and each
+    column's numbering is shifted to start at 1.
+    """
+    cols = columns or list(WIDE_CATEGORIES)
+    n = len(cols)
+    firsts = wide.groupingSets([[c] for c in cols], *cols).agg(
+        F.min(order_col).alias("first_line"), F.grouping_id().alias("_gid"))
+    # grouping_id has a 1 bit for every column not grouped, leftmost column highest.
+    gid_of = {c: (2 ** n - 1) - 2 ** (n - 1 - i) for i, c in enumerate(cols)}
+    dim_index = F.lit(None).cast("int")
+    name = F.lit(None).cast("string")
+    for i, c in reversed(list(enumerate(cols))):
+        dim_index = F.when(F.col("_gid") == gid_of[c], F.lit(i)).otherwise(dim_index)
+        name = F.when(F.col("_gid") == gid_of[c], F.col(c).cast("string")).otherwise(name)
+    labeled = firsts.select(dim_index.alias("_dim"), name.alias("name"), "first_line")
+    numbered = dense_ids(labeled, ["_dim", "first_line"], id_col="_gid_id")
+    starts = numbered.groupBy("_dim").agg(F.min("_gid_id").alias("_start"))
+    dimension = F.element_at(F.array(*[F.lit(c) for c in cols]), F.col("_dim") + 1)
+    return (numbered.join(F.broadcast(starts), "_dim")
+            .select(dimension.alias("dimension"), "name",
+                    F.col("first_line").cast("long").alias("first_line"),
+                    (F.col("_gid_id") - F.col("_start") + 1).cast("int").alias("id")))
 
 
 def normalize(wide: DataFrame, order_col: str, fact_id: str | None = None,
