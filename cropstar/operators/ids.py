@@ -19,8 +19,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket aimed at; a bucket is sorted by one task.
+# Rows per bucket aimed at; a bucket is sorted by one task.  Inputs large
+# enough are cut into at least as many buckets as the cluster runs tasks at
+# once, as long as buckets keep MIN_ROWS_PER_BUCKET rows.
 ROWS_PER_BUCKET = 500_000
+MIN_ROWS_PER_BUCKET = 20_000
 # Sampled order keys per bucket boundary, for balanced buckets; the whole
 # sample, which the driver sorts, stays under MAX_SAMPLE rows.
 SAMPLES_PER_BUCKET = 64
@@ -48,7 +51,9 @@ def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
 def order_buckets(df: DataFrame, order: list[str | Column], total: int,
                   rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[Column, int]:
     """A bucket expression cutting ``order`` into contiguous, balanced ranges."""
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(total / rows_per_bucket)))
+    parallel = df.sparkSession.sparkContext.defaultParallelism
+    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(total / rows_per_bucket),
+                                     min(parallel, total // MIN_ROWS_PER_BUCKET)))
     if n_buckets == 1:
         return F.lit(0), 1
     key = F.struct(*[_as_col(c).alias(f"_k{i}") for i, c in enumerate(order)])

@@ -79,9 +79,9 @@ def scan_raw_observations(spark: SparkSession, path: str, multi_line: bool = Tru
     return df.withColumn("line_no", F.col("line_no").cast("long")) if "line_no" in df.columns else df
 
 
-def scan_fact_drops(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def scan_fact_drops(spark: SparkSession, path: str) -> DataFrame:
     """Read fact CSV drops as text, each field bound by its file's header."""
-    return read_csv_by_header(spark, path, FACT_CSV_COLUMNS, multi_line=multi_line)
+    return read_csv_by_header(spark, path, FACT_CSV_COLUMNS)
 
 
 ROWS_TO_JSON_SQL = """

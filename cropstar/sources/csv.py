@@ -51,8 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, columns: list[str],
-                       multi_line: bool = True) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV files as text, binding every field by its file's own header.
 
     Files may order their columns differently.  Each file's first record
@@ -61,14 +60,14 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: list[str],
     requested ``columns`` are picked by name.  A column missing from a
     file's header reads as null.
 
-    Records of one file are read in order by one task (files are not
-    split when quoted line breaks are allowed), so the position of a
-    record in its file is its distance from the file's header record.
+    Files are read whole (``multiLine``), so the records of one file are
+    read in order by one task and the position of a record in its file is
+    its distance from the file's header record.  Large drops should
+    therefore arrive as many files.
     """
     width = len(columns) + 8
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    options = {**CSV_OPTIONS, "header": "false", "multiLine": str(multi_line).lower(),
-               "mode": "PERMISSIVE"}
+    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "mode": "PERMISSIVE"}
     raw = (spark.read.options(**options).schema(schema).csv(path)
            .select("*", F.col("_metadata.file_path").alias("_path"),
                    F.monotonically_increasing_id().alias("_mono")))
