@@ -70,9 +70,13 @@ def order_buckets(df: DataFrame, order: list[str | Column], total: int,
 
 
 def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id", start: int = 0,
-              rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``id_col`` numbering the rows ``start + 1 .. start + N`` by ``order``."""
-    total = df.count()
+              rows_per_bucket: int = ROWS_PER_BUCKET, total: int | None = None) -> DataFrame:
+    """Add ``id_col`` numbering the rows ``start + 1 .. start + N`` by ``order``.
+
+    ``total`` is the row count when the caller already knows it.
+    """
+    if total is None:
+        total = df.count()
     bucket, n_buckets = order_buckets(df, order, total, rows_per_bucket)
     bucketed = df.withColumn("_b", bucket)
     if n_buckets > 1:

@@ -56,14 +56,24 @@ def classify(lines: DataFrame) -> DataFrame:
           for n, k in rec.RECORD_FIELDS.items()])
 
 
-def with_parent_check(parsed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Add ``reason``: the status when not ok, ``orphan`` for a missing parent, else null."""
+def parent_keys(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Distinct key sets of the dimensions, sized once and broadcast when small."""
+    return {dim.label: broadcast_if_small(dims[dim.label].select(F.col(dim.key)).distinct()
+                                          .withColumn(f"_has_{dim.label}", F.lit(True)))
+            for dim in DIMENSIONS}
+
+
+def with_parent_check(parsed: DataFrame, dims: dict[str, DataFrame],
+                      keys: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Add ``reason``: the status when not ok, ``orphan`` for a missing parent, else null.
+
+    ``keys`` are prepared :func:`parent_keys`, for callers that check many batches.
+    """
+    keys = keys or parent_keys(dims)
     out = parsed
     orphan = F.lit(False)
     for dim in DIMENSIONS:
-        keys = broadcast_if_small(dims[dim.label].select(F.col(dim.key)).distinct()
-                                  .withColumn(f"_has_{dim.label}", F.lit(True)))
-        out = out.join(keys, dim.key, "left")
+        out = out.join(keys[dim.label], dim.key, "left")
         orphan = orphan | (F.col(dim.key).isNotNull() & F.col(f"_has_{dim.label}").isNull())
     reason = F.when(F.col("status") != "ok", F.col("status")).when(orphan, "orphan")
     return out.withColumn("reason", reason).drop(*[f"_has_{d.label}" for d in DIMENSIONS])
@@ -74,10 +84,13 @@ def decide(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return with_parent_check(classify(distinct_lines(feed)), dims)
 
 
-def accepted_records(decided: DataFrame, start_id: int) -> DataFrame:
-    """Accepted records numbered ``start_id + 1 ..`` in arrival order."""
+def accepted_records(decided: DataFrame, start_id: int, accepted: int | None = None) -> DataFrame:
+    """Accepted records numbered ``start_id + 1 ..`` in arrival order.
+
+    ``accepted`` is their number when the caller has counted them.
+    """
     ok = decided.where(F.col("reason").isNull())
-    numbered = dense_ids(ok, ARRIVAL_ORDER, id_col="id", start=start_id)
+    numbered = dense_ids(ok, ARRIVAL_ORDER, id_col="id", start=start_id, total=accepted)
     return numbered.select("file_name", "line_no", *FACT_COLUMNS)
 
 

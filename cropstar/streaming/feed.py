@@ -155,6 +155,7 @@ class FeedSink:
         self.spark = spark
         self.state = state
         self.dims = dims
+        self.keys = r.parent_keys(dims)
         start = initialize(spark, state, facts)
         self.start_max_id = start["start_max_id"]
         self.start_partials = start["partials"]
@@ -169,17 +170,19 @@ class FeedSink:
         next_id = last["next_id"] if last else self.start_max_id
         attempt = uuid.uuid4().hex
         folder = self.state.attempt(batch_id, attempt)
-        decided = r.with_parent_check(r.classify(batch), self.dims)
+        decided = r.with_parent_check(r.classify(batch), self.dims, self.keys)
         decided.write.mode("errorifexists").parquet(f"{folder}/decided")
         decided = spark.read.parquet(f"{folder}/decided")
-        r.accepted_records(decided, next_id).write.mode("errorifexists").parquet(f"{folder}/appended")
+        counts = decided.agg(F.count_if(F.col("reason").isNull()).alias("ok"),
+                             F.count_if(F.col("reason").isNotNull()).alias("bad")).first()
+        n_appended, n_rejected = int(counts["ok"]), int(counts["bad"])
+        r.accepted_records(decided, next_id, n_appended).write.mode("errorifexists") \
+            .parquet(f"{folder}/appended")
         appended = spark.read.parquet(f"{folder}/appended")
         r.rejected_lines(decided).write.mode("errorifexists").parquet(f"{folder}/rejects")
         previous = spark.read.parquet(self._partials_path(last) if last else self.start_partials)
         _merge_partials(previous, region_partials(appended)).write.mode("errorifexists") \
             .parquet(f"{folder}/partials")
-        n_appended = appended.count()
-        n_rejected = decided.where(F.col("reason").isNotNull()).count()
         commit = {"batch_id": batch_id, "attempt": attempt, "first_id": next_id + 1,
                   "appended": n_appended, "rejected": n_rejected, "next_id": next_id + n_appended}
         _write_json_row(spark, f"{self.state.commits}/batch-{batch_id:012d}-{attempt}", commit)
