@@ -33,15 +33,25 @@ def observations_by_weather(facts: DataFrame, label: str = "Rainy") -> DataFrame
 
 
 def foreign_key_violations(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """``(id, column_name, value)`` for every non-null key with no parent row."""
-    parts = []
+    """``(id, column_name, value)`` for every non-null key with no parent row.
+
+    One scan of the facts: each key is checked against a size-checked,
+    broadcast set of parent keys, and the failing keys of a row are
+    unpacked into one output row each.
+    """
+    checked = facts.select("id", *[c for c, _ in FOREIGN_KEYS])
     for column, dim in FOREIGN_KEYS:
-        parents = broadcast_if_small(dims[dim.label].select(F.col(dim.key).alias("value")).distinct())
-        parts.append(facts.where(F.col(column).isNotNull())
-                     .select("id", F.lit(column).alias("column_name"), F.col(column).alias("value"))
-                     .join(parents, "value", "left_anti")
-                     .select("id", "column_name", "value"))
-    return reduce(DataFrame.unionByName, parts)
+        parents = broadcast_if_small(dims[dim.label].select(F.col(dim.key).alias(column)).distinct()
+                                     .withColumn(f"_has_{column}", F.lit(True)))
+        checked = checked.join(parents, column, "left")
+    violations = F.filter(
+        F.array(*[F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"),
+                           (F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()).alias("_bad"))
+                  for column, _ in FOREIGN_KEYS]),
+        lambda v: v["_bad"])
+    return (checked.select("id", violations.alias("_v")).where(F.size("_v") > 0)
+            .select("id", F.inline("_v"))
+            .select("id", "column_name", "value"))
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
