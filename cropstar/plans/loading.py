@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.operators import load as ld
-from cropstar.plans.facts import table_row_counts
-from cropstar.sources.tables import read_version, write_report, write_version
+from cropstar.sources.tables import (read_version, write_counted_version, write_report,
+                                     write_version)
 from cropstar.star import DIMENSIONS, FACT_KEY, FACT_TABLE, Star
 
 FACT_DROP_TABLE = "farm_data_table"
@@ -44,6 +44,13 @@ def write_dimensions(dims: dict[str, DataFrame]) -> dict[str, str]:
     return {d.label: write_version(dims[d.label], d.table, sort_by=[d.key]) for d in DIMENSIONS}
 
 
+def write_counted_dimensions(dims: dict[str, DataFrame]) -> tuple[dict[str, str], dict[str, int]]:
+    paths, counts = {}, {}
+    for d in DIMENSIONS:
+        paths[d.label], counts[d.label] = write_counted_version(dims[d.label], d.table, sort_by=[d.key])
+    return paths, counts
+
+
 def dimensions_as_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     parts = [read_version(spark, paths[d.label]).select(
         F.lit(d.label).alias("dimension"), F.col(d.key).alias("id"), F.col(d.name).alias("name"))
@@ -63,7 +70,7 @@ def load_star(spark: SparkSession, tables_dir: str) -> StarLoad:
     """Load the dimension and fact drops of a star folder into new versions."""
     star = Star(spark, tables_dir)
     dims = merged_dimensions(star)
-    dim_paths = write_dimensions(dims)
+    dim_paths, counts = write_counted_dimensions(dims)
     loaded_dims = {d.label: read_version(spark, dim_paths[d.label]) for d in DIMENSIONS}
 
     # Parse the drops once: file checks, id competition and the decisions
@@ -78,12 +85,8 @@ def load_star(spark: SparkSession, tables_dir: str) -> StarLoad:
     decided = read_version(spark, decided_path)
 
     facts_next = star.facts.unionByName(ld.added_facts(decided))
-    fact_path = write_version(facts_next, FACT_TABLE, sort_by=[FACT_KEY])
+    fact_path, counts[FACT_TABLE] = write_counted_version(facts_next, FACT_TABLE, sort_by=[FACT_KEY])
     rejects_path = write_version(ld.load_rejects(decided), "fact_load_rejects")
-
-    tables = {d.label: loaded_dims[d.label] for d in DIMENSIONS}
-    tables[FACT_TABLE] = read_version(spark, fact_path)
-    counts = {r.table_name: r.row_count for r in table_row_counts(tables).collect()}
     write_report(spark, "load_star", {"dimensions": dim_paths, "farm_data": fact_path,
                                       "rejects": rejects_path, "row_counts": counts})
     return StarLoad(dim_paths, fact_path, rejects_path, counts)

@@ -15,11 +15,11 @@ from cropstar.functions.text import text_flag
 from cropstar.operators.ids import dense_ids
 from cropstar.operators.normalize import dimension_keys, normalize
 from cropstar.operators.sampling import sample_exact
-from cropstar.plans.facts import table_row_counts
 from cropstar.session import new_work_dir
 from cropstar.sources.csv import write_csv
-from cropstar.sources.tables import read_version, write_report, write_version
-from cropstar.star import (DIMENSIONS, FACT_COLUMNS, FACT_TABLE, WIDE_CATEGORIES,
+from cropstar.sources.tables import (read_version, write_counted_version, write_report,
+                                     write_version)
+from cropstar.star import (FACT_COLUMNS, FACT_TABLE, WIDE_CATEGORIES,
                            WIDE_MEASURES, Star)
 
 RAW_TABLE = "crop_yield"
@@ -95,13 +95,11 @@ def prepare_and_load_star(spark: SparkSession, tables_dir: str, n: int = 5000,
     facts = facts.select(*[F.col(f).cast(t) for f, t in zip(
         FACT_COLUMNS, ["long", "int", "int", "int", "double", "double", "int", "int", "string",
                        "int", "double"])])
-    paths = {FACT_TABLE: write_version(facts, FACT_TABLE, sort_by=["id"])}
+    paths, counts = {}, {}
+    paths[FACT_TABLE], counts[FACT_TABLE] = write_counted_version(facts, FACT_TABLE, sort_by=["id"])
     for column, dim in WIDE_CATEGORIES.items():
         table = star.dimensions[dim.label].select(F.col(dim.key), F.col(column).alias(dim.name))
-        paths[dim.table] = write_version(table, dim.table, sort_by=[dim.key])
-    tables = {d.label: read_version(spark, paths[d.table]) for d in DIMENSIONS}
-    tables[FACT_TABLE] = read_version(spark, paths[FACT_TABLE])
-    counts = {r.table_name: r.row_count for r in table_row_counts(tables).collect()}
+        paths[dim.table], counts[dim.label] = write_counted_version(table, dim.table, sort_by=[dim.key])
     report = {"tables": paths, "row_counts": counts}
     write_report(spark, "prepare_and_load_star", report)
     return report

@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cropstar.session import new_work_dir
 
@@ -33,6 +34,16 @@ def write_version(df: DataFrame, table: str, sort_by: list[str] | None = None,
     return target
 
 
+def write_counted_version(df: DataFrame, table: str, sort_by: list[str] | None = None) -> tuple[str, int]:
+    """Like :func:`write_version`, also returning the rows written.
+
+    The count is observed during the write, so the table is not read again.
+    """
+    obs = Observation(f"rows_{table}")
+    path = write_version(df.observe(obs, F.count(F.lit(1)).alias("n")), table, sort_by=sort_by)
+    return path, int(obs.get["n"])
+
+
 def read_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import os
 
 import duckdb
 
@@ -12,7 +13,12 @@ def duckdb_rows(tables_dir: str, sql: str, tables=STAR_TABLES):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+        path = f"{tables_dir}/{t}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [tuple(r) for r in cur.fetchall()]

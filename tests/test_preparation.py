@@ -89,3 +89,17 @@ def test_sample_export_never_overwrites(spark, small_dir, scratch_dir):
     with pytest.raises(Exception):
         pr.prepare_sample_job(spark, small_dir, n=50, export_path=target)
     assert read_csv(spark, target).count() == 100
+
+
+def test_prepare_and_load_star_success_path(spark, mid_dir, scratch_dir):
+    # Rows with a null measure are left out so that the sample loads.
+    raw = spark.read.parquet(f"{mid_dir}/crop_yield.parquet")
+    raw.dropna(subset=["Rainfall_mm", "Temperature_Celsius", "Days_to_Harvest",
+                       "Yield_tons_per_hectare"]).write.parquet(f"{scratch_dir}/crop_yield.parquet")
+    report = pr.prepare_and_load_star(spark, scratch_dir)
+    assert report["row_counts"]["farm_data"] == 5000
+    loaded = spark.read.parquet(report["tables"]["farm_data"])
+    assert_same_rows(loaded, scratch_dir, pr.PREPARE_AND_LOAD_STAR_SQL)
+    regions = spark.read.parquet(report["tables"]["regions"])
+    assert regions.columns == ["region_id", "region_name"]
+    assert report["row_counts"]["region"] == regions.count()
