@@ -83,12 +83,22 @@ PRIMARY_KEYS = {FACT_TABLE: FACT_KEY, **{d.table: d.key for d in DIMENSIONS}}
 STORED_TABLES = [FACT_TABLE, REGION.table, CROP.table, SOIL.table]
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table of a star folder."""
+    """Read one stored table of a star.
+
+    ``tables_dir`` is a folder of ``<table>.parquet`` data sets, or
+    ``catalog:<database>`` to read the tables registered in Spark's catalog.
+    """
+    if tables_dir.startswith(CATALOG_PREFIX):
+        database = tables_dir[len(CATALOG_PREFIX):]
+        return spark.table(f"{database}.{name}" if database else name)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

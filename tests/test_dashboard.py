@@ -25,3 +25,12 @@ def test_matches_duckdb(spark, job, sql, scale):
     from tests.conftest import data_root
     tables = f"{data_root()}/{scale}"
     assert_same_rows(job(spark, tables), tables, sql)
+
+
+def test_catalog_tables(spark, mid_dir):
+    from cropstar.star import STORED_TABLES
+    for name in STORED_TABLES:
+        spark.read.parquet(f"{mid_dir}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    from_catalog = d.top_crops_job(spark, "catalog:global_temp").collect()
+    from_files = d.top_crops_job(spark, mid_dir).collect()
+    assert from_catalog == from_files
