@@ -74,7 +74,6 @@ WIDE_CATEGORIES = {"Region": REGION, "Crop": CROP, "Soil_Type": SOIL}
 FACT_CSV_COLUMNS = ["id", "region_id", "crop_id", "soil_id", *WIDE_MEASURES]
 INTEGER_FIELDS = ["id", "region_id", "crop_id", "soil_id", "Days_to_Harvest"]
 DECIMAL_FIELDS = ["Rainfall_mm", "Temperature_Celsius", "Yield_tons_per_hectare"]
-FLAG_FIELDS = ["Fertilizer_Used", "Irrigation_Used"]
 
 # Declared foreign keys of the fact: (fact column, dimension).
 FOREIGN_KEYS = [(d.key, d) for d in DIMENSIONS]

@@ -103,3 +103,12 @@ def test_prepare_and_load_star_success_path(spark, mid_dir, scratch_dir):
     regions = spark.read.parquet(report["tables"]["regions"])
     assert regions.columns == ["region_id", "region_name"]
     assert report["row_counts"]["region"] == regions.count()
+
+
+def test_first_seen_keys_keep_nulls_and_case(spark):
+    from cropstar.operators.ids import first_seen_keys
+    # Made-up category column in input order, with a repeat, a null and a case variant.
+    df = spark.createDataFrame([(1, "West"), (2, "North"), (3, "West"), (4, None), (5, "west")],
+                               "line_no long, Region string")
+    keys = {r.value: r.id for r in first_seen_keys(df, "Region", "line_no").collect()}
+    assert keys == {"West": 1, "North": 2, None: 3, "west": 4}
