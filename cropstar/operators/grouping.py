@@ -33,6 +33,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+# A key set up to this size travels inside the plan as a literal IN list.
+LITERAL_KEYS_MAX = 10_000
+
+
+def small_key_set(df: DataFrame, column: str, max_keys: int = LITERAL_KEYS_MAX) -> list | None:
+    """The distinct non-null values of ``column`` when there are at most
+    ``max_keys`` of them, else None.  Checking membership against such a
+    literal set needs no join and no broadcast job per query."""
+    values = (df.where(F.col(column).isNotNull()).select(column).distinct()
+              .limit(max_keys + 1).collect())
+    if len(values) > max_keys:
+        return None
+    return [row[0] for row in values]
+
+
 def key_partials(facts: DataFrame, key: str, value: str | None = "yield") -> DataFrame:
     """Per non-null key: row count, and sum and count of non-null ``value``."""
     aggs = [F.count(F.lit(1)).alias("_rows")]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.functions import records as rec
-from cropstar.operators.grouping import broadcast_if_small
+from cropstar.operators.grouping import broadcast_if_small, small_key_set
 from cropstar.operators.ids import dense_ids
 from cropstar.star import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS
 
@@ -56,11 +56,16 @@ def classify(lines: DataFrame) -> DataFrame:
           for n, k in rec.RECORD_FIELDS.items()])
 
 
-def parent_keys(dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Distinct key sets of the dimensions, sized once and broadcast when small."""
-    return {dim.label: broadcast_if_small(dims[dim.label].select(F.col(dim.key)).distinct()
-                                          .withColumn(f"_has_{dim.label}", F.lit(True)))
-            for dim in DIMENSIONS}
+def parent_keys(dims: dict[str, DataFrame]) -> dict[str, list | DataFrame]:
+    """Key sets of the dimensions, checked once: a literal list when small,
+    otherwise a distinct key DataFrame (broadcast when a count allows)."""
+    keys: dict[str, list | DataFrame] = {}
+    for dim in DIMENSIONS:
+        literal = small_key_set(dims[dim.label], dim.key)
+        keys[dim.label] = literal if literal is not None else broadcast_if_small(
+            dims[dim.label].select(F.col(dim.key)).distinct()
+            .withColumn(f"_has_{dim.label}", F.lit(True)))
+    return keys
 
 
 def with_parent_check(parsed: DataFrame, dims: dict[str, DataFrame],
@@ -72,11 +77,18 @@ def with_parent_check(parsed: DataFrame, dims: dict[str, DataFrame],
     keys = keys or parent_keys(dims)
     out = parsed
     orphan = F.lit(False)
+    joined = []
     for dim in DIMENSIONS:
-        out = out.join(keys[dim.label], dim.key, "left")
-        orphan = orphan | (F.col(dim.key).isNotNull() & F.col(f"_has_{dim.label}").isNull())
+        key_set = keys[dim.label]
+        if isinstance(key_set, list):
+            missing = ~F.col(dim.key).isin(key_set) if key_set else F.lit(True)
+        else:
+            out = out.join(key_set, dim.key, "left")
+            joined.append(f"_has_{dim.label}")
+            missing = F.col(f"_has_{dim.label}").isNull()
+        orphan = orphan | (F.col(dim.key).isNotNull() & missing)
     reason = F.when(F.col("status") != "ok", F.col("status")).when(orphan, "orphan")
-    return out.withColumn("reason", reason).drop(*[f"_has_{d.label}" for d in DIMENSIONS])
+    return out.withColumn("reason", reason).drop(*joined)
 
 
 def decide(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
