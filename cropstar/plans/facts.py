@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.functions.text import binary, name_key, names_equal
-from cropstar.operators.grouping import broadcast_if_small
+from cropstar.operators.grouping import broadcast_if_small, small_key_set
 from cropstar.star import (DIMENSIONS, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS,
                            Star)
 
@@ -35,18 +35,24 @@ def observations_by_weather(facts: DataFrame, label: str = "Rainy") -> DataFrame
 def foreign_key_violations(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """``(id, column_name, value)`` for every non-null key with no parent row.
 
-    One scan of the facts: each key is checked against a size-checked,
-    broadcast set of parent keys, and the failing keys of a row are
-    unpacked into one output row each.
+    One scan of the facts: each key is checked against its parent key set,
+    a literal IN list when small, otherwise a size-checked broadcast join,
+    and the failing keys of a row are unpacked into one output row each.
     """
     checked = facts.select("id", *[c for c, _ in FOREIGN_KEYS])
+    missing = {}
     for column, dim in FOREIGN_KEYS:
+        literal = small_key_set(dims[dim.label], dim.key)
+        if literal is not None:
+            missing[column] = ~F.col(column).isin(literal) if literal else F.lit(True)
+            continue
         parents = broadcast_if_small(dims[dim.label].select(F.col(dim.key).alias(column)).distinct()
                                      .withColumn(f"_has_{column}", F.lit(True)))
         checked = checked.join(parents, column, "left")
+        missing[column] = F.col(f"_has_{column}").isNull()
     violations = F.filter(
         F.array(*[F.struct(F.lit(column).alias("column_name"), F.col(column).alias("value"),
-                           (F.col(column).isNotNull() & F.col(f"_has_{column}").isNull()).alias("_bad"))
+                           (F.col(column).isNotNull() & missing[column]).alias("_bad"))
                   for column, _ in FOREIGN_KEYS]),
         lambda v: v["_bad"])
     return (checked.select("id", violations.alias("_v")).where(F.size("_v") > 0)
