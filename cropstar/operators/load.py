@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.functions.text import strict_double, strict_int, strict_long, text_flag
-from cropstar.operators.grouping import broadcast_if_small
+from cropstar.operators.grouping import broadcast_if_small, small_key_set
 from cropstar.star import (DECIMAL_FIELDS, DIMENSIONS, FACT_COLUMNS,
                            INTEGER_FIELDS, Dimension)
 
@@ -168,12 +168,16 @@ def plan_fact_load(typed: DataFrame, file_status: DataFrame, dims: dict[str, Dat
     and ``repeated_id`` that applies.
     """
     lines = typed.join(broadcast_if_small(file_status.select("file_name", "loadable")), "file_name")
-    for dim in DIMENSIONS:
-        keys = broadcast_if_small(_with_marker(dims[dim.label], dim.key, f"_has_{dim.label}"))
-        lines = lines.join(keys, dim.key, "left")
     has_parents = F.lit(True)
     for dim in DIMENSIONS:
-        has_parents = has_parents & F.coalesce(F.col(f"_has_{dim.label}"), F.lit(False))
+        literal = small_key_set(dims[dim.label], dim.key)
+        if literal is not None:
+            found = F.col(dim.key).isin(literal) if literal else F.lit(False)
+        else:
+            keys = broadcast_if_small(_with_marker(dims[dim.label], dim.key, f"_has_{dim.label}"))
+            lines = lines.join(keys, dim.key, "left")
+            found = F.col(f"_has_{dim.label}")
+        has_parents = has_parents & F.coalesce(found, F.lit(False))
     lines = lines.withColumn("_eligible", F.col("loadable") & has_parents)
 
     # Only eligible lines compete for an id; they all hold a parsed id, so
