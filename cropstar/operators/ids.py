@@ -78,10 +78,11 @@ def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id", star
     if total is None:
         total = df.count()
     bucket, n_buckets = order_buckets(df, order, total, rows_per_bucket)
-    bucketed = df.withColumn("_b", bucket)
-    if n_buckets > 1:
-        bucketed = bucketed.repartitionByRange(n_buckets, "_b")
-    counts = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    labeled = df.withColumn("_b", bucket)
+    # Counts come from a map-side partial aggregation of the input; only the
+    # numbering branch moves whole rows into their bucket's task.
+    counts = labeled.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    bucketed = labeled.repartitionByRange(n_buckets, "_b") if n_buckets > 1 else labeled
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy("_b").orderBy(*order)
