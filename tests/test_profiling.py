@@ -72,3 +72,15 @@ def test_profile_entities(spark, odd_dir):
     assert fd.primary_keys == ["id"]
     assert [k.column for k in fd.foreign_keys] == ["crop_id", "region_id", "soil_id"]
     assert rows["regions"].foreign_keys == []
+
+
+def test_approx_profile_odd_columns(spark):
+    from cropstar.operators.profile import approx_profile_columns
+    # Made-up rows: an all-null column and empty text, which is a value.
+    df = spark.createDataFrame([(1, None, ""), (2, None, ""), (2, None, None)],
+                               "a int, b string, c string")
+    got = {r.column_name: (r.row_count, r.null_count, r.distinct_estimate)
+           for r in approx_profile_columns("t", df).collect()}
+    assert got == {"a": (3, 0, 2), "b": (3, 3, 0), "c": (3, 1, 1)}
+    empty = approx_profile_columns("t", df.limit(0)).collect()
+    assert all((r.row_count, r.null_count, r.distinct_estimate) == (0, 0, 0) for r in empty)
