@@ -146,12 +146,20 @@ def merge_dimension(stored: DataFrame, drop: DataFrame, dim: Dimension) -> DataF
 
 
 def check_dimension_drops(drops: dict[str, DataFrame]) -> None:
-    """Raise :class:`LoadError` when any drop id is not an integer."""
+    """Raise :class:`LoadError` when any drop id is not an integer.
+
+    All three drops are checked in one job; only a few failing ids are
+    brought back for the message.
+    """
+    bad = None
     for dim in DIMENSIONS:
-        bad = bad_dimension_ids(drops[dim.label], dim).limit(5).collect()
-        if bad:
-            texts = [r["_key_text"] for r in bad]
-            raise LoadError(f"{dim.drop_table}: ids that are not integers: {texts!r}")
+        part = bad_dimension_ids(drops[dim.label], dim).select(
+            F.lit(dim.drop_table).alias("drop"), "_key_text")
+        bad = part if bad is None else bad.unionByName(part)
+    found = bad.limit(5).collect()
+    if found:
+        raise LoadError(f"dimension drop ids that are not integers: "
+                        f"{[(r['drop'], r['_key_text']) for r in found]!r}")
 
 
 def _with_marker(keys: DataFrame, column: str, marker: str) -> DataFrame:
