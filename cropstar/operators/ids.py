@@ -79,13 +79,18 @@ def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id", star
         total = df.count()
     bucket, n_buckets = order_buckets(df, order, total, rows_per_bucket)
     labeled = df.withColumn("_b", bucket)
+    within = Window.partitionBy("_b").orderBy(*order)
+    if n_buckets == 1:
+        # Small input (under MIN_ROWS_PER_BUCKET rows per task at once): one
+        # bucket, numbered by one task, no offsets to add.
+        return labeled.withColumn(id_col, (F.lit(start).cast("long")
+                                           + F.row_number().over(within)).cast("long")).drop("_b")
     # Counts come from a map-side partial aggregation of the input; only the
     # numbering branch moves whole rows into their bucket's task.
     counts = labeled.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    bucketed = labeled.repartitionByRange(n_buckets, "_b") if n_buckets > 1 else labeled
+    bucketed = labeled.repartitionByRange(n_buckets, "_b")
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_b").orderBy(*order)
     numbered = (bucketed.join(F.broadcast(offsets), "_b")
                 .withColumn(id_col, (F.lit(start).cast("long") + F.col("_off")
                                      + F.row_number().over(within)).cast("long")))
