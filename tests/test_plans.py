@@ -35,8 +35,10 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_plan_stays_on_the_jvm(spark, small_dir, job):
-    text = plan_text(job(spark, small_dir))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_plan_stays_on_the_jvm(spark, job, scale):
+    from tests.conftest import sf_dir
+    text = plan_text(job(spark, sf_dir(scale)))
     for word in FORBIDDEN:
         assert word not in text, word
 
