@@ -8,6 +8,8 @@ reports 0.  A predicate that evaluates to null never matches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import unquote, urlparse
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -62,6 +64,52 @@ def write_change(flagged: DataFrame, table: str, remove_changed: bool,
     return ChangeResult(path, int(obs.get["n"]))
 
 
+@dataclass
+class FileChange:
+    """A change applied file by file: the next state is ``kept`` (untouched
+    input files) plus ``written`` (the rewritten ones)."""
+
+    kept: list[str]
+    written: str | None
+    rows_affected: int
+
+    @property
+    def paths(self) -> list[str]:
+        return self.kept + ([self.written] if self.written else [])
+
+
+def change_files(spark, table_path: str | list[str], predicate: Column,
+                 flag: Callable[[DataFrame], DataFrame], table: str, remove_changed: bool,
+                 sort_by: list[str] | None = None) -> FileChange:
+    """Copy-on-write at file level: only files holding a matching row are rewritten.
+
+    Files with a matching row are found with the predicate pushed down to
+    the Parquet scan (row groups whose statistics exclude it are skipped);
+    the other files stay as they are and become part of the next state
+    unchanged.  ``table_path`` is a table folder or the file list of an
+    earlier change.  ``flag`` is :func:`update_where` or :func:`delete_where`
+    bound to its arguments.  Nothing is written when no row matches.
+    """
+    paths = [table_path] if isinstance(table_path, str) else list(table_path)
+    source = spark.read.parquet(*paths)
+    all_files = sorted(source.inputFiles())
+    hit_files = sorted(r[0] for r in source.where(_matches(predicate))
+                       .select(F.col("_metadata.file_path")).distinct().collect())
+    if not hit_files:
+        return FileChange(all_files, None, 0)
+    result = write_change(flag(spark.read.parquet(*hit_files)), table, remove_changed, sort_by)
+    hit = {_same_file(f) for f in hit_files}
+    kept = [f for f in all_files if _same_file(f) not in hit]
+    return FileChange(kept, result.path, result.rows_affected)
+
+
+def _same_file(uri: str) -> str:
+    """One spelling per file: ``file:/x``, ``file:///x`` and escapes compare equal."""
+    parsed = urlparse(uri)
+    path = unquote(parsed.path)
+    return path if parsed.scheme in ("", "file") else f"{parsed.scheme}://{parsed.netloc}{path}"
+
+
 def what_if(df: DataFrame, predicate: Column, key: str, column: str, new_value: Column) -> DataFrame:
     """Preview ``column`` before and after a change, for matching rows only.
 

@@ -1,8 +1,10 @@
 """Jobs that change the stored fact table, or preview a change.
 
-Updates and deletes write the next state of ``farm_data`` to a new
-version folder (never over their input), report the rows affected, and
-return the new state read back from that folder.
+Updates and deletes rewrite only the Parquet files that hold a matching
+row, into a new folder (never over their input); the next state of
+``farm_data`` is the untouched files plus the rewritten ones.  The jobs
+report the rows affected and the files of the next state, and return the
+next state read from those files.
 """
 
 from __future__ import annotations
@@ -10,31 +12,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstar.operators.changes import delete_where, update_where, what_if, write_change
-from cropstar.sources.tables import read_version, write_report
-from cropstar.star import FACT_KEY, FACT_TABLE, Star
+from cropstar.operators.changes import change_files, delete_where, update_where, what_if
+from cropstar.sources.tables import write_report
+from cropstar.star import FACT_KEY, FACT_TABLE, Star, table_path
 
 
 def update_yield_by_id_job(spark: SparkSession, tables_dir: str, row_id: int = 1,
                            new_yield: float = 4.0) -> DataFrame:
-    """Set ``yield`` on the row with ``id = row_id``."""
-    facts = Star(spark, tables_dir).facts
-    flagged = update_where(facts, F.col(FACT_KEY) == F.lit(row_id),
-                           {"yield": F.lit(new_yield).cast("double")})
-    result = write_change(flagged, FACT_TABLE, remove_changed=False, sort_by=[FACT_KEY])
-    write_report(spark, "update_yield_by_id",
-                 {"table": FACT_TABLE, "path": result.path, "rows_affected": result.rows_affected})
-    return read_version(spark, result.path)
+    """Set ``yield`` on the row with ``id = row_id``; only files holding it are rewritten."""
+    predicate = F.col(FACT_KEY) == F.lit(row_id)
+    change = change_files(
+        spark, table_path(tables_dir, FACT_TABLE), predicate,
+        lambda df: update_where(df, predicate, {"yield": F.lit(new_yield).cast("double")}),
+        FACT_TABLE, remove_changed=False, sort_by=[FACT_KEY])
+    write_report(spark, "update_yield_by_id", {"table": FACT_TABLE, "files": change.paths,
+                                               "rows_affected": change.rows_affected})
+    return spark.read.parquet(*change.paths)
 
 
 def delete_by_id_job(spark: SparkSession, tables_dir: str, row_id: int = 1) -> DataFrame:
-    """Remove the row with ``id = row_id``."""
-    facts = Star(spark, tables_dir).facts
-    flagged = delete_where(facts, F.col(FACT_KEY) == F.lit(row_id))
-    result = write_change(flagged, FACT_TABLE, remove_changed=True, sort_by=[FACT_KEY])
-    write_report(spark, "delete_by_id",
-                 {"table": FACT_TABLE, "path": result.path, "rows_affected": result.rows_affected})
-    return read_version(spark, result.path)
+    """Remove the row with ``id = row_id``; only files holding it are rewritten."""
+    predicate = F.col(FACT_KEY) == F.lit(row_id)
+    change = change_files(
+        spark, table_path(tables_dir, FACT_TABLE), predicate,
+        lambda df: delete_where(df, predicate), FACT_TABLE, remove_changed=True,
+        sort_by=[FACT_KEY])
+    write_report(spark, "delete_by_id", {"table": FACT_TABLE, "files": change.paths,
+                                         "rows_affected": change.rows_affected})
+    return spark.read.parquet(*change.paths)
 
 
 def what_if_yield_increase_job(spark: SparkSession, tables_dir: str, region_id: int = 1,

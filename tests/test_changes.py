@@ -53,3 +53,26 @@ def test_what_if_leaves_source_unchanged(spark, mid_dir):
     preview = c.what_if_yield_increase_job(spark, mid_dir)
     assert preview.count() == before
     assert preview.where("old_yield IS NULL AND new_yield IS NOT NULL").count() == 0
+
+
+def test_only_files_with_matching_rows_are_rewritten(spark, mid_dir, scratch_dir):
+    from cropstar.operators.changes import change_files
+    facts = spark.read.parquet(f"{mid_dir}/farm_data.parquet")
+    table = f"{scratch_dir}/farm_data"
+    facts.repartitionByRange(4, "id").sortWithinPartitions("id").write.parquet(table)
+    pred = F.col("id") == 1
+    first = change_files(spark, table, pred,
+                         lambda df: update_where(df, pred, {"yield": F.lit(4.0)}), "t", False)
+    assert first.rows_affected == 1 and len(first.kept) == 3 and first.written
+    after = spark.read.parquet(*first.paths)
+    assert after.count() == facts.count()
+    assert after.where("id = 1").first()["yield"] == 4.0
+    assert after.where("id <> 1").exceptAll(facts.where("id <> 1")).count() == 0
+    again = change_files(spark, first.paths, pred,
+                         lambda df: update_where(df, pred, {"yield": F.lit(4.0)}), "t", False)
+    assert again.rows_affected == 0
+    gone = change_files(spark, first.paths, pred, lambda df: delete_where(df, pred), "t", True)
+    assert gone.rows_affected == 1
+    assert spark.read.parquet(*gone.paths).count() == facts.count() - 1
+    none = change_files(spark, gone.paths, pred, lambda df: delete_where(df, pred), "t", True)
+    assert none.rows_affected == 0 and none.written is None
