@@ -25,11 +25,12 @@ PARSED_COLUMNS = ["file_name", "line_no", "status", *RECORD_COLUMNS]
 def distinct_lines(feed: DataFrame) -> DataFrame:
     """One row per feed line; exact duplicate rows count once.
 
-    Copies of a line are equal in every column, so the first is kept by an
-    aggregation on the line key (partial on the map side).
+    Copies of a line are equal in every column, so one is kept by an
+    aggregation on the line key (partial on the map side); taking the
+    minimum keeps the choice deterministic under task retries.
     """
     return feed.groupBy(*LINE_KEY).agg(F.min("arrived_at").alias("arrived_at"),
-                                      F.first("value").alias("value"))
+                                      F.min("value").alias("value"))
 
 
 def classify(lines: DataFrame) -> DataFrame:
