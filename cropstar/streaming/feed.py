@@ -227,6 +227,15 @@ def rejected_records(spark: SparkSession, state: FeedState) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def batch_history(spark: SparkSession, state: FeedState) -> DataFrame:
+    """One row per committed batch: batch id, first id, records appended and
+    lines rejected, in batch order."""
+    commits = _read_commits(spark, state)
+    return spark.createDataFrame([tuple(c[k] for k in ("batch_id", "first_id", "appended", "rejected"))
+                                  for c in commits],
+                                 "batch_id long, first_id long, appended long, rejected long")
+
+
 def current_facts(spark: SparkSession, state: FeedState, base_facts: DataFrame) -> DataFrame:
     """The fact table as of the last commit: the base rows and every appended row."""
     return base_facts.select(*FACT_COLUMNS).unionByName(
