@@ -21,23 +21,34 @@ def _type_name(df: DataFrame, column: str) -> str:
 
 
 def profile_columns(table_name: str, df: DataFrame, declared_key: str | None) -> DataFrame:
-    """One row per column: position, type, nulls, exact distinct count, key validity."""
+    """One row per column: position, type, nulls, exact distinct count, key validity.
+
+    Row and null counts come from one pass.  Each column's distinct count is
+    its own aggregation over that column alone (Parquet reads just that
+    column; duplicates are dropped on the map side), rather than one
+    aggregation that copies every row once per column.  The per-column
+    results are joined by column position.
+    """
     cols = df.columns
     stats = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(F.col(c)).alias(f"_nd{i}") for i, c in enumerate(cols)],
     )
     entries = F.array(*[
         F.struct(
-            F.lit(c).alias("column_name"),
             F.lit(i + 1).alias("position"),
+            F.lit(c).alias("column_name"),
             F.lit(_type_name(df, c)).alias("data_type"),
             F.lit(c == declared_key).alias("declared_key"),
             (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-            F.col(f"_nd{i}").cast("bigint").alias("distinct_count"),
         ) for i, c in enumerate(cols)])
-    return (stats.select("_rows", F.inline(entries))
+    per_column = stats.select("_rows", F.inline(entries))
+    distinct = union_all([
+        df.where(F.col(c).isNotNull()).select(c).distinct()
+        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_count"))
+        .select(F.lit(i + 1).alias("position"), "distinct_count")
+        for i, c in enumerate(cols)])
+    return (per_column.join(F.broadcast(distinct), "position")
             .select(F.lit(table_name).alias("table_name"), "column_name", "position",
                     "data_type", "declared_key", "null_count", "distinct_count",
                     ((F.col("null_count") == 0) & (F.col("distinct_count") == F.col("_rows")))
