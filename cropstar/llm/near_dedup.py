@@ -36,16 +36,19 @@ from cropstar.llm.components import components
 #: Words per shingle and least similarity, in per cent.
 SHINGLE_WORDS, SIMILARITY = 5, 80
 TREES = 16
-COORDINATES = 64
+#: Minhash coordinates: all are compared by one byte each, the first ones
+#: also lead through the trees by their full value.
+COORDINATES, TREE_COORDINATES = 128, 32
 #: Coordinates that must agree before a pair is confirmed on full sets.  A
-#: pair at the threshold agrees in 51 of 64 on average, and in fewer than
+#: pair at the threshold agrees in 102 of 128 on average, and in fewer than
 #: this about once in a hundred thousand.
-LEAST_AGREEING = 36
+LEAST_AGREEING = 82
 #: A node is compared exhaustively up to this many pairs.
 MAX_PAIRS = 20_000
 #: Nodes still larger at this depth are compared block by block.
 MAX_DEPTH = 8
 
+_NODES = "node long, id long, n_shingles long"
 _RANDOM = np.random.default_rng(11)
 _FLIP, _FACTOR = (_RANDOM.integers(0, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
                   for _ in range(2))
@@ -68,7 +71,7 @@ def shingle_set(text: str, width: int) -> np.ndarray:
 
 
 def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """The least value of each coordinate's hash function over the set."""
+    """The least 32-bit value of each coordinate's hash function over the set."""
     least = np.full(COORDINATES, np.iinfo(np.uint32).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         part = shingles[start:start + 4096, None]
@@ -76,6 +79,12 @@ def minhashes(shingles: np.ndarray) -> np.ndarray:
     return least.astype(np.uint32)
 
 
+def sketch_of(shingles: np.ndarray) -> bytes:
+    """One byte for each coordinate, then the full values of the trees' coordinates."""
+    least = minhashes(shingles)
+    return least.astype(np.uint8).tobytes() + least[:TREE_COORDINATES].tobytes()
+
+
 def _each_text(compute: Callable[[str], tuple], schema: list[tuple[str, pa.DataType]]):
     """An Arrow function that adds computed columns to ``doc_id``."""
 
@@ -94,35 +103,44 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
         found = shingle_set(text, width)
         if not len(found):
             return 0, None, None
-        return len(found), xxh3_128_digest(found.tobytes()), minhashes(found).tobytes()
+        return len(found), xxh3_128_digest(found.tobytes()), sketch_of(found)
 
     return texts.mapInArrow(_each_text(compute, [("n_shingles", pa.int64()), ("set_hash", pa.binary()),
                                                  ("sketch", pa.binary())]),
                             "doc_id long, n_shingles long, set_hash binary, sketch binary")
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+def _sketch_bytes(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES + 4 * TREE_COORDINATES)
+
+
+def _compared(column: pa.Array) -> np.ndarray:
+    return _sketch_bytes(column)[:, :COORDINATES]
+
+
+def _paths(column: pa.Array) -> np.ndarray:
+    return np.ascontiguousarray(_sketch_bytes(column)[:, COORDINATES:]).view(np.uint32)
 
 
 def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send rows ``node, id, sketch`` to the children of their node.
+    """Send rows ``node, id, n_shingles, sketch`` to the children of their node.
 
     A node picks each coordinate with a chance of 1 / (threshold *
     coordinates), so that a pair at the threshold meets again in one child
     on average, while less similar pairs die out.
     """
-    chance = np.uint64((1 << 32) / (SIMILARITY / 100 * COORDINATES))
-    steps = np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    chance = np.uint64((1 << 32) / (SIMILARITY / 100 * TREE_COORDINATES))
+    steps = np.arange(1, TREE_COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for batch in batches:
         for start in range(0, batch.num_rows, 20_000):
             part = batch.slice(start, 20_000)
             node = part.column("node").to_numpy().view(np.uint64)
             row, at = np.nonzero((_mix(node[:, None] + steps) >> np.uint64(32)) < chance)
-            value = _matrix(part.column("sketch"))[row, at].astype(np.uint64)
+            value = _paths(part.column("sketch"))[row, at].astype(np.uint64)
             child = _mix(_mix(node[row] + steps[at]) + value * np.uint64(0xC2B2AE3D27D4EB4F))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(child.view(np.int64)), pa.array(part.column("id").to_numpy()[row])], names=["node", "id"])
+                [pa.array(child.view(np.int64)), *(pa.array(part.column(c).to_numpy()[row]) for c in (
+                    "id", "n_shingles"))], names=["node", "id", "n_shingles"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +163,7 @@ def _pairs(rows: pa.Table) -> pa.RecordBatch:
     left, right = [], []
     if rows.num_rows:
         nodes, ids, groups = (rows.column(c).to_numpy() for c in ("node", "id", "component"))
-        sketches = _matrix(rows.column("sketch").combine_chunks())
+        sketches = _compared(rows.column("sketch").combine_chunks())
         starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], len(nodes)]):
             for i in range(start, end - 1):
@@ -162,7 +180,7 @@ def _agreeing(pairs: DataFrame, reps: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same = (_matrix(batch.column("sa")) == _matrix(batch.column("sb"))).sum(axis=1)
+            same = (_compared(batch.column("sa")) == _compared(batch.column("sb"))).sum(axis=1)
             yield batch.select(["a", "b"]).filter(pa.array(same >= LEAST_AGREEING))
 
     return (pairs.join(reps.select(F.col("id").alias("a"), F.col("sketch").alias("sa")), "a")
@@ -214,7 +232,7 @@ def _leaves(nodes: DataFrame, reps: DataFrame, groups: DataFrame) -> Iterator[Da
             return
         if depth < MAX_DEPTH:
             nodes = stored(nodes.join(large, "node").select("node", "id").join(reps, "id")
-                           .select("node", "id", "sketch").mapInArrow(_branch, "node long, id long"),
+                           .select("node", "id", "n_shingles", "sketch").mapInArrow(_branch, _NODES),
                            "near_dedup/nodes")
     blocks = F.ceil(F.col("n") / 100).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks)
@@ -234,28 +252,31 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     sketches = stored(_sketches(texts, width), "near_dedup/sketches")
     linkable = F.col("doc_id").isNotNull() & F.col("set_hash").isNotNull()
     classes = stored(sketches.filter(linkable).groupBy("set_hash").agg(
-        F.min(F.struct(F.col("doc_id").alias("id"), "sketch")).alias("least"), F.count(F.lit(1)).alias("n"))
+        F.min(F.struct(F.col("doc_id").alias("id"), "n_shingles", "sketch")).alias("least"), F.count(F.lit(1)).alias("n"))
         .select("set_hash", "n", "least.*"), "near_dedup/classes")
-    reps = classes.select("id", "sketch")
+    reps = classes.select("id", "n_shingles", "sketch")
 
     roots = F.explode(F.array(*[F.lit(t + 1).cast("long") for t in range(TREES)]))
-    nodes = reps.select(roots.alias("node"), "id", "sketch").mapInArrow(_branch, "node long, id long")
+    nodes = reps.select(roots.alias("node"), "id", "n_shingles", "sketch").mapInArrow(_branch, _NODES)
     nodes = stored(nodes, "near_dedup/nodes")
-    shared = stored(nodes.groupBy("node").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n"))
-                    .filter("n > 1"), "near_dedup/shared")
-    nodes = stored(nodes.join(shared, "node").select("node", F.col("id"), "a"), "near_dedup/met")
-    stars = nodes.filter("a != id").select("a", F.col("id").alias("b")).distinct()
+    shared = stored(nodes.groupBy("node").agg(F.min(F.struct("id", "n_shingles")).alias("first"),
+                                              F.count(F.lit(1)).alias("n")).filter("n > 1"), "near_dedup/shared")
+    nodes = stored(nodes.join(shared, "node").select("node", "id", "n_shingles", "first"), "near_dedup/met")
+    # Sets of very different sizes can't be similar.
+    sizes = F.least("n_shingles", "first.n_shingles") * 100 >= F.greatest("n_shingles", "first.n_shingles") * SIMILARITY
+    stars = nodes.filter((F.col("first.id") != F.col("id")) & sizes).select(
+        F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(stored(_agreeing(stars, reps), "near_dedup/stars"), texts, width)
 
     proposed = None
     for leaves in _leaves(nodes.select("node", "id"), reps, components(links)):
-        found = stored(leaves.join(reps, "id").select("node", "id", "component", "sketch").repartition("node")
+        found = stored(leaves.join(reps.select("id", "sketch"), "id").select("node", "id", "component", "sketch").repartition("node")
                        .sortWithinPartitions("node").mapInArrow(_compare, "a long, b long").distinct(),
                        "near_dedup/proposed")
         proposed = found if proposed is None else proposed.union(found)
     links = links.union(_confirmed(stored(proposed.distinct(), "near_dedup/pairs"), texts, width))
 
-    joined = classes.join(components(links), F.col("id") == F.col("node"), "left")
+    joined = classes.select("set_hash", "n", "id").join(components(links), F.col("id") == F.col("node"), "left")
     groups = stored(joined.filter("n > 1 or component is not null").select(
         "set_hash", F.coalesce("component", "id").alias("component_id")), "near_dedup/components")
     out = sketches.filter(linkable).join(groups, "set_hash", "left").select(
