@@ -68,7 +68,9 @@ def is_single_object(value: Column, variant: Column) -> Column:
 
 def extract_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_obj`` and, per record field, its JSON type ``_t_<name>`` and
-    its value as text ``_s_<name>`` (null when absent, ``VOID`` type for null)."""
+value as text ``_s_<name>`` (null when absent, ``VOID`` type for null).
+    Of a repeated key name the last value counts."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = lines.withColumn("_v", F.try_parse_json(F.col(value_col)))
     with_obj = parsed.withColumn("_obj", F.coalesce(is_single_object(F.col(value_col), F.col("_v")),
                                                     F.lit(False)))

@@ -93,11 +93,15 @@ def change_files(spark, table_path: str | list[str], predicate: Column,
     paths = [table_path] if isinstance(table_path, str) else list(table_path)
     source = spark.read.parquet(*paths)
     all_files = sorted(source.inputFiles())
-    hit_files = sorted(r[0] for r in source.where(_matches(predicate))
+    reader = spark.read
+    if isinstance(table_path, str) and [_same_file(f) for f in all_files] != [_same_file(table_path)]:
+        # Partition columns are part of the folder names below the table's root.
+        reader = reader.option("basePath", table_path)
+    hit_files = sorted(r[0] for r in source.where(predicate)
                        .select(F.col("_metadata.file_path")).distinct().collect())
     if not hit_files:
         return FileChange(all_files, None, 0)
-    result = write_change(flag(spark.read.parquet(*hit_files)), table, remove_changed, sort_by)
+    result = write_change(flag(reader.parquet(*hit_files)), table, remove_changed, sort_by)
     hit = {_same_file(f) for f in hit_files}
     kept = [f for f in all_files if _same_file(f) not in hit]
     return FileChange(kept, result.path, result.rows_affected)
@@ -115,5 +119,5 @@ def what_if(df: DataFrame, predicate: Column, key: str, column: str, new_value:
 
     Nothing is written; the source stays exactly as it was.
     """
-    return df.where(_matches(predicate)).select(
+    return df.where(predicate).select(
         key, F.col(column).alias(f"old_{column}"), new_value.alias(f"new_{column}"))

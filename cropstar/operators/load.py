@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.functions.text import strict_double, strict_int, strict_long, text_flag
-from cropstar.operators.grouping import broadcast_if_small, small_key_set
+from cropstar.operators.grouping import small_key_set
 from cropstar.star import (DECIMAL_FIELDS, DIMENSIONS, FACT_COLUMNS,
                            INTEGER_FIELDS, Dimension)
 
@@ -87,7 +87,7 @@ def duplicate_ids(lines: DataFrame, facts: DataFrame) -> DataFrame:
     dups = (ids.groupBy("id")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files"))
             .where(F.col("lines") >= 2))
-    stored = (facts.select("id").join(broadcast_if_small(dups.select("id")), "id", "left_semi")
+    stored = (facts.select("id").join(dups.select("id"), "id", "left_semi")
               .distinct().withColumn("stored", F.lit(True)))
     return (dups.join(stored, "id", "left")
             .select("id", F.col("lines").cast("bigint"), F.col("files").cast("bigint"),
@@ -129,7 +129,7 @@ def split_by_parents(facts: DataFrame, parents: dict[str, DataFrame]) -> tuple[D
     orphan = F.lit(False)
     for column, parent in parents.items():
         marker = f"_has_{column}"
-        keys = broadcast_if_small(_with_marker(parent, column, marker))
+        keys = _with_marker(parent, column, marker)
         out = out.join(keys, column, "left")
         orphan = orphan | (F.col(column).isNotNull() & F.col(marker).isNull())
     flagged = out.withColumn("_orphan", orphan).drop(*[f"_has_{c}" for c in parents])
@@ -175,14 +175,14 @@ def plan_fact_load(typed: DataFrame, file_status: DataFrame, dims: dict[str, Dat
     added, ``reason``: the first of ``bad_file``, ``orphan``, ``stored_id``
     and ``repeated_id`` that applies.
     """
-    lines = typed.join(broadcast_if_small(file_status.select("file_name", "loadable")), "file_name")
+    lines = typed.join(file_status.select("file_name", "loadable"), "file_name")
     has_parents = F.lit(True)
     for dim in DIMENSIONS:
         literal = small_key_set(dims[dim.label], dim.key)
         if literal is not None:
             found = F.col(dim.key).isin(literal) if literal else F.lit(False)
         else:
-            keys = broadcast_if_small(_with_marker(dims[dim.label], dim.key, f"_has_{dim.label}"))
+            keys = _with_marker(dims[dim.label], dim.key, f"_has_{dim.label}")
             lines = lines.join(keys, dim.key, "left")
             found = F.col(f"_has_{dim.label}")
         has_parents = has_parents & F.coalesce(found, F.lit(False))
@@ -195,7 +195,7 @@ def plan_fact_load(typed: DataFrame, file_status: DataFrame, dims: dict[str, Dat
     # The stored table meets only the drop's ids, broadcast when a count
     # proves them small, so the stored facts are scanned but not shuffled.
     stored = (stored_facts.select("id")
-              .join(broadcast_if_small(winners.select("id")), "id", "left_semi")
+              .join(winners.select("id"), "id", "left_semi")
               .distinct().withColumn("_stored", F.lit(True)))
     winners = (winners.join(stored, "id", "left")
                .select("id", F.col("_first.file_name").alias("_win_file"),

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropstar.operators.grouping import broadcast_if_small
 from cropstar.operators.ids import dense_ids
 from cropstar.sources.tables import read_version, write_version
 from cropstar.star import WIDE_CATEGORIES, WIDE_MEASURES
@@ -78,8 +77,7 @@ def normalize(wide: DataFrame, order_col: str, fact_id: str | None = None,
     dims: dict[str, DataFrame] = {}
     for column, dim in WIDE_CATEGORIES.items():
         keys = keys_all.where(F.col("dimension") == column)
-        lookup = broadcast_if_small(keys.select(F.col("name").alias(f"_v_{column}"),
-                                                F.col("id").alias(dim.key)))
+        lookup = keys.select(F.col("name").alias(f"_v_{column}"), F.col("id").alias(dim.key))
         facts = facts.join(lookup, facts[column].eqNullSafe(lookup[f"_v_{column}"]), "inner")
         dims[dim.label] = keys.select(F.col("name").alias(column), F.col("id").alias(dim.key))
     fact_cols = ["id", *[d.key for d in WIDE_CATEGORIES.values()], *WIDE_MEASURES]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.functions import records as rec
-from cropstar.operators.grouping import broadcast_if_small, small_key_set
+from cropstar.operators.grouping import small_key_set
 from cropstar.operators.ids import dense_ids
 from cropstar.star import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS
 
@@ -59,11 +59,11 @@ def classify(lines: DataFrame) -> DataFrame:
 
 def parent_keys(dims: dict[str, DataFrame]) -> dict[str, list | DataFrame]:
     """Key sets of the dimensions, checked once: a literal list when small,
-    otherwise a distinct key DataFrame (broadcast when a count allows)."""
+    otherwise a distinct key DataFrame."""
     keys: dict[str, list | DataFrame] = {}
     for dim in DIMENSIONS:
         literal = small_key_set(dims[dim.label], dim.key)
-        keys[dim.label] = literal if literal is not None else broadcast_if_small(
+        keys[dim.label] = literal if literal is not None else (
             dims[dim.label].select(F.col(dim.key)).distinct()
             .withColumn(f"_has_{dim.label}", F.lit(True)))
     return keys

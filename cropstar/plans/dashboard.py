@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.functions.text import binary, name_key, names_equal
-from cropstar.operators.grouping import (broadcast_if_small, key_partials, mean_of_partials,
+from cropstar.operators.grouping import (key_partials, mean_of_partials,
                                          name_groups, top_k)
 from cropstar.star import CROP, REGION, SOIL, Dimension, Star
 
@@ -101,8 +101,8 @@ def yield_by_region_and_crop(facts: DataFrame, regions: DataFrame, crops: DataFr
              .groupBy("region_id", "crop_id")
              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("yield").alias("_sum"),
                   F.count("yield").alias("_cnt")))
-    joined = (pairs.join(broadcast_if_small(regions.select(REGION.key, REGION.name)), REGION.key)
-              .join(broadcast_if_small(crops.select(CROP.key, CROP.name)), CROP.key))
+    joined = (pairs.join(regions.select(REGION.key, REGION.name), REGION.key)
+              .join(crops.select(CROP.key, CROP.name), CROP.key))
     return (joined.groupBy(name_key(REGION.name).alias("_r"), name_key(CROP.name).alias("_c"))
             .agg(F.min(binary(REGION.name)).alias(REGION.name),
                  F.min(binary(CROP.name)).alias(CROP.name),

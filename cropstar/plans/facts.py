@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.functions.text import binary, name_key, names_equal
-from cropstar.operators.grouping import broadcast_if_small, small_key_set
+from cropstar.operators.grouping import small_key_set
 from cropstar.star import (DIMENSIONS, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS,
                            Star)
 
@@ -22,7 +22,7 @@ def denormalize(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """
     out = facts
     for dim in DIMENSIONS:
-        out = out.join(broadcast_if_small(dims[dim.label].select(dim.key, dim.name)), dim.key)
+        out = out.join(dims[dim.label].select(dim.key, dim.name), dim.key)
     measures = [c for c in FACT_COLUMNS if c not in ("id",) + tuple(d.key for d in DIMENSIONS)]
     return out.select("id", *[d.name for d in DIMENSIONS], *measures)
 
@@ -36,7 +36,7 @@ def foreign_key_violations(facts: DataFrame, dims: dict[str, DataFrame]) -> Data
     """``(id, column_name, value)`` for every non-null key with no parent row.
 
     One scan of the facts: each key is checked against its parent key set,
-    a literal IN list when small, otherwise a size-checked broadcast join,
+    a literal IN list when small, otherwise a join,
     and the failing keys of a row are unpacked into one output row each.
     """
     checked = facts.select("id", *[c for c, _ in FOREIGN_KEYS])
@@ -46,8 +46,8 @@ def foreign_key_violations(facts: DataFrame, dims: dict[str, DataFrame]) -> Data
         if literal is not None:
             missing[column] = ~F.col(column).isin(literal) if literal else F.lit(True)
             continue
-        parents = broadcast_if_small(dims[dim.label].select(F.col(dim.key).alias(column)).distinct()
-                                     .withColumn(f"_has_{column}", F.lit(True)))
+        parents = (dims[dim.label].select(F.col(dim.key).alias(column)).distinct()
+                   .withColumn(f"_has_{column}", F.lit(True)))
         checked = checked.join(parents, column, "left")
         missing[column] = F.col(f"_has_{column}").isNull()
     violations = F.filter(

@@ -13,11 +13,14 @@ many files.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cropstar.operators.grouping import broadcast_if_small
+from cropstar.sources.tables import read_version, write_version
+
 
 CSV_OPTIONS = {
     "header": "true",
@@ -51,36 +54,46 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
+def _header_widths(spark: SparkSession, path: str) -> int:
+    """The most columns that any file's first line names."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_at"))
+    firsts = lines.where("_start = 0").groupBy("_path").agg(F.min_by("value", "_at").alias("line"))
+    return max((len(next(csv.reader([r["line"]]), [])) for r in firsts.select("line").distinct().collect()),
+               default=1)
+
+
 def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read CSV files as text, binding every field by its file's own header.
 
-    Files may order their columns differently.  Each file's first record
-    is its header; every data record gets ``file_name`` (the file's base
-    name) and ``line_no`` (1-based data record within the file), and the
-    requested ``columns`` are picked by name.  A column missing from a
-    file's header reads as null.
+    Files may order their columns differently and hold any number of others.
+    Each file's first record is its header (its names hold no line breaks);
+    every data record gets ``file_name`` (the file's base name) and
+    ``line_no`` (1-based data record within the file), and the requested
+    ``columns`` are picked by name.  A file without one of them is an error.
 
     Files are read whole (``multiLine``), so the records of one file are
     read in order by one task and the position of a record in its file is
-    its distance from the file's header record.  Large drops should
-    therefore arrive as many files.
+    its distance from the file's header record.  The records are stored
+    once with their positions, so that headers and data come from the same
+    reading.  Large drops should arrive as many files.
     """
-    width = len(columns) + 8
+    width = _header_widths(spark, path)
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "mode": "PERMISSIVE"}
-    raw = (spark.read.options(**options).schema(schema).csv(path)
-           .select("*", F.col("_metadata.file_path").alias("_path"),
-                   F.monotonically_increasing_id().alias("_mono")))
-    headers = (raw.groupBy("_path")
-               .agg(F.min_by(F.struct(*[f"_c{i}" for i in range(width)]), "_mono").alias("_h"),
-                    F.min("_mono").alias("_hmono")))
-    joined = raw.join(broadcast_if_small(headers), "_path").where(F.col("_mono") > F.col("_hmono"))
-    picked = []
-    for name in columns:
-        value = F.lit(None).cast("string")
-        for i in reversed(range(width)):
-            value = F.when(F.col(f"_h._c{i}") == F.lit(name), F.col(f"_c{i}")).otherwise(value)
-        picked.append(value.alias(name))
-    file_name = F.url_decode(F.regexp_extract("_path", r"([^/]+)$", 1))
-    return joined.select(file_name.alias("file_name"),
-                         (F.col("_mono") - F.col("_hmono")).cast("int").alias("line_no"), *picked)
+    raw = read_version(spark, write_version(
+        spark.read.options(**options).schema(schema).csv(path).select(
+            F.array(*schema.names).alias("_fields"), F.col("_metadata.file_path").alias("_path"),
+            F.monotonically_increasing_id().alias("_at")), "csv_records"))
+    headers = raw.groupBy("_path").agg(F.min_by("_fields", "_at").alias("_header"), F.min("_at").alias("_first"))
+    missing = headers.where(~F.forall(F.array(*map(F.lit, columns)), lambda c: F.coalesce(
+        F.array_contains("_header", c), F.lit(False)))).select("_path", "_header").first()
+    if missing:
+        raise ValueError(f"{missing['_path']} lacks some of {columns}; its header is {missing['_header']}")
+    joined = raw.join(headers, "_path").where(F.col("_at") > F.col("_first"))
+    # In a file address only escapes stand for other characters; a plus is a plus.
+    name = F.url_decode(F.replace(F.regexp_extract("_path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+    return joined.select(
+        name.alias("file_name"), (F.col("_at") - F.col("_first")).cast("int").alias("line_no"),
+        *[F.element_at("_fields", F.array_position("_header", F.lit(c)).cast("int")).alias(c) for c in columns])

@@ -2,11 +2,11 @@
 
 The feed is a folder of files with one row per arrived JSON line:
 ``file_name``, ``line_no``, ``arrived_at`` and ``value``.  A streaming
-query reads it with an explicit schema, in arrival order, drops copies of
-a line with a watermarked deduplication (copies share ``arrived_at``, so
-the state stays bounded), and hands each micro-batch to :class:`FeedSink`,
-which
+query reads it with an explicit schema and hands each micro-batch to
+:class:`FeedSink`, which
 
+* keeps each line once: copies within the batch, and lines that an earlier
+  batch has decided, are left out, in whatever order the files are read;
 * classifies the lines and checks their dimension ids, exactly as the
   batch append does (:mod:`cropstar.operators.records`);
 * numbers the accepted records after the highest id appended so far;
@@ -16,8 +16,7 @@ which
 
 A batch id that already has a commit is skipped, so a batch replayed
 after a failure or restart adds nothing; an attempt without a commit is
-never read.  The streaming checkpoint keeps the source offsets and the
-deduplication state, and the commit log keeps the id counter and the
+never read.  The streaming checkpoint keeps the source offsets, and the commit log keeps the id counter and the
 aggregates, so a stopped query resumes where it left off.
 """
 
@@ -44,9 +43,6 @@ FEED_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# Copies of a line share arrived_at; this bounds how long their keys are kept.
-DEDUP_WATERMARK = "1 hour"
-
 COMMIT_SCHEMA = ("batch_id long, attempt string, first_id long, appended long, "
                  "rejected long, next_id long")
 START_SCHEMA = "attempt string, start_max_id long, partials string"
@@ -59,9 +55,21 @@ def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> D
             .parquet(feed_dir))
 
 
-def deduplicated(feed: DataFrame) -> DataFrame:
-    return (feed.withWatermark("arrived_at", DEDUP_WATERMARK)
-            .dropDuplicates(["file_name", "line_no", "arrived_at"]))
+def new_lines(batch: DataFrame, decided: list[str]) -> DataFrame:
+    """Each line of ``batch`` once, without those in the ``decided`` folders.
+
+    Only the names of the batch's files are looked up there; file statistics
+    skip what other files' lines fill.
+    """
+    line = ["file_name", "line_no"]
+    once = (batch.groupBy(*line).agg(F.min(F.struct("arrived_at", "value")).alias("_first"))
+            .select(*line, "_first.*"))
+    names = batch.agg(F.min("file_name"), F.max("file_name")).first()
+    if not decided or names[0] is None:
+        return once
+    known = (batch.sparkSession.read.schema(FEED_SCHEMA).parquet(*decided)
+             .where(F.col("file_name").between(*names)).select(*line))
+    return once.join(known, line, "left_anti")
 
 
 def region_partials(facts: DataFrame) -> DataFrame:
@@ -161,6 +169,7 @@ class FeedSink:
         self.start_partials = start["partials"]
         commits = _read_commits(spark, state)
         self.last = commits[-1] if commits else None
+        self.decided = [self._part(c, "decided") for c in commits]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -170,7 +179,8 @@ class FeedSink:
         next_id = last["next_id"] if last else self.start_max_id
         attempt = uuid.uuid4().hex
         folder = self.state.attempt(batch_id, attempt)
-        decided = r.with_parent_check(r.classify(batch), self.dims, self.keys)
+        lines = new_lines(batch, self.decided)
+        decided = r.with_parent_check(r.classify(lines), self.dims, self.keys)
         decided.write.mode("errorifexists").parquet(f"{folder}/decided")
         decided = spark.read.parquet(f"{folder}/decided")
         counts = decided.agg(F.count_if(F.col("reason").isNull()).alias("ok"),
@@ -180,16 +190,17 @@ class FeedSink:
             .parquet(f"{folder}/appended")
         appended = spark.read.parquet(f"{folder}/appended")
         r.rejected_lines(decided).write.mode("errorifexists").parquet(f"{folder}/rejects")
-        previous = spark.read.parquet(self._partials_path(last) if last else self.start_partials)
+        previous = spark.read.parquet(self._part(last, "partials") if last else self.start_partials)
         _merge_partials(previous, region_partials(appended)).write.mode("errorifexists") \
             .parquet(f"{folder}/partials")
         commit = {"batch_id": batch_id, "attempt": attempt, "first_id": next_id + 1,
                   "appended": n_appended, "rejected": n_rejected, "next_id": next_id + n_appended}
         _write_json_row(spark, f"{self.state.commits}/batch-{batch_id:012d}-{attempt}", commit)
         self.last = commit
+        self.decided.append(f"{folder}/decided")
 
-    def _partials_path(self, commit: dict) -> str:
-        return f"{self.state.attempt(commit['batch_id'], commit['attempt'])}/partials"
+    def _part(self, commit: dict, part: str) -> str:
+        return f"{self.state.attempt(commit['batch_id'], commit['attempt'])}/{part}"
 
 
 def start_feed(spark: SparkSession, feed: DataFrame, state: FeedState, facts: DataFrame,
@@ -197,7 +208,7 @@ def start_feed(spark: SparkSession, feed: DataFrame, state: FeedState, facts: Da
                processing_time: str = "30 seconds") -> StreamingQuery:
     """Start the ingesting query; ``available_now`` processes what is there and stops."""
     sink = FeedSink(spark, state, facts, dims)
-    writer = (deduplicated(feed).writeStream.foreachBatch(sink)
+    writer = (feed.writeStream.foreachBatch(sink)
               .option("checkpointLocation", state.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=processing_time)

@@ -3,7 +3,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from cropstar.operators.changes import delete_where, update_where, write_change
+from cropstar.operators.changes import change_files, delete_where, update_where, write_change
 from cropstar.plans import changes as c
 from cropstar.star import FACT_SCHEMA
 from tests.conftest import data_root
@@ -76,3 +76,14 @@ def test_only_files_with_matching_rows_are_rewritten(spark, mid_dir, scratch_dir
     assert spark.read.parquet(*gone.paths).count() == facts.count() - 1
     none = change_files(spark, gone.paths, pred, lambda df: delete_where(df, pred), "t", True)
     assert none.rows_affected == 0 and none.written is None
+
+
+def test_update_keeps_partition_columns(spark, scratch_dir):
+    path = f"{scratch_dir}/partitioned"
+    spark.createDataFrame([(i, i % 3, 1.0) for i in range(30)], "id long, soil_id int, yield double") \
+        .write.partitionBy("soil_id").parquet(path)
+    hit = F.col("id") == 4
+    change = change_files(spark, path, hit, lambda df: update_where(df, hit, {"yield": F.lit(2.0)}), "t", False)
+    rewritten = spark.read.parquet(change.written)
+    assert change.rows_affected == 1 and "soil_id" in rewritten.columns
+    assert {r.soil_id for r in rewritten.collect()} == {1}

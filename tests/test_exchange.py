@@ -37,6 +37,17 @@ def test_csv_fields_bound_by_header_name(spark, scratch_dir):
     assert got == [("a.csv", 1, "2", "1, x"), ("a.csv", 2, "4\n5", "3"), ("b.csv", 1, "6", "7")]
 
 
+def test_csv_by_header_takes_wide_files_and_any_name(spark, scratch_dir):
+    # Made-up wide drop whose wanted columns come last.
+    names = [f"c{i}" for i in range(40)]
+    with open(f"{scratch_dir}/f+1 x.csv", "w") as f:
+        f.write(",".join(names) + "\n" + ",".join(map(str, range(40))) + "\n")
+    got = [tuple(r) for r in read_csv_by_header(spark, scratch_dir, ["c39", "c0"]).collect()]
+    assert got == [("f+1 x.csv", 1, "39", "0")]
+    with pytest.raises(ValueError, match="lacks"):
+        read_csv_by_header(spark, scratch_dir, ["c39", "other"])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_rows_to_json_parse_back(spark, scale):
     tables = f"{data_root()}/{scale}"

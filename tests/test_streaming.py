@@ -26,3 +26,21 @@ def test_stream_resumes_and_matches_batch(spark, small_dir, scratch_dir):
     assert 0 < first < len(streamed)
     history = sf.batch_history(spark, state).collect()
     assert sum(h.appended for h in history) == len(streamed)
+
+
+def test_no_line_is_lost_when_files_arrive_out_of_order(spark, small_dir, scratch_dir):
+    records = spark.read.parquet(f"{small_dir}/farm_records.parquet")
+    months = sorted(r.m for r in records.select(F.month("arrived_at").alias("m")).distinct().collect())
+    feed_dir, state_root = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "state")
+    early, late = (records.where(F.month("arrived_at").isin(m)) for m in (months[:2], months[2:4]))
+    # The later lines first; then the earlier ones with copies of what came before.
+    late.coalesce(1).write.mode("append").parquet(feed_dir)
+    sf.run_feed(spark, feed_dir, small_dir, state_root)
+    early.unionByName(late.limit(20)).coalesce(1).write.mode("append").parquet(feed_dir)
+    state = sf.run_feed(spark, feed_dir, small_dir, state_root)
+    line = ["file_name", "line_no"]
+    decided = sf.appended_records(spark, state).select(*line).unionByName(
+        sf.rejected_records(spark, state).select(*line))
+    expected = early.unionByName(late).select(*line).distinct()
+    assert decided.count() == expected.count() == decided.distinct().count()
+    assert expected.exceptAll(decided).isEmpty()
