@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -130,6 +131,12 @@ class WordKernel:
         return out
 
 
+@lru_cache(maxsize=1)
+def _kernel(landmarks: tuple[str, ...]) -> WordKernel:
+    """The worker process' kernel; tasks that follow each other share its cache."""
+    return WordKernel(list(landmarks))
+
+
 @dataclass
 class ToxicityModel:
     """Landmarks, the weight of each, and the sigmoid that turns margins into scores."""
@@ -238,7 +245,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score``: the probability that each whole text is toxic."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kernel = WordKernel(model.landmarks)
+        kernel = _kernel(tuple(model.landmarks))
         for batch in small_slices(batches):
             values = model.probability(kernel.describe(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())],
