@@ -26,10 +26,6 @@ RAW_TABLE = "crop_yield"
 ORDER = "line_no"
 
 
-class PreparationError(ValueError):
-    """The sample cannot be loaded; nothing was written."""
-
-
 def dense_row_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_no, id)``: a gapless id 1..N in line order."""
     raw = Star(spark, tables_dir).table(RAW_TABLE).select(ORDER)
@@ -77,15 +73,12 @@ def prepare_and_load_star(spark: SparkSession, tables_dir: str, n: int = 5000,
                           seed: int = 42) -> dict:
     """Sample, normalize in sample order and load into an empty star.
 
-    Fails before writing any stored table when a sampled row lacks a
-    measure.  Returns the table folders and their row counts.
+    A sampled row whose measures are not all finite numbers goes to the
+    ``rejects`` table with its reason, and its id stays unused.  An input
+    smaller than the sample fails the job before anything is written.
+    Returns the folders of the tables and rejects, and the tables' row counts.
     """
     sample = read_version(spark, prepare_sample(spark, tables_dir, n, seed))
-    required = ["Rainfall_mm", "Temperature_Celsius", "Days_to_Harvest", "Yield_tons_per_hectare"]
-    missing = sample.where(" OR ".join(f"{c} IS NULL" for c in required)).limit(5).collect()
-    if missing:
-        raise PreparationError(
-            f"sampled lines without a measure: {[r[ORDER] for r in missing]!r}")
     star = normalize(sample, "sample_pos", fact_id="sample_pos")
     renames = {wide: stored for wide, stored in WIDE_MEASURES.items()}
     facts = star.facts.select(
@@ -95,12 +88,18 @@ def prepare_and_load_star(spark: SparkSession, tables_dir: str, n: int = 5000,
     facts = facts.select(*[F.col(f).cast(t) for f, t in zip(
         FACT_COLUMNS, ["long", "int", "int", "int", "double", "double", "int", "int", "string",
                        "int", "double"])])
+    measures = ["rainfall", "temperature", "days_to_harvest", "yield"]
+    unusable = F.filter(F.array(*[F.when(~F.coalesce(F.abs(F.col(m).cast("double")) < float("inf"), F.lit(False)),
+                                         F.lit(m)) for m in measures]), lambda m: m.isNotNull())
+    rejects = write_version(facts.where(F.size(unusable) > 0).withColumn(
+        "reason", F.concat(F.lit("no finite "), F.array_join(unusable, ", "))), "prepare_rejects")
+    facts = facts.where(F.size(unusable) == 0)
     paths, counts = {}, {}
     paths[FACT_TABLE], counts[FACT_TABLE] = write_counted_version(facts, FACT_TABLE, sort_by=["id"])
     for column, dim in WIDE_CATEGORIES.items():
         table = star.dimensions[dim.label].select(F.col(dim.key), F.col(column).alias(dim.name))
         paths[dim.table], counts[dim.label] = write_counted_version(table, dim.table, sort_by=[dim.key])
-    report = {"tables": paths, "row_counts": counts}
+    report = {"tables": paths, "row_counts": counts, "rejects": rejects}
     write_report(spark, "prepare_and_load_star", report)
     return report
 
@@ -162,4 +161,6 @@ SELECT id, region_id, crop_id, soil_id, Rainfall_mm AS rainfall, Temperature_Cel
   Weather_Condition AS weather_condition, Days_to_Harvest AS days_to_harvest,
   Yield_tons_per_hectare AS yield
 FROM normalized
+WHERE isfinite(Rainfall_mm) AND isfinite(Temperature_Celsius) AND Days_to_Harvest IS NOT NULL
+  AND isfinite(Yield_tons_per_hectare)
 """

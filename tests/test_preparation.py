@@ -25,16 +25,14 @@ def test_matches_duckdb(spark, job, sql, scale):
     assert_same_rows(job(spark, tables), tables, sql)
 
 
-def test_prepare_and_load_star(spark, mid_dir):
-    _, nulls = duckdb_rows(mid_dir, f"""SELECT count(*) FROM ({pr.PREPARE_SAMPLE_SQL}) WHERE
-        Rainfall_mm IS NULL OR Temperature_Celsius IS NULL OR Days_to_Harvest IS NULL
-        OR Yield_tons_per_hectare IS NULL""")
-    if nulls[0][0]:
-        with pytest.raises(pr.PreparationError):
-            pr.prepare_and_load_star_job(spark, mid_dir)
-    else:
-        assert_same_rows(pr.prepare_and_load_star_job(spark, mid_dir), mid_dir,
-                         pr.PREPARE_AND_LOAD_STAR_SQL)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_prepare_and_load_star(spark, scale):
+    tables = f"{data_root()}/{scale}"
+    report = pr.prepare_and_load_star(spark, tables)
+    loaded = spark.read.parquet(report["tables"]["farm_data"])
+    assert_same_rows(loaded, tables, pr.PREPARE_AND_LOAD_STAR_SQL)
+    rejects = spark.read.parquet(report["rejects"])
+    assert loaded.count() + rejects.count() == 5000 and rejects.where("reason IS NULL").isEmpty()
 
 
 def test_dense_ids_do_not_depend_on_partitioning(spark):
