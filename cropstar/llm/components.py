@@ -23,6 +23,14 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
             .select(F.col("least").alias("a"), "b").distinct())
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link only or is the least of all its links."""
+    ends = links.select(F.col("b").alias("node"), F.lit(1).alias("upper")).unionByName(
+        links.select(F.col("a").alias("node"), F.lit(0).alias("upper")))
+    return ends.groupBy("node").agg(F.sum("upper").alias("uppers"), F.count(F.lit(1)).alias("n")).filter(
+        "uppers > 1 or uppers = 1 and n > 1").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every linked node but the least of each component.
 
@@ -32,10 +40,6 @@ def components(links: DataFrame) -> DataFrame:
     """
     now = stored(links.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                  .distinct(), "components/links")
-    state = None
-    while True:
-        after = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == state or not after[0]:
-            return now.select(F.col("b").alias("node"), F.col("a").alias("component"))
-        state = after
+    while not _settled(now):
         now = stored(_star(stored(_star(now, True), "components/large"), False), "components/small")
+    return now.select(F.col("b").alias("node"), F.col("a").alias("component"))

@@ -43,8 +43,9 @@ COORDINATES, TREE_COORDINATES = 128, 32
 #: pair at the threshold agrees in 102 of 128 on average, and in fewer than
 #: this about once in a hundred thousand.
 LEAST_AGREEING = 82
-#: A node is compared exhaustively up to this many pairs.
-MAX_PAIRS = 20_000
+#: A node is compared exhaustively up to this many pairs: a fraction of a
+#: second's work, against several jobs for another level of branches.
+MAX_PAIRS = 1_000_000
 #: Nodes still larger at this depth are compared block by block.
 MAX_DEPTH = 8
 
