@@ -1,100 +1,43 @@
 """Gapless row numbering and first-seen category keys.
 
 A window without ``PARTITION BY`` would pull every row into one task.
-Instead the ordering is cut into contiguous buckets by boundaries taken
-from a small sample (collected once, then fixed literals in the plan),
-each row gets ``offset of its bucket + row_number within the bucket``,
-and only the per-bucket counts, one row per bucket, are broadcast.
+Instead the rows are range-partitioned by their order, sorted and stored
+once together with their place: the partition and the position in it.  An
+id is the rows in all earlier partitions plus that position, so only one
+count per partition is gathered, whatever the number of rows.
 
-Because bucket membership is a pure function of the row's order key,
-every part of the plan agrees on it, task retries reproduce the same
-ids, and the ids do not depend on how the input is split.  The ordering
-must be unique (end it with a key column) for the ids to be well defined.
+The ordering must be unique (end it with a key column) for the ids to be
+well defined; they then don't depend on how the input is split.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket aimed at; a bucket is sorted by one task.  Inputs large
-# enough are cut into at least as many buckets as the cluster runs tasks at
-# once, as long as buckets keep MIN_ROWS_PER_BUCKET rows.
-ROWS_PER_BUCKET = 500_000
-MIN_ROWS_PER_BUCKET = 20_000
-# Sampled order keys per bucket boundary, for balanced buckets; the whole
-# sample, which the driver sorts, stays under MAX_SAMPLE rows.
-SAMPLES_PER_BUCKET = 64
-MIN_SAMPLES_PER_BUCKET = 20
-MAX_SAMPLE = 1_000_000
-# Boundaries become literals in the plan (a binary search of depth log2 of
-# this), so their number is capped; beyond 25 billion rows buckets grow past
-# ROWS_PER_BUCKET and their sorts spill.
-MAX_BUCKETS = 50_000
-
-
-def _as_col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index of the first bound >= key among bounds[lo:hi], by binary search."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key <= bounds[mid], _bucket_expr(key, bounds, lo, mid)) \
-        .otherwise(_bucket_expr(key, bounds, mid + 1, hi))
-
+from cropstar.sources.tables import read_version, write_version
 
-def order_buckets(df: DataFrame, order: list[str | Column], total: int,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[Column, int]:
-    """A bucket expression cutting ``order`` into contiguous, balanced ranges."""
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(total / rows_per_bucket),
-                                     min(parallel, total // MIN_ROWS_PER_BUCKET)))
-    if n_buckets == 1:
-        return F.lit(0), 1
-    key = F.struct(*[_as_col(c).alias(f"_k{i}") for i, c in enumerate(order)])
-    keyed = df.select(key.alias("_k"))
-    key_type = keyed.schema["_k"].dataType
-    per_bucket = max(MIN_SAMPLES_PER_BUCKET, min(SAMPLES_PER_BUCKET, MAX_SAMPLE // n_buckets))
-    fraction = min(1.0, n_buckets * per_bucket / max(total, 1))
-    sample = [r["_k"] for r in keyed.sample(False, fraction, seed=7).orderBy("_k").collect()]
-    step = len(sample) / n_buckets
-    picked = sorted({tuple(sample[int(step * i)]) for i in range(1, n_buckets) if int(step * i) < len(sample)})
-    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                         for v, f in zip(values, key_type.fields)]) for values in picked]
-    return _bucket_expr(key, bounds, 0, len(bounds)), len(bounds) + 1
+# monotonically_increasing_id() holds the partition above this many bits of position.
+_POSITION_BITS = 33
 
 
 def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id", start: int = 0,
-              rows_per_bucket: int = ROWS_PER_BUCKET, total: int | None = None) -> DataFrame:
+              partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering the rows ``start + 1 .. start + N`` by ``order``.
 
-    ``total`` is the row count when the caller already knows it.
+    ``partitions`` fixes the number of ranges; by default the session decides.
     """
-    if total is None:
-        total = df.count()
-    bucket, n_buckets = order_buckets(df, order, total, rows_per_bucket)
-    labeled = df.withColumn("_b", bucket)
-    within = Window.partitionBy("_b").orderBy(*order)
-    if n_buckets == 1:
-        # Small input (under MIN_ROWS_PER_BUCKET rows per task at once): one
-        # bucket, numbered by one task, no offsets to add.
-        return labeled.withColumn(id_col, (F.lit(start).cast("long")
-                                           + F.row_number().over(within)).cast("long")).drop("_b")
-    # Counts come from a map-side partial aggregation of the input; only the
-    # numbering branch moves whole rows into their bucket's task.
-    counts = labeled.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    bucketed = labeled.repartitionByRange(n_buckets, "_b")
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = (bucketed.join(F.broadcast(offsets), "_b")
-                .withColumn(id_col, (F.lit(start).cast("long") + F.col("_off")
-                                     + F.row_number().over(within)).cast("long")))
-    return numbered.drop("_b", "_off")
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order)
+    placed = ranged.sortWithinPartitions(*order).withColumn("__place", F.monotonically_increasing_id())
+    rows = read_version(df.sparkSession, write_version(placed, "numbered_rows")).withColumn(
+        "__range", F.shiftright("__place", _POSITION_BITS))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    position = F.col("__place").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return (rows.join(F.broadcast(offsets), "__range")
+            .withColumn(id_col, F.lit(start + 1).cast("long") + F.col("__offset") + position)
+            .drop("__range", "__place", "__offset"))
 
 
 def first_seen_keys(df: DataFrame, column: str, order_col: str, key_col: str = "id") -> DataFrame:

@@ -9,15 +9,11 @@ partitioning, and rows with equal content are drawn independently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropstar.operators.ids import dense_ids
 
-# Up to this many rows the sample is taken with a per-partition top-n and one
-# small merge; beyond it a distributed range sort numbers every row instead.
-TOP_N_LIMIT = 200_000
-
 
 class SampleSizeError(ValueError):
     """The input holds fewer rows than the sample size asked for."""
@@ -37,10 +33,13 @@ def sample_exact(df: DataFrame, n: int, seed: int, row_key: str,
     if total < n:
         raise SampleSizeError(f"cannot draw {n} rows from {total}")
     keyed = df.withColumn("_draw", draw_key(row_key, seed))
-    order = [F.col("_draw"), F.col(row_key)]
-    if n <= TOP_N_LIMIT:
-        top = keyed.orderBy(*order).limit(n)
-        numbered = top.withColumn(pos_col, F.row_number().over(Window.orderBy(*order)))
-    else:
-        numbered = dense_ids(keyed, order, id_col=pos_col).where(F.col(pos_col) <= n)
-    return numbered.select(F.col(pos_col).cast("int").alias(pos_col), *df.columns)
+    # Draw keys are evenly spread, so rows under a bound a little above the
+    # sample's share hold the whole sample; should they not, the bound rises.
+    share = (n + 8 * n ** 0.5 + 16) / total
+    while True:
+        near = keyed.where(F.col("_draw") < f"{int(share * 16 ** 8):08x}") if share < 1 else keyed
+        numbered = dense_ids(near, ["_draw", row_key], id_col=pos_col)
+        if share >= 1 or numbered.count() >= n:
+            break
+        share *= 2
+    return numbered.where(F.col(pos_col) <= n).select(F.col(pos_col).cast("int").alias(pos_col), *df.columns)

@@ -13,13 +13,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.operators import load as ld
 from cropstar.sources.tables import (read_version, write_counted_version, write_report,
                                      write_version)
-from cropstar.star import DIMENSIONS, FACT_KEY, FACT_TABLE, Star
+from cropstar.star import DIMENSIONS, FACT_COLUMNS, FACT_KEY, FACT_TABLE, RECORD_COLUMNS, Star
 
 FACT_DROP_TABLE = "farm_data_table"
 
@@ -92,6 +92,50 @@ def load_star(spark: SparkSession, tables_dir: str) -> StarLoad:
     return StarLoad(dim_paths, fact_path, rejects_path, counts)
 
 
+@dataclass
+class FactCorrection:
+    fact_path: str
+    rejects_path: str
+    rows_added: int
+    rows_changed: int
+
+
+def upsert_fact_files(spark: SparkSession, tables_dir: str) -> FactCorrection:
+    """Apply the fact drops as corrections of the stored facts.
+
+    The last line of an id (by file name, then line) replaces the stored row
+    or adds a new one.  Lines of files with a failing field, and lines whose
+    keys point at no stored dimension row, go to the rejects.
+    """
+    star = Star(spark, tables_dir)
+    typed = read_version(spark, write_version(ld.typed_fact_lines(star.table(FACT_DROP_TABLE)), "typed_fact_lines"))
+    lines = typed.join(ld.validate_files(typed).select("file_name", "loadable"), "file_name")
+    orphan = F.lit(False)
+    for d in DIMENSIONS:
+        known = star.dimension(d).select(d.key).distinct().withColumn(f"_has_{d.label}", F.lit(True))
+        lines = lines.join(known, d.key, "left")
+        orphan = orphan | F.col(f"_has_{d.label}").isNull()
+    decided = read_version(spark, write_version(lines.select(
+        "file_name", "line_no", "_id_text", *FACT_COLUMNS,
+        F.when(~F.col("loadable"), "bad_file").when(orphan, "orphan").alias("reason")), "fact_corrections"))
+    rejects = write_version(decided.where("reason is not null").select(
+        "file_name", "line_no", F.col("_id_text").alias("id"), "reason"), "fact_correction_rejects")
+
+    values = F.struct(*RECORD_COLUMNS)
+    last = decided.where("reason is null").groupBy(FACT_KEY).agg(
+        F.max_by(values, F.struct("file_name", "line_no")).alias("_new"))
+    merged = star.facts.select(FACT_KEY, values.alias("_old")).join(last, FACT_KEY, "full")
+    counts = Observation("fact_corrections")
+    new, old = F.col("_new"), F.col("_old")
+    merged = merged.observe(counts, F.count_if(old.isNull()).alias("added"), F.count_if(
+        old.isNotNull() & new.isNotNull() & ~new.eqNullSafe(old)).alias("changed"))
+    path = write_version(merged.select(FACT_KEY, F.coalesce(new, old).alias("_row")).select(FACT_KEY, "_row.*"),
+                         FACT_TABLE, sort_by=[FACT_KEY])
+    result = FactCorrection(path, rejects, counts.get["added"], counts.get["changed"])
+    write_report(spark, "upsert_fact_files", vars(result))
+    return result
+
+
 # ---- jobs --------------------------------------------------------------------
 
 def convert_fact_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,6 +169,11 @@ def fact_load_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_version(spark, load_star(spark, tables_dir).rejects_path)
 
 
+def upsert_fact_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the fact drops as corrections; returns the new version of ``farm_data``."""
+    return read_version(spark, upsert_fact_files(spark, tables_dir).fact_path)
+
+
 # ---- the same jobs in DuckDB SQL, used to check the Spark plans --------------
 
 _TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
@@ -241,3 +290,16 @@ SELECT file_name, line_no, id_text AS id,
        WHEN stored THEN 'stored_id' ELSE 'repeated_id' END AS reason
 FROM decided WHERE NOT added
 """
+
+UPSERT_FACT_FILES_SQL = f"""
+WITH {_typed_lines_sql()},
+status AS (SELECT file_name, sum(len(bad_fields)) = 0 AS loadable FROM converted GROUP BY file_name),
+latest AS (
+  SELECT c.* FROM converted c JOIN status s USING (file_name)
+  WHERE s.loadable AND region_id IN (SELECT region_id FROM regions)
+    AND crop_id IN (SELECT crop_id FROM crops) AND soil_id IN (SELECT soil_id FROM soils)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT {_FACT_COLS} FROM latest
+UNION ALL
+SELECT {_FACT_COLS} FROM farm_data WHERE id NOT IN (SELECT id FROM latest)
+"""

@@ -186,7 +186,7 @@ class FeedSink:
         counts = decided.agg(F.count_if(F.col("reason").isNull()).alias("ok"),
                              F.count_if(F.col("reason").isNotNull()).alias("bad")).first()
         n_appended, n_rejected = int(counts["ok"]), int(counts["bad"])
-        r.accepted_records(decided, next_id, n_appended).write.mode("errorifexists") \
+        r.accepted_records(decided, next_id).write.mode("errorifexists") \
             .parquet(f"{folder}/appended")
         appended = spark.read.parquet(f"{folder}/appended")
         r.rejected_lines(decided).write.mode("errorifexists").parquet(f"{folder}/rejects")

@@ -1,3 +1,4 @@
+import hashlib
 import os
 
 import pytest
@@ -37,8 +38,8 @@ def test_prepare_and_load_star(spark, scale):
 
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"))
-    a = dense_ids(df.repartition(13), ["k"], rows_per_bucket=700).collect()
-    b = dense_ids(df.coalesce(1), ["k"], rows_per_bucket=100_000).collect()
+    a = dense_ids(df.repartition(13), ["k"], partitions=9).collect()
+    b = dense_ids(df.coalesce(1), ["k"], partitions=1).collect()
     assert sorted((r.k, r.id) for r in a) == sorted((r.k, r.id) for r in b)
     assert sorted(r.id for r in a) == list(range(1, 5001))
     ranked = sorted(a, key=lambda r: r.k)
@@ -55,17 +56,12 @@ def test_sample_is_exact_and_repeatable(spark, mid_dir):
         sample_exact(raw.limit(10), 11, 42, "line_no")
 
 
-def test_sample_large_n_uses_same_order(spark):
-    from cropstar.operators import sampling
+@pytest.mark.parametrize("n", [1, 10, 1000, 3000])
+def test_sample_holds_the_smallest_draw_keys(spark, n):
     df = spark.range(1, 3001).withColumnRenamed("id", "line_no")
-    small = sampling.sample_exact(df, 1000, 7, "line_no").collect()
-    old = sampling.TOP_N_LIMIT
-    sampling.TOP_N_LIMIT = 10
-    try:
-        large = sampling.sample_exact(df, 1000, 7, "line_no").collect()
-    finally:
-        sampling.TOP_N_LIMIT = old
-    assert sorted(tuple(r) for r in small) == sorted(tuple(r) for r in large)
+    expected = sorted(range(1, 3001), key=lambda i: (hashlib.md5(f"7:{i}".encode()).hexdigest(), i))[:n]
+    got = sample_exact(df, n, 7, "line_no").collect()
+    assert [r.line_no for r in sorted(got, key=lambda r: r.sample_pos)] == expected
 
 
 def test_normalized_star_joins_back_to_input(spark, small_dir, scratch_dir):

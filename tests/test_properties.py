@@ -65,6 +65,6 @@ def test_conversions_follow_the_rules(spark, texts):
        st.integers(min_value=1, max_value=7), st.integers(min_value=0, max_value=50))
 def test_dense_ids_rank_unique_keys(spark, keys, parts, start):
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(parts)
-    got = dense_ids(df, ["k"], start=start, rows_per_bucket=max(1, len(keys) // 4)).collect()
+    got = dense_ids(df, ["k"], start=start, partitions=4).collect()
     expected = {k: start + i + 1 for i, k in enumerate(sorted(keys))}
     assert {r.k: r.id for r in got} == expected
