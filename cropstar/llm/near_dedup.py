@@ -5,8 +5,9 @@ one class from the start, however many copies there are.  The classes then
 go down random trees: a node picks a few minhash coordinates, and each
 document follows its own values there, so that similar documents keep
 meeting while others part.  A node small enough is compared exhaustively,
-larger ones branch again, and independent trees are repeated until pairs at
-the threshold are missed about once in a million.
+larger ones branch again.  Each further level loses some pairs in every
+tree, so the documents of larger nodes get further independent trees: at any
+depth a pair at the threshold fails to meet about once in a million.
 
 Before the exhaustive comparison every node links its documents to its
 first one.  What these links already connect need not be compared again,
@@ -23,10 +24,12 @@ repeat an id belong to one document.  Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -35,10 +38,12 @@ from cropstar.llm.components import components
 
 #: Words per shingle and least similarity, in per cent.
 SHINGLE_WORDS, SIMILARITY = 5, 80
-TREES = 16
+#: Trees that all documents go down, and the share of pairs at the threshold
+#: that may fail to meet.
+TREES, MAX_MISSED = 16, 1e-6
 #: Minhash coordinates: all are compared by one byte each, the first ones
 #: also lead through the trees by their full value.
-COORDINATES, TREE_COORDINATES = 128, 32
+COORDINATES, TREE_COORDINATES = 128, 64
 #: Coordinates that must agree before a pair is confirmed on full sets.  A
 #: pair at the threshold agrees in 102 of 128 on average, and in fewer than
 #: this about once in a hundred thousand.
@@ -53,6 +58,8 @@ _NODES = "node long, id long, n_shingles long"
 _RANDOM = np.random.default_rng(11)
 _FLIP, _FACTOR = (_RANDOM.integers(0, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
                   for _ in range(2))
+_STEPS = np.arange(1, TREE_COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+_CHANCE = np.uint64((1 << 32) / (SIMILARITY / 100 * TREE_COORDINATES))
 _WORD_FACTORS = _RANDOM.integers(0, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -111,37 +118,80 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
                             "doc_id long, n_shingles long, set_hash binary, sketch binary")
 
 
-def _sketch_bytes(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES + 4 * TREE_COORDINATES)
+def _compared_part(sketch: str = "sketch") -> Column:
+    """The bytes of a sketch that are compared, without the trees' coordinates."""
+    return F.substring(sketch, 1, COORDINATES)
 
 
 def _compared(column: pa.Array) -> np.ndarray:
-    return _sketch_bytes(column)[:, :COORDINATES]
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES)
 
 
 def _paths(column: pa.Array) -> np.ndarray:
-    return np.ascontiguousarray(_sketch_bytes(column)[:, COORDINATES:]).view(np.uint32)
+    sketches = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES + 4 * TREE_COORDINATES)
+    return np.ascontiguousarray(sketches[:, COORDINATES:]).view(np.uint32)
 
 
-def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send rows ``node, id, n_shingles, sketch`` to the children of their node.
+def _picks(node: np.ndarray) -> np.ndarray:
+    """Which coordinates each node branches by.
 
-    A node picks each coordinate with a chance of 1 / (threshold *
-    coordinates), so that a pair at the threshold meets again in one child
-    on average, while less similar pairs die out.
+    Each is picked with a chance of 1 / (threshold * coordinates), so that a
+    pair at the threshold meets again in one child on average, while less
+    similar pairs die out.
     """
-    chance = np.uint64((1 << 32) / (SIMILARITY / 100 * TREE_COORDINATES))
-    steps = np.arange(1, TREE_COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for batch in batches:
-        for start in range(0, batch.num_rows, 20_000):
-            part = batch.slice(start, 20_000)
-            node = part.column("node").to_numpy().view(np.uint64)
-            row, at = np.nonzero((_mix(node[:, None] + steps) >> np.uint64(32)) < chance)
-            value = _paths(part.column("sketch"))[row, at].astype(np.uint64)
-            child = _mix(_mix(node[row] + steps[at]) + value * np.uint64(0xC2B2AE3D27D4EB4F))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(child.view(np.int64)), *(pa.array(part.column(c).to_numpy()[row]) for c in (
-                    "id", "n_shingles"))], names=["node", "id", "n_shingles"])
+    return (_mix(node[:, None] + _STEPS) >> np.uint64(32)) < _CHANCE
+
+
+@lru_cache
+def trees_needed(levels: int) -> int:
+    """How many trees of ``levels`` branchings let at most ``MAX_MISSED`` of the pairs at the threshold part.
+
+    A pair agrees in a binomial number of coordinates.  Given that number,
+    the chance to part below a node follows from the chance one level
+    deeper.  The trees' first nodes are the same for all pairs, so what they
+    pick is counted instead of estimated.
+    """
+    agreeing = np.arange(TREE_COORDINATES + 1)
+    same = SIMILARITY / 100
+    share = np.array([comb(TREE_COORDINATES, k) * same ** k * (1 - same) ** (TREE_COORDINATES - k)
+                      for k in range(TREE_COORDINATES + 1)])
+    parted = np.zeros(TREE_COORDINATES + 1)
+    for _ in range(levels - 1):
+        parted = (1 - (1 - parted) / (same * TREE_COORDINATES)) ** agreeing
+    trees = TREES
+    while share @ (1 - agreeing / TREE_COORDINATES * (1 - parted)) ** _picks(
+            np.arange(1, trees + 1, dtype=np.uint64)).sum() > MAX_MISSED:
+        trees += 1
+    return trees
+
+
+def _branch(levels: int = 1):
+    """An Arrow function that sends rows ``node, id, n_shingles, sketch`` down to nodes ``levels`` below theirs."""
+    # Rows multiply by 1 / threshold on each level.
+    size = max(1, int(10_000 * (SIMILARITY / 100) ** (levels - 1)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, size):
+                part = batch.slice(start, size)
+                node, row = part.column("node").to_numpy().view(np.uint64), np.arange(part.num_rows)
+                paths = _paths(part.column("sketch"))
+                for _ in range(levels):
+                    parent, at = np.nonzero(_picks(node))
+                    row = row[parent]
+                    value = paths[row, at].astype(np.uint64)
+                    node = _mix(_mix(node[parent] + _STEPS[at]) + value * np.uint64(0xC2B2AE3D27D4EB4F))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node.view(np.int64)), *(pa.array(part.column(c).to_numpy()[row]) for c in (
+                        "id", "n_shingles"))], names=["node", "id", "n_shingles"])
+
+    return run
+
+
+def _planted(reps: DataFrame, first: int, last: int, levels: int) -> DataFrame:
+    """Nodes that documents reach after ``levels`` branchings of the trees ``first`` to ``last``."""
+    roots = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long")))
+    return reps.select(roots.alias("node"), "id", "n_shingles", "sketch").mapInArrow(_branch(levels), _NODES)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +234,8 @@ def _agreeing(pairs: DataFrame, reps: DataFrame) -> DataFrame:
             same = (_compared(batch.column("sa")) == _compared(batch.column("sb"))).sum(axis=1)
             yield batch.select(["a", "b"]).filter(pa.array(same >= LEAST_AGREEING))
 
-    return (pairs.join(reps.select(F.col("id").alias("a"), F.col("sketch").alias("sa")), "a")
-            .join(reps.select(F.col("id").alias("b"), F.col("sketch").alias("sb")), "b")
+    return (pairs.join(reps.select(F.col("id").alias("a"), _compared_part().alias("sa")), "a")
+            .join(reps.select(F.col("id").alias("b"), _compared_part().alias("sb")), "b")
             .select("a", "b", "sa", "sb").mapInArrow(run, "a long, b long"))
 
 
@@ -216,7 +266,8 @@ def _leaves(nodes: DataFrame, reps: DataFrame, groups: DataFrame) -> Iterator[Da
     """Nodes ready for comparison, level by level: rows ``node, id, component``.
 
     A node whose documents are all connected already is dropped, one with
-    few pairs left between different groups is a leaf, others branch.
+    few pairs left between different groups is a leaf, others branch.  Their
+    documents also go down as many new trees as the next level needs.
     """
     grouped = reps.select("id").join(groups, F.col("id") == F.col("node"), "left").select(
         "id", F.coalesce("component", "id").alias("component"))
@@ -232,9 +283,12 @@ def _leaves(nodes: DataFrame, reps: DataFrame, groups: DataFrame) -> Iterator[Da
         if large.isEmpty():
             return
         if depth < MAX_DEPTH:
-            nodes = stored(nodes.join(large, "node").select("node", "id").join(reps, "id")
-                           .select("node", "id", "n_shingles", "sketch").mapInArrow(_branch, _NODES),
-                           "near_dedup/nodes")
+            crowded = nodes.join(large, "node").select("node", "id")
+            nodes = crowded.join(reps, "id").select("node", "id", "n_shingles", "sketch").mapInArrow(_branch(), _NODES)
+            done, needed = trees_needed(depth + 1), trees_needed(depth + 2)
+            if needed > done:
+                nodes = nodes.union(_planted(reps.join(crowded, "id", "left_semi"), done + 1, needed, depth + 2))
+            nodes = stored(nodes, "near_dedup/nodes")
     blocks = F.ceil(F.col("n") / 100).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks)
     blocked = rows.join(large, "node").withColumn("own", own).withColumn(
@@ -257,9 +311,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
         .select("set_hash", "n", "least.*"), "near_dedup/classes")
     reps = classes.select("id", "n_shingles", "sketch")
 
-    roots = F.explode(F.array(*[F.lit(t + 1).cast("long") for t in range(TREES)]))
-    nodes = reps.select(roots.alias("node"), "id", "n_shingles", "sketch").mapInArrow(_branch, _NODES)
-    nodes = stored(nodes, "near_dedup/nodes")
+    nodes = stored(_planted(reps, 1, trees_needed(1), 1), "near_dedup/nodes")
     shared = stored(nodes.groupBy("node").agg(F.min(F.struct("id", "n_shingles")).alias("first"),
                                               F.count(F.lit(1)).alias("n")).filter("n > 1"), "near_dedup/shared")
     nodes = stored(nodes.join(shared, "node").select("node", "id", "n_shingles", "first"), "near_dedup/met")
@@ -271,7 +323,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
 
     proposed = None
     for leaves in _leaves(nodes.select("node", "id"), reps, components(links)):
-        found = stored(leaves.join(reps.select("id", "sketch"), "id").select("node", "id", "component", "sketch").repartition("node")
+        found = stored(leaves.join(reps.select("id", _compared_part().alias("sketch")), "id")
+                       .select("node", "id", "component", "sketch").repartition("node")
                        .sortWithinPartitions("node").mapInArrow(_compare, "a long, b long").distinct(),
                        "near_dedup/proposed")
         proposed = found if proposed is None else proposed.union(found)

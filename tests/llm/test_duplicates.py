@@ -66,6 +66,22 @@ def test_near_groups(make_docs, monkeypatch, max_pairs):
         [(n, c, c == i) for i, (n, c) in enumerate(zip(sizes, least))]
 
 
+def _texts_of_common_passages(n, passages=40):
+    """Made-up pairs of texts at exactly the threshold: 160 words of passages that half of all texts hold, 20 of their own."""
+    rng = random.Random(5)
+    held = [rng.sample(range(passages), passages // 2) for _ in range(n // 2)]
+    return [" ".join([*(f"p{p}-{i}" for p in held[k // 2] for i in range(8)), *(f"o{k}-{i}" for i in range(20))])
+            for k in range(n)]
+
+
+def test_near_pairs_that_meet_in_large_nodes_only(make_docs, monkeypatch):
+    # Every node counts as large, as it would among very many texts, until the last level.
+    monkeypatch.setattr(near_dedup, "MAX_PAIRS", 0)
+    monkeypatch.setattr(near_dedup, "MAX_DEPTH", 8)
+    got = near_dedup.near_duplicates(make_docs(_texts_of_common_passages(400)), width=1).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 @pytest.mark.parametrize("many", [1000, 1])
 def test_repeated_passages(make_docs, monkeypatch, many):
     monkeypatch.setattr(repeated_passages, "MANY_SURROUNDINGS", many)
