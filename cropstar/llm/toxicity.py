@@ -3,7 +3,8 @@
 Two words are alike when they share subsequences of three characters; a
 subsequence spread over a longer stretch counts less (gap-weighted
 subsequence kernel).  An insult with a letter inserted or changed is thus
-still close to the insult.  The kernel is approximated by landmarks
+still close to the insult.  Letters set apart by spaces or punctuation are
+also read as one word.  The kernel is approximated by landmarks
 (Nystroem): words that labelled toxic texts hold far more often than clean
 ones.  A text is described by how close its closest word comes to each
 landmark, a linear support vector machine is trained on labelled texts, and
@@ -17,6 +18,7 @@ Repeated rows are scored each; extra columns are ignored.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -45,12 +47,16 @@ LEAST_LIKENESS = 0.5
 LONGEST_WORD = 48
 
 _EDGES = ".,;:!?|\"'()[]{}<>#$%&*-_=+/\\~`…«»„“”‚‘’"
+#: Three or more single letters with spaces or punctuation between them.
+_SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[\W_]{1,3}[^\W\d_]){2,}(?![^\W_])")
 _OFFSETS = [(i, j) for i, j in combinations(range(1, WIDEST), 2)]
 
 
 def words_of(text: str) -> set[str]:
-    """Distinct lower-cased words without punctuation at their ends."""
-    words = {w.strip(_EDGES) for w in text.lower().split()}
+    """Distinct lower-cased words without punctuation at their ends, and words spelled letter by letter."""
+    text = text.lower()
+    words = {w.strip(_EDGES) for w in text.split()}
+    words.update(re.sub(r"[\W_]+", "", run) for run in _SPACED.findall(text))
     for word in [w for w in words if len(w) > LONGEST_WORD]:
         words.remove(word)
         words.update(word[i:i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD // 2))

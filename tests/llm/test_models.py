@@ -22,6 +22,12 @@ def test_kernel_tolerates_inserted_characters():
     assert near > 0.2 > far
 
 
+def test_kernel_reads_words_spelled_letter_by_letter():
+    kernel = toxicity.WordKernel(["idiot"])
+    spaced = kernel.describe(["you i d i o t", "such an i.d.i.o.t!", "I - D - I - O - T", "i_d_i_o_t", "what a i d i o t"])
+    assert (spaced[:, 0] > 0.5).all() and kernel.describe(["plan b or c"])[0, 0] == 0
+
+
 def test_toxicity_without_labels(make_docs):
     docs = make_docs(["some text", None, ""])
     model = toxicity.train(docs.select("doc_id", "text", F.lit(0).alias("toxic")).limit(0))
