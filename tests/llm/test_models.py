@@ -50,6 +50,17 @@ def test_personal_data_positions_and_redaction(make_docs):
     assert clean[3] == "[PHONE]\n+1" and not re.search("@", clean[0])
 
 
+def test_phone_numbers_without_country_code(make_docs):
+    # Made-up phone numbers, most with a country code, among dates and counts.
+    numbers = [f"({200 + i}) 555-{1000 + 7 * i}" for i in range(200)]
+    texts = [f"please call me +1 {n} today" for n in numbers[:150]]
+    texts += [f"please call me {n} today" for n in numbers[150:]]
+    texts += [f"on 20{i % 90 + 10}-0{i % 9 + 1}-1{i % 9} we sold {i + 10} {i + 20} bags" for i in range(200)]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(make_docs(texts)).collect()}
+    assert all([texts[i][s.start:s.end] for s in got[i]] == [numbers[i]] for i in range(150, 200))
+    assert not any(got[i] for i in range(200, 400))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     x = np.r_[rng.standard_normal((1500, 24)), np.ones((30, 24))]
