@@ -1,28 +1,33 @@
 """Row changes on immutable tables: update, delete and what-if preview.
 
-Each change produces the table's next state; nothing is modified in
-place.  ``rows affected`` follows the relational convention for updates:
-a row counts when a value actually changed, so repeating an update
-reports 0.  A predicate that evaluates to null never matches.
+Each change gives the table a new version; nothing is modified in place.
+Only files that hold a row to change are written anew, all others are
+shared with the version before.  ``rows affected`` follows the relational
+convention for updates: a row counts when a value actually changed, so
+repeating an update reports 0.  A predicate that evaluates to null never
+matches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from urllib.parse import unquote, urlparse
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cropstar.sources.tables import write_version
+from cropstar.sources.tables import next_version, read_version, write_version
 
 CHANGED = "_changed"
+FILE = "_file"
+#: Ranges that a set of keys is covered with, to skip files by their statistics.
+KEY_RANGES = 64
 
 
 @dataclass
 class ChangeResult:
-    path: str
+    version: str
     rows_affected: int
 
 
@@ -64,54 +69,48 @@ def write_change(flagged: DataFrame, table: str, remove_changed: bool,
     return ChangeResult(path, int(obs.get["n"]))
 
 
-@dataclass
-class FileChange:
-    """A change applied file by file: the next state is ``kept`` (untouched
-    input files) plus ``written`` (the rewritten ones)."""
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that hold ``rows`` (read with their ``FILE`` column)."""
+    return sorted(r[0] for r in rows.select(FILE).distinct().collect())
 
-    kept: list[str]
-    written: str | None
-    rows_affected: int
 
-    @property
-    def paths(self) -> list[str]:
-        return self.kept + ([self.written] if self.written else [])
+def rows_in_files(spark: SparkSession, version: str, files: list[str]) -> DataFrame:
+    """All rows of the named files; the other files are not opened."""
+    return read_version(spark, version, FILE).where(F.col(FILE).isin(files)).drop(FILE)
 
 
-def change_files(spark, table_path: str | list[str], predicate: Column,
-                 flag: Callable[[DataFrame], DataFrame], table: str, remove_changed: bool,
-                 sort_by: list[str] | None = None) -> FileChange:
-    """Copy-on-write at file level: only files holding a matching row are rewritten.
+def change_rows(spark: SparkSession, version: str, table: str, predicate: Column,
+                flag: Callable[[DataFrame], DataFrame], remove_changed: bool,
+                sort_by: list[str] | None = None) -> ChangeResult:
+    """Change the rows that match ``predicate`` and return the table's next version.
 
     Files with a matching row are found with the predicate pushed down to
-    the Parquet scan (row groups whose statistics exclude it are skipped);
-    the other files stay as they are and become part of the next state
-    unchanged.  ``table_path`` is a table folder or the file list of an
-    earlier change.  ``flag`` is :func:`update_where` or :func:`delete_where`
-    bound to its arguments.  Nothing is written when no row matches.
+    the Parquet scan (row groups whose statistics exclude it are skipped).
+    ``flag`` is :func:`update_where` or :func:`delete_where` bound to its
+    arguments.  The version stays the same when no row changes.
+    """
+    files = files_of(read_version(spark, version, FILE).where(predicate))
+    if not files:
+        return ChangeResult(version, 0)
+    written = write_change(flag(rows_in_files(spark, version, files)), table, remove_changed, sort_by)
+    if not written.rows_affected:
+        return ChangeResult(version, 0)
+    return ChangeResult(next_version(spark, version, table, written.version, files), written.rows_affected)
+
+
+def files_with_keys(spark: SparkSession, version: str, keys: DataFrame) -> list[str]:
+    """The files that hold a row with one of ``keys`` (one column, named as in the table).
+
+    The keys are covered by a few ranges first, which the scan compares with
+    each file's own key range; only the key column of the rest is read.
     """
-    paths = [table_path] if isinstance(table_path, str) else list(table_path)
-    source = spark.read.parquet(*paths)
-    all_files = sorted(source.inputFiles())
-    reader = spark.read
-    if isinstance(table_path, str) and [_same_file(f) for f in all_files] != [_same_file(table_path)]:
-        # Partition columns are part of the folder names below the table's root.
-        reader = reader.option("basePath", table_path)
-    hit_files = sorted(r[0] for r in source.where(predicate)
-                       .select(F.col("_metadata.file_path")).distinct().collect())
-    if not hit_files:
-        return FileChange(all_files, None, 0)
-    result = write_change(flag(reader.parquet(*hit_files)), table, remove_changed, sort_by)
-    hit = {_same_file(f) for f in hit_files}
-    kept = [f for f in all_files if _same_file(f) not in hit]
-    return FileChange(kept, result.path, result.rows_affected)
-
-
-def _same_file(uri: str) -> str:
-    """One spelling per file: ``file:/x``, ``file:///x`` and escapes compare equal."""
-    parsed = urlparse(uri)
-    path = unquote(parsed.path)
-    return path if parsed.scheme in ("", "file") else f"{parsed.scheme}://{parsed.netloc}{path}"
+    key = keys.columns[0]
+    ranges = (keys.repartitionByRange(KEY_RANGES, key).groupBy(F.spark_partition_id())
+              .agg(F.min(key), F.max(key)).collect())
+    if not ranges:
+        return []
+    covered = reduce(Column.__or__, [F.col(key).between(low, high) for _, low, high in ranges])
+    return files_of(read_version(spark, version, FILE).where(covered).join(keys, key, "left_semi"))
 
 
 def what_if(df: DataFrame, predicate: Column, key: str, column: str, new_value: Column) -> DataFrame:

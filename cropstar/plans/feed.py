@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cropstar.operators import records as r
-from cropstar.sources.tables import read_version, write_report, write_version
-from cropstar.star import DIMENSIONS, FACT_COLUMNS, FACT_TABLE, Star
+from cropstar.sources.tables import next_version, read_version, write_report, write_version
+from cropstar.star import DIMENSIONS, FACT_TABLE, Star
 
 FEED_TABLE = "farm_records"
 
@@ -34,18 +34,19 @@ def feed_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_records(spark: SparkSession, tables_dir: str) -> dict[str, str]:
-    """Append the accepted feed records; write new fact version and rejects."""
+    """Append the accepted feed records; write them and the rejects.
+
+    The written records join the stored facts in the next version of ``farm_data``.
+    """
     star = Star(spark, tables_dir)
     decided_path = write_version(r.decide(star.table(FEED_TABLE), _dims(star)), "feed_decisions")
     decided = read_version(spark, decided_path)
     start = r.max_id(star.facts)
     appended_path = write_version(r.accepted_records(decided, start), "appended_records",
                                   sort_by=["id"])
-    appended = read_version(spark, appended_path)
-    fact_path = write_version(star.facts.unionByName(appended.select(*FACT_COLUMNS)), FACT_TABLE,
-                              sort_by=["id"])
+    facts = next_version(spark, star.version(FACT_TABLE), FACT_TABLE, appended_path)
     rejects_path = write_version(r.rejected_lines(decided), "feed_rejects")
-    paths = {"appended": appended_path, FACT_TABLE: fact_path, "rejects": rejects_path}
+    paths = {"appended": appended_path, FACT_TABLE: facts, "rejects": rejects_path}
     write_report(spark, "append_records", {**paths, "first_id": start + 1})
     return paths
 

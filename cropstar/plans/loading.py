@@ -3,9 +3,9 @@
 Dimension drops are merged first (stored rows win, new ids take the name
 of their first line); an id that is not an integer fails the whole load
 before anything is written.  Fact drops are then decided line by line in
-one set computation (see :mod:`cropstar.operators.load`), and new
-versions of all four tables plus a reject table are written to fresh
-folders, never over their inputs.
+one set computation (see :mod:`cropstar.operators.load`).  All four tables
+get new versions, for which only new or changed rows of the facts are
+written; inputs stay as they are.
 """
 
 from __future__ import annotations
@@ -17,27 +17,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.operators import load as ld
-from cropstar.sources.tables import (read_version, write_counted_version, write_report,
+from cropstar.operators.changes import files_with_keys, rows_in_files
+from cropstar.sources.tables import (next_version, read_version, write_counted_version, write_report,
                                      write_version)
-from cropstar.star import DIMENSIONS, FACT_COLUMNS, FACT_KEY, FACT_TABLE, RECORD_COLUMNS, Star
+from cropstar.star import (DIMENSIONS, FACT_COLUMNS, FACT_KEY, FACT_TABLE, RECORD_COLUMNS, Star,
+                           save_star)
 
 FACT_DROP_TABLE = "farm_data_table"
 
 
-def _drops(star: Star) -> dict[str, DataFrame]:
-    return {d.label: star.table(d.drop_table) for d in DIMENSIONS}
-
-
-def _stored_dims(star: Star) -> dict[str, DataFrame]:
-    return {d.label: star.dimension(d) for d in DIMENSIONS}
-
-
-def merged_dimensions(star: Star) -> dict[str, DataFrame]:
+def merged_dimensions(star: Star, drops: Star | None = None) -> dict[str, DataFrame]:
     """Next state of the three dimensions; raises before any write on a bad id."""
-    drops = _drops(star)
-    ld.check_dimension_drops(drops)
-    stored = _stored_dims(star)
-    return {d.label: ld.merge_dimension(stored[d.label], drops[d.label], d) for d in DIMENSIONS}
+    tables = {d.label: (drops or star).table(d.drop_table) for d in DIMENSIONS}
+    ld.check_dimension_drops(tables)
+    return {d.label: ld.merge_dimension(star.dimension(d), tables[d.label], d) for d in DIMENSIONS}
 
 
 def write_dimensions(dims: dict[str, DataFrame]) -> dict[str, str]:
@@ -60,41 +53,52 @@ def dimensions_as_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 @dataclass
 class StarLoad:
+    star: str                       # the star after the load, for any job's ``tables_dir``
     dimension_paths: dict[str, str]
-    fact_path: str
+    fact_version: str
+    added_path: str                 # file_name, line_no and stored values of the added lines
     rejects_path: str
     row_counts: dict[str, int]
 
 
-def load_star(spark: SparkSession, tables_dir: str) -> StarLoad:
-    """Load the dimension and fact drops of a star folder into new versions."""
+def _decided_lines(star: Star, drops: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every fact drop line with whether the load adds it, or why not.
+
+    The typed lines are stored once, as file checks, the competition for ids
+    and the decisions all read them; so are the decisions.
+    """
+    spark = star.spark
+    typed = read_version(spark, write_version(ld.typed_fact_lines(drops), "typed_fact_lines"))
+    decided = ld.plan_fact_load(typed, ld.validate_files(typed), dims, star.facts)
+    return read_version(spark, write_version(decided.drop("bad_fields"), "fact_load_decisions"))
+
+
+def load_star(spark: SparkSession, tables_dir: str, drops_dir: str | None = None) -> StarLoad:
+    """Load dimension and fact drops into new versions of a star's tables.
+
+    The drops are tables of the star itself or, if given, of ``drops_dir``.
+    Of the facts only the added rows are written.
+    """
     star = Star(spark, tables_dir)
-    dims = merged_dimensions(star)
-    dim_paths, counts = write_counted_dimensions(dims)
+    drops = Star(spark, drops_dir) if drops_dir else star
+    dim_paths, counts = write_counted_dimensions(merged_dimensions(star, drops))
     loaded_dims = {d.label: read_version(spark, dim_paths[d.label]) for d in DIMENSIONS}
-
-    # Parse the drops once: file checks, id competition and the decisions
-    # all read the typed lines.
-    typed = read_version(spark, write_version(ld.typed_fact_lines(star.table(FACT_DROP_TABLE)),
-                                              "typed_fact_lines"))
-    status = ld.validate_files(typed)
-    decided = ld.plan_fact_load(typed, status, loaded_dims, star.facts)
-    # Persist the decisions once: both the new fact version and the
-    # rejects derive from them, and the write cuts the lineage.
-    decided_path = write_version(decided.drop("bad_fields"), "fact_load_decisions")
-    decided = read_version(spark, decided_path)
-
-    facts_next = star.facts.unionByName(ld.added_facts(decided))
-    fact_path, counts[FACT_TABLE] = write_counted_version(facts_next, FACT_TABLE, sort_by=[FACT_KEY])
-    rejects_path = write_version(ld.load_rejects(decided), "fact_load_rejects")
-    write_report(spark, "load_star", {"dimensions": dim_paths, "farm_data": fact_path,
-                                      "rejects": rejects_path, "row_counts": counts})
-    return StarLoad(dim_paths, fact_path, rejects_path, counts)
+    decided = _decided_lines(star, drops.table(FACT_DROP_TABLE), loaded_dims)
+
+    added, n_added = write_counted_version(decided.where("_added").select(
+        "file_name", "line_no", *FACT_COLUMNS), FACT_TABLE, sort_by=[FACT_KEY])
+    facts = next_version(spark, star.version(FACT_TABLE), FACT_TABLE, added if n_added else None)
+    counts[FACT_TABLE] = star.facts.count() + n_added
+    rejects = write_version(ld.load_rejects(decided), "fact_load_rejects")
+    loaded = save_star(spark, tables_dir, {FACT_TABLE: facts, **{d.table: dim_paths[d.label] for d in DIMENSIONS}})
+    result = StarLoad(loaded, dim_paths, facts, added, rejects, counts)
+    write_report(spark, "load_star", vars(result))
+    return result
 
 
 @dataclass
 class FactCorrection:
-    fact_path: str
+    fact_version: str
     rejects_path: str
     rows_added: int
     rows_changed: int
@@ -105,7 +109,8 @@ def upsert_fact_files(spark: SparkSession, tables_dir: str) -> FactCorrection:
 
     The last line of an id (by file name, then line) replaces the stored row
     or adds a new one.  Lines of files with a failing field, and lines whose
-    keys point at no stored dimension row, go to the rejects.
+    keys point at no stored dimension row, go to the rejects.  Only stored
+    files that hold a corrected id are written anew.
     """
     star = Star(spark, tables_dir)
     typed = read_version(spark, write_version(ld.typed_fact_lines(star.table(FACT_DROP_TABLE)), "typed_fact_lines"))
@@ -122,16 +127,20 @@ def upsert_fact_files(spark: SparkSession, tables_dir: str) -> FactCorrection:
         "file_name", "line_no", F.col("_id_text").alias("id"), "reason"), "fact_correction_rejects")
 
     values = F.struct(*RECORD_COLUMNS)
-    last = decided.where("reason is null").groupBy(FACT_KEY).agg(
-        F.max_by(values, F.struct("file_name", "line_no")).alias("_new"))
-    merged = star.facts.select(FACT_KEY, values.alias("_old")).join(last, FACT_KEY, "full")
+    last = read_version(spark, write_version(decided.where("reason is null").groupBy(FACT_KEY).agg(
+        F.max_by(values, F.struct("file_name", "line_no")).alias("_new")), "last_corrections", sort_by=[FACT_KEY]))
+    stored = star.version(FACT_TABLE)
+    files = files_with_keys(spark, stored, last.select(FACT_KEY))
+    merged = rows_in_files(spark, stored, files).select(FACT_KEY, values.alias("_old")).join(last, FACT_KEY, "full")
     counts = Observation("fact_corrections")
     new, old = F.col("_new"), F.col("_old")
     merged = merged.observe(counts, F.count_if(old.isNull()).alias("added"), F.count_if(
         old.isNotNull() & new.isNotNull() & ~new.eqNullSafe(old)).alias("changed"))
-    path = write_version(merged.select(FACT_KEY, F.coalesce(new, old).alias("_row")).select(FACT_KEY, "_row.*"),
-                         FACT_TABLE, sort_by=[FACT_KEY])
-    result = FactCorrection(path, rejects, counts.get["added"], counts.get["changed"])
+    written = write_version(merged.select(FACT_KEY, F.coalesce(new, old).alias("_row")).select(FACT_KEY, "_row.*"),
+                            FACT_TABLE, sort_by=[FACT_KEY])
+    n_added, n_changed = counts.get["added"], counts.get["changed"]
+    version = next_version(spark, stored, FACT_TABLE, written, files) if n_added or n_changed else stored
+    result = FactCorrection(version, rejects, n_added, n_changed)
     write_report(spark, "upsert_fact_files", vars(result))
     return result
 
@@ -161,17 +170,18 @@ def load_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all drops; returns the new version of ``farm_data``."""
-    return read_version(spark, load_star(spark, tables_dir).fact_path)
+    return read_version(spark, load_star(spark, tables_dir).fact_version)
 
 
 def fact_load_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all drops; returns the lines not added, with their reason."""
-    return read_version(spark, load_star(spark, tables_dir).rejects_path)
+    """The lines that loading all drops would not add, with their reason; no table is written."""
+    star = Star(spark, tables_dir)
+    return ld.load_rejects(_decided_lines(star, star.table(FACT_DROP_TABLE), merged_dimensions(star)))
 
 
 def upsert_fact_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the fact drops as corrections; returns the new version of ``farm_data``."""
-    return read_version(spark, upsert_fact_files(spark, tables_dir).fact_path)
+    return read_version(spark, upsert_fact_files(spark, tables_dir).fact_version)
 
 
 # ---- the same jobs in DuckDB SQL, used to check the Spark plans --------------

@@ -8,13 +8,18 @@ over its input: new versions go to fresh folders, named in a report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.functions.text import name_key, text_flag
+from cropstar.operators.changes import FILE, files_of, rows_in_files
 from cropstar.operators.ids import dense_ids
-from cropstar.sources.tables import read_version, write_counted_version, write_report, write_version
-from cropstar.star import DIMENSIONS, FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, FACT_TABLE, WIDE_CATEGORIES, WIDE_MEASURES, Star
+from cropstar.sources.tables import (next_version, read_version, write_counted_version, write_report,
+                                     write_version)
+from cropstar.star import (DIMENSIONS, FACT_KEY, FACT_SCHEMA, FACT_TABLE, WIDE_CATEGORIES,
+                           WIDE_MEASURES, Star)
 
 FLAGS = ("fertilizer_used", "irrigation_used")
 
@@ -29,10 +34,10 @@ def append_observations(spark: SparkSession, tables_dir: str, observations: Data
     A name means the stored member with exactly that name (the smallest id
     of several); other names become new members.  A null name gives a null
     key.  Only new fact rows are written (``added``, with the ``order``
-    column); they join the stored ones, which stay as they are.
+    column); ``tables`` names the next versions of all four tables.
     """
     star = Star(spark, tables_dir)
-    report: dict = {"dimensions": {}}
+    report: dict = {"tables": {}}
     rows = dense_ids(observations, [order], FACT_KEY, start=_highest(star.facts, FACT_KEY))
     for column, dim in WIDE_CATEGORIES.items():
         members = star.dimension(dim).select(dim.key, dim.name)
@@ -42,13 +47,14 @@ def append_observations(spark: SparkSession, tables_dir: str, observations: Data
                         start=_highest(members, dim.key))
         path = write_version(members.unionByName(new.select(F.col(dim.key).cast("int"), dim.name)), dim.table,
                              sort_by=[dim.key])
-        report["dimensions"][dim.table] = path
+        report["tables"][dim.table] = path
         keys = read_version(spark, path).groupBy(F.col(dim.name).alias(column)).agg(F.min(dim.key).alias(dim.key))
         rows = rows.join(keys, column, "left")
     values = {stored: text_flag(wide) if stored in FLAGS else F.col(wide) for wide, stored in WIDE_MEASURES.items()}
     added = rows.select(F.col(order), *[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
                                         for f in FACT_SCHEMA.fields])
     report["added"], report["rows_appended"] = write_counted_version(added, FACT_TABLE, sort_by=[FACT_KEY])
+    report["tables"][FACT_TABLE] = next_version(spark, star.version(FACT_TABLE), FACT_TABLE, report["added"])
     write_report(spark, "append_observations", report)
     return report
 
@@ -56,25 +62,34 @@ def append_observations(spark: SparkSession, tables_dir: str, observations: Data
 def merge_duplicate_dimensions(spark: SparkSession, tables_dir: str) -> dict:
     """Keep one member of those whose names differ only by case or accents.
 
-    The smallest id stays with its name, and facts of the others get its id.
+    The smallest id stays with its name, and facts of the others get its id;
+    only files that hold such facts are written anew.
     """
     star = Star(spark, tables_dir)
-    facts, paths, rekeyed = star.facts.select(*FACT_COLUMNS), {}, {}
+    versions, moves, rekeyed = {}, {}, {}
     for dim in DIMENSIONS:
         members = star.dimension(dim).select(dim.key, dim.name)
         groups = members.where(F.col(dim.name).isNotNull()).groupBy(name_key(dim.name).alias("_group")).agg(
             F.min(dim.key).alias("_stays"))
         moved = read_version(spark, write_version(
             members.join(groups, name_key(dim.name) == F.col("_group")).where(F.col(dim.key) != F.col("_stays"))
-            .select(dim.key, "_stays").distinct(), f"merged_{dim.table}"))
-        paths[dim.table] = write_version(members.join(moved, dim.key, "left_anti"), dim.table, sort_by=[dim.key])
-        facts = facts.join(moved.withColumnRenamed("_stays", f"_{dim.key}"), dim.key, "left")
+            .select(dim.key, F.col("_stays").alias(f"_{dim.key}")).distinct(), f"merged_{dim.table}"))
+        versions[dim.table] = write_version(members.join(moved, dim.key, "left_anti"), dim.table, sort_by=[dim.key])
+        moves[dim.key] = moved
         rekeyed[dim.label] = F.count(f"_{dim.key}").alias(dim.label)
+
+    def with_moves(facts: DataFrame) -> DataFrame:
+        return reduce(lambda df, key: df.join(moves[key], key, "left"), moves, facts)
+
+    facts = star.version(FACT_TABLE)
+    moves_any = reduce(Column.__or__, [F.col(f"_{key}").isNotNull() for key in moves])
+    files = files_of(with_moves(read_version(spark, facts, FILE)).where(moves_any))
     counts = Observation("rekeyed_facts")
-    keys = {d.key: F.coalesce(f"_{d.key}", d.key).alias(d.key) for d in DIMENSIONS}
-    paths[FACT_TABLE] = write_version(facts.observe(counts, *rekeyed.values()).select(
-        *[keys.get(c, F.col(c)) for c in FACT_COLUMNS]), FACT_TABLE, sort_by=[FACT_KEY])
-    report = {"tables": paths, "facts_rekeyed": dict(counts.get)}
+    keys = {key: F.coalesce(f"_{key}", key).alias(key) for key in moves}
+    written = write_version(with_moves(rows_in_files(spark, facts, files)).observe(counts, *rekeyed.values()).select(
+        *[keys.get(c, F.col(c)) for c in star.facts.columns]), FACT_TABLE, sort_by=[FACT_KEY])
+    versions[FACT_TABLE] = next_version(spark, facts, FACT_TABLE, written if files else None, files)
+    report = {"tables": versions, "facts_rekeyed": dict(counts.get)}
     write_report(spark, "merge_duplicate_dimensions", report)
     return report
 

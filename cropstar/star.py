@@ -3,7 +3,9 @@
 The stored star has three dimensions (region, crop, soil) and one fact
 table, ``farm_data``.  Table files live in one folder as
 ``<folder>/<table>.parquet``; :func:`read_table` and :class:`Star` load
-them.  Operators take DataFrames, so any other storage works as well.
+them.  Jobs that change tables give them new versions, which
+:func:`save_star` makes a star of its own.  Operators take DataFrames, so
+any other storage works as well.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cropstar.session import new_work_dir
+from cropstar.sources.tables import CATALOG_PREFIX, read_line, read_version, write_line
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -82,36 +87,68 @@ PRIMARY_KEYS = {FACT_TABLE: FACT_KEY, **{d.table: d.key for d in DIMENSIONS}}
 STORED_TABLES = [FACT_TABLE, REGION.table, CROP.table, SOIL.table]
 
 
-CATALOG_PREFIX = "catalog:"
+#: A star given as names of table versions instead of a folder of tables.
+STAR_PREFIX = "star:"
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table of a star.
+def save_star(spark: SparkSession, tables_dir: str, versions: dict[str, str]) -> str:
+    """A star like the one at ``tables_dir``, with some tables in other versions.
+
+    The returned name serves every job as ``tables_dir``.
+    """
+    while tables_dir.startswith(STAR_PREFIX):
+        below = _saved_star(spark, tables_dir)
+        tables_dir, versions = below["tables_dir"], {**below["versions"], **versions}
+    target = new_work_dir(spark, "stars")
+    write_line(spark, target, {"tables_dir": tables_dir, "versions": versions})
+    return STAR_PREFIX + target
+
+
+def _saved_star(spark: SparkSession, name: str) -> dict:
+    return read_line(spark, name.removeprefix(STAR_PREFIX))
 
-    ``tables_dir`` is a folder of ``<table>.parquet`` data sets, or
-    ``catalog:<database>`` to read the tables registered in Spark's catalog.
+
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The name of the version in which the star at ``tables_dir`` holds a table.
+
+    ``tables_dir`` is a folder of ``<table>.parquet`` data sets, a saved star,
+    or ``catalog:<database>`` for the tables registered in Spark's catalog.
     """
+    if tables_dir.startswith(STAR_PREFIX):
+        star = _saved_star(spark, tables_dir)
+        return star["versions"].get(name) or table_version(spark, star["tables_dir"], name)
     if tables_dir.startswith(CATALOG_PREFIX):
-        database = tables_dir[len(CATALOG_PREFIX):]
-        return spark.table(f"{database}.{name}" if database else name)
-    return spark.read.parquet(table_path(tables_dir, name))
+        database = tables_dir.removeprefix(CATALOG_PREFIX)
+        return CATALOG_PREFIX + (f"{database}.{name}" if database else name)
+    return table_path(tables_dir, name)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one stored table of a star."""
+    return read_version(spark, table_version(spark, tables_dir, name))
 
 
 class Star:
-    """The tables of one star folder, read lazily on first use."""
+    """The tables of one star, read lazily on first use."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._versions: dict[str, str] = {}
         self._cache: dict[str, DataFrame] = {}
 
+    def version(self, name: str) -> str:
+        if name not in self._versions:
+            self._versions[name] = table_version(self.spark, self.tables_dir, name)
+        return self._versions[name]
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.tables_dir, name)
+            self._cache[name] = read_version(self.spark, self.version(name))
         return self._cache[name]
 
     @property

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from cropstar.functions.text import strict_double, strict_int, text_flag
 from cropstar.operators import load as ld
 from cropstar.plans import loading as lj
+from cropstar.sources.tables import read_version
+from cropstar.star import save_star
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -57,20 +59,41 @@ def test_conversions(spark):
 
 def test_rerun_adds_nothing(spark, mid_dir):
     first = lj.load_star(spark, mid_dir)
-    before = spark.read.parquet(first.fact_path).count()
+    before = read_version(spark, first.fact_version).count()
     assert first.row_counts["farm_data"] == before
-    # Build a star folder view on the new versions: the drops stay the same.
-    import os
-    import tempfile
-    folder = tempfile.mkdtemp(prefix="cropstar-rerun-")
-    for name in ["region_table", "crop_table", "soil_table", "farm_data_table"]:
-        os.symlink(f"{mid_dir}/{name}.parquet", f"{folder}/{name}.parquet")
-    os.symlink(first.fact_path, f"{folder}/farm_data.parquet")
-    for label, table in [("region", "regions"), ("crop", "crops"), ("soil", "soils")]:
-        os.symlink(first.dimension_paths[label], f"{folder}/{table}.parquet")
-    second = lj.load_star(spark, folder)
+    second = lj.load_star(spark, first.star)
     assert second.row_counts == first.row_counts
-    assert spark.read.parquet(second.fact_path).exceptAll(spark.read.parquet(first.fact_path)).count() == 0
+    assert second.fact_version == first.fact_version
+    assert read_version(spark, second.added_path).count() == 0
+
+
+def test_load_writes_only_added_rows(spark, mid_dir):
+    stored = spark.read.parquet(f"{mid_dir}/farm_data.parquet")
+    load = lj.load_star(spark, mid_dir)
+    added = read_version(spark, load.added_path)
+    assert 0 < added.count() == load.row_counts["farm_data"] - stored.count()
+    files = read_version(spark, load.fact_version, "_f").select("_f").distinct()
+    assert set(stored.inputFiles()) <= {r[0].replace("file:/", "file:///") for r in files.collect()}
+
+
+def test_correction_of_few_ids_rewrites_only_their_files(spark, mid_dir, scratch_dir):
+    facts = spark.read.parquet(f"{mid_dir}/farm_data.parquet")
+    table = f"{scratch_dir}/facts"
+    facts.repartitionByRange(8, "id").write.parquet(table)
+    line = facts.orderBy("id").limit(1).select(
+        F.lit("f.csv").alias("file_name"), F.lit(1).alias("line_no"), F.col("id").cast("string"),
+        *[F.lit("1").alias(c) for c in ("region_id", "crop_id", "soil_id", "Rainfall_mm", "Temperature_Celsius",
+                                        "Fertilizer_Used", "Irrigation_Used", "Weather_Condition",
+                                        "Days_to_Harvest", "Yield_tons_per_hectare")])
+    line.write.parquet(f"{scratch_dir}/drop")
+    star = save_star(spark, mid_dir, {"farm_data": table, "farm_data_table": f"{scratch_dir}/drop"})
+    result = lj.upsert_fact_files(spark, star)
+    assert (result.rows_added, result.rows_changed) == (0, 1)
+    names = [{r[0] for r in read_version(spark, v, "_f").select("_f").distinct().collect()}
+             for v in (table, result.fact_version)]
+    assert len(names[0] & names[1]) == 7
+    again = lj.upsert_fact_files(spark, save_star(spark, star, {"farm_data": result.fact_version}))
+    assert again.fact_version == result.fact_version
 
 
 def test_bad_dimension_id_fails_before_writing(spark, scratch_dir):
