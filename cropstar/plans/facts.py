@@ -17,8 +17,8 @@ from cropstar.star import (DIMENSIONS, FACT_COLUMNS, FACT_TABLE, FOREIGN_KEYS,
 def denormalize(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Facts with the three keys replaced by the stored names (inner joins).
 
-    Dimensions are broadcast after a size check, so the fact side is
-    never shuffled, whatever its skew.
+    The planner broadcasts dimensions while they are small; the fact side is
+    then not shuffled, whatever its skew.
     """
     out = facts
     for dim in DIMENSIONS:
@@ -28,8 +28,15 @@ def denormalize(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def observations_by_weather(facts: DataFrame, label: str = "Rainy") -> DataFrame:
-    """Facts whose weather equals ``label`` ignoring case and accents."""
-    return facts.where(names_equal("weather_condition", label))
+    """Facts whose weather equals ``label`` ignoring case and accents.
+
+    The label's stored spellings are looked up first, reading that column
+    alone; the rows are then selected by exact values, which lets the scan
+    skip what holds none of them.
+    """
+    equal = names_equal("weather_condition", label)
+    spellings = small_key_set(facts.where(equal), "weather_condition")
+    return facts.where(equal if spellings is None else F.col("weather_condition").isin(spellings))
 
 
 def foreign_key_violations(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

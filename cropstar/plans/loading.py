@@ -18,19 +18,24 @@ from pyspark.sql import functions as F
 
 from cropstar.operators import load as ld
 from cropstar.operators.changes import files_with_keys, rows_in_files
+from cropstar.sources.csv import read_csv_by_header
 from cropstar.sources.tables import (next_version, read_version, write_counted_version, write_report,
                                      write_version)
-from cropstar.star import (DIMENSIONS, FACT_COLUMNS, FACT_KEY, FACT_TABLE, RECORD_COLUMNS, Star,
-                           save_star)
+from cropstar.star import (DIMENSIONS, FACT_COLUMNS, FACT_CSV_COLUMNS, FACT_KEY, FACT_TABLE,
+                           RECORD_COLUMNS, Star, save_star)
 
 FACT_DROP_TABLE = "farm_data_table"
 
 
-def merged_dimensions(star: Star, drops: Star | None = None) -> dict[str, DataFrame]:
+def stored_drops(star: Star) -> dict[str, DataFrame]:
+    """The CSV drops that are kept as tables of the star, by table name."""
+    return {name: star.table(name) for name in [FACT_DROP_TABLE, *[d.drop_table for d in DIMENSIONS]]}
+
+
+def merged_dimensions(star: Star, drops: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Next state of the three dimensions; raises before any write on a bad id."""
-    tables = {d.label: (drops or star).table(d.drop_table) for d in DIMENSIONS}
-    ld.check_dimension_drops(tables)
-    return {d.label: ld.merge_dimension(star.dimension(d), tables[d.label], d) for d in DIMENSIONS}
+    ld.check_dimension_drops({d.label: drops[d.drop_table] for d in DIMENSIONS})
+    return {d.label: ld.merge_dimension(star.dimension(d), drops[d.drop_table], d) for d in DIMENSIONS}
 
 
 def write_dimensions(dims: dict[str, DataFrame]) -> dict[str, str]:
@@ -73,17 +78,17 @@ def _decided_lines(star: Star, drops: DataFrame, dims: dict[str, DataFrame]) ->
     return read_version(spark, write_version(decided.drop("bad_fields"), "fact_load_decisions"))
 
 
-def load_star(spark: SparkSession, tables_dir: str, drops_dir: str | None = None) -> StarLoad:
+def load_star(spark: SparkSession, tables_dir: str, drops: dict[str, DataFrame] | None = None) -> StarLoad:
     """Load dimension and fact drops into new versions of a star's tables.
 
-    The drops are tables of the star itself or, if given, of ``drops_dir``.
-    Of the facts only the added rows are written.
+    ``drops`` are by default those that the star keeps as tables.  Of the
+    facts only the added rows are written.
     """
     star = Star(spark, tables_dir)
-    drops = Star(spark, drops_dir) if drops_dir else star
+    drops = drops or stored_drops(star)
     dim_paths, counts = write_counted_dimensions(merged_dimensions(star, drops))
     loaded_dims = {d.label: read_version(spark, dim_paths[d.label]) for d in DIMENSIONS}
-    decided = _decided_lines(star, drops.table(FACT_DROP_TABLE), loaded_dims)
+    decided = _decided_lines(star, drops[FACT_DROP_TABLE], loaded_dims)
 
     added, n_added = write_counted_version(decided.where("_added").select(
         "file_name", "line_no", *FACT_COLUMNS), FACT_TABLE, sort_by=[FACT_KEY])
@@ -96,6 +101,18 @@ def load_star(spark: SparkSession, tables_dir: str, drops_dir: str | None = None
     return result
 
 
+def load_star_from_csv_files(spark: SparkSession, tables_dir: str, csv_dir: str) -> StarLoad:
+    """Load the CSV files of a folder into a star, binding fields by each file's header.
+
+    The files are named after the drop they belong to, for example
+    ``region_table.csv`` and ``farm_data_table_20260105T101500_3f.csv``.  A file
+    that lacks a needed header fails the load before a table is written.
+    """
+    columns = {d.drop_table: [d.drop_name, d.key] for d in DIMENSIONS} | {FACT_DROP_TABLE: FACT_CSV_COLUMNS}
+    return load_star(spark, tables_dir, {table: read_csv_by_header(spark, f"{csv_dir}/{table}*.csv", names)
+                                         for table, names in columns.items()})
+
+
 @dataclass
 class FactCorrection:
     fact_version: str
@@ -163,7 +180,8 @@ def duplicate_batch_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the dimension drops; returns ``(dimension, id, name)`` of the new versions."""
-    paths = write_dimensions(merged_dimensions(Star(spark, tables_dir)))
+    star = Star(spark, tables_dir)
+    paths = write_dimensions(merged_dimensions(star, stored_drops(star)))
     write_report(spark, "load_dimensions", {"dimensions": paths})
     return dimensions_as_rows(spark, paths)
 
@@ -176,7 +194,8 @@ def load_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_load_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines that loading all drops would not add, with their reason; no table is written."""
     star = Star(spark, tables_dir)
-    return ld.load_rejects(_decided_lines(star, star.table(FACT_DROP_TABLE), merged_dimensions(star)))
+    drops = stored_drops(star)
+    return ld.load_rejects(_decided_lines(star, drops[FACT_DROP_TABLE], merged_dimensions(star, drops)))
 
 
 def upsert_fact_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +283,7 @@ _NEXT_DIMENSIONS = " UNION ALL ".join([
 
 LOAD_DIMENSIONS_SQL = f"SELECT * FROM ({_NEXT_DIMENSIONS})"
 
-_DECIDED = f"""
+DECIDED_LINES_SQL = f"""
 WITH dims AS ({_NEXT_DIMENSIONS}),
 {_typed_lines_sql()},
 status AS (SELECT file_name, sum(len(bad_fields)) = 0 AS loadable FROM converted GROUP BY file_name),
@@ -283,24 +302,29 @@ decided AS (
   SELECT l.*, w.stored,
     coalesce(l.loadable AND l.has_parents AND w.win_file = l.file_name
              AND w.win_line = l.line_no AND NOT w.stored, false) AS added
-  FROM lines l LEFT JOIN winners w ON l.id = w.id)
-"""
+  FROM lines l LEFT JOIN winners w ON l.id = w.id)"""
 
 LOAD_STAR_SQL = f"""
-{_DECIDED}
+{DECIDED_LINES_SQL}
 SELECT {_FACT_COLS} FROM farm_data
 UNION ALL
 SELECT {_FACT_COLS} FROM decided WHERE added
 """
 
 FACT_LOAD_REJECTS_SQL = f"""
-{_DECIDED}
+{DECIDED_LINES_SQL}
 SELECT file_name, line_no, id_text AS id,
   CASE WHEN NOT loadable THEN 'bad_file' WHEN NOT has_parents THEN 'orphan'
        WHEN stored THEN 'stored_id' ELSE 'repeated_id' END AS reason
 FROM decided WHERE NOT added
 """
 
+ADDED_LINES_SQL = f"""
+{DECIDED_LINES_SQL}
+SELECT file_name, line_no, {_FACT_COLS.replace("weather_condition", "nullif(weather_condition, '') AS weather_condition")}
+FROM decided WHERE added
+"""
+
 UPSERT_FACT_FILES_SQL = f"""
 WITH {_typed_lines_sql()},
 status AS (SELECT file_name, sum(len(bad_fields)) = 0 AS loadable FROM converted GROUP BY file_name),

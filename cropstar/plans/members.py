@@ -18,12 +18,9 @@ from cropstar.operators.changes import FILE, files_of, rows_in_files
 from cropstar.operators.ids import dense_ids
 from cropstar.sources.tables import (next_version, read_version, write_counted_version, write_report,
                                      write_version)
-from cropstar.star import (DIMENSIONS, FACT_KEY, FACT_SCHEMA, FACT_TABLE, WIDE_CATEGORIES,
+from cropstar.star import (DIMENSIONS, FACT_KEY, FACT_SCHEMA, FACT_TABLE, FLAGS, WIDE_CATEGORIES,
                            WIDE_MEASURES, Star)
 
-FLAGS = ("fertilizer_used", "irrigation_used")
-
-
 def _highest(df: DataFrame, column: str) -> int:
     return df.agg(F.max(column)).first()[0] or 0
 

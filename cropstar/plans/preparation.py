@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstar.functions.text import text_flag
+from cropstar.functions.text import strict_double, strict_int, text_flag
 from cropstar.operators.ids import dense_ids
-from cropstar.operators.normalize import dimension_keys, normalize
+from cropstar.operators.normalize import NormalizedStar, dimension_keys, normalize
 from cropstar.operators.sampling import sample_exact
 from cropstar.session import new_work_dir
-from cropstar.sources.csv import write_csv
+from cropstar.sources.csv import read_csv_by_header, write_csv
 from cropstar.sources.tables import (read_version, write_counted_version, write_report,
                                      write_version)
-from cropstar.star import (FACT_COLUMNS, FACT_TABLE, WIDE_CATEGORIES,
+from cropstar.star import (FACT_SCHEMA, FACT_TABLE, FLAGS, WIDE_CATEGORIES,
                            WIDE_MEASURES, Star)
 
 RAW_TABLE = "crop_yield"
@@ -69,30 +69,21 @@ def prepare_sample_job(spark: SparkSession, tables_dir: str, n: int = 5000, seed
     return sample
 
 
-def prepare_and_load_star(spark: SparkSession, tables_dir: str, n: int = 5000,
-                          seed: int = 42) -> dict:
-    """Sample, normalize in sample order and load into an empty star.
+def write_star(spark: SparkSession, star: NormalizedStar, purpose: str) -> dict:
+    """Write a normalized star as the four stored tables.
 
-    A sampled row whose measures are not all finite numbers goes to the
-    ``rejects`` table with its reason, and its id stays unused.  An input
-    smaller than the sample fails the job before anything is written.
-    Returns the folders of the tables and rejects, and the tables' row counts.
+    A row whose measures are not all finite numbers goes to the ``rejects``
+    table with its reason, and its id stays unused.  Returns the folders of
+    the tables and rejects, and the tables' row counts.
     """
-    sample = read_version(spark, prepare_sample(spark, tables_dir, n, seed))
-    star = normalize(sample, "sample_pos", fact_id="sample_pos")
-    renames = {wide: stored for wide, stored in WIDE_MEASURES.items()}
-    facts = star.facts.select(
-        "id", *[d.key for d in WIDE_CATEGORIES.values()],
-        *[(text_flag(w) if renames[w] in ("fertilizer_used", "irrigation_used") else F.col(w))
-          .alias(renames[w]) for w in WIDE_MEASURES])
-    facts = facts.select(*[F.col(f).cast(t) for f, t in zip(
-        FACT_COLUMNS, ["long", "int", "int", "int", "double", "double", "int", "int", "string",
-                       "int", "double"])])
+    values = {stored: text_flag(wide) if stored in FLAGS else F.col(wide) for wide, stored in WIDE_MEASURES.items()}
+    facts = star.facts.select(*[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
+                                for f in FACT_SCHEMA.fields])
     measures = ["rainfall", "temperature", "days_to_harvest", "yield"]
     unusable = F.filter(F.array(*[F.when(~F.coalesce(F.abs(F.col(m).cast("double")) < float("inf"), F.lit(False)),
                                          F.lit(m)) for m in measures]), lambda m: m.isNotNull())
     rejects = write_version(facts.where(F.size(unusable) > 0).withColumn(
-        "reason", F.concat(F.lit("no finite "), F.array_join(unusable, ", "))), "prepare_rejects")
+        "reason", F.concat(F.lit("no finite "), F.array_join(unusable, ", "))), f"{purpose}_rejects")
     facts = facts.where(F.size(unusable) == 0)
     paths, counts = {}, {}
     paths[FACT_TABLE], counts[FACT_TABLE] = write_counted_version(facts, FACT_TABLE, sort_by=["id"])
@@ -100,10 +91,33 @@ def prepare_and_load_star(spark: SparkSession, tables_dir: str, n: int = 5000,
         table = star.dimensions[dim.label].select(F.col(dim.key), F.col(column).alias(dim.name))
         paths[dim.table], counts[dim.label] = write_counted_version(table, dim.table, sort_by=[dim.key])
     report = {"tables": paths, "row_counts": counts, "rejects": rejects}
-    write_report(spark, "prepare_and_load_star", report)
+    write_report(spark, purpose, report)
     return report
 
 
+def prepare_and_load_star(spark: SparkSession, tables_dir: str, n: int = 5000,
+                          seed: int = 42) -> dict:
+    """Sample, normalize in sample order and load into an empty star.
+
+    An input smaller than the sample fails the job before anything is written.
+    """
+    sample = read_version(spark, prepare_sample(spark, tables_dir, n, seed))
+    return write_star(spark, normalize(sample, "sample_pos", fact_id="sample_pos"), "prepare_and_load_star")
+
+
+def build_star_from_csv(spark: SparkSession, csv_path: str) -> dict:
+    """Turn raw observation CSV files into a loaded star.
+
+    Rows are numbered by file name, then place in the file.  Each file is
+    read by one task, so large inputs should arrive as many files.
+    """
+    numbers = {c: strict_int if c == "Days_to_Harvest" else strict_double
+               for c, stored in WIDE_MEASURES.items() if stored not in (*FLAGS, "weather_condition")}
+    raw = read_csv_by_header(spark, csv_path, [*WIDE_CATEGORIES, *WIDE_MEASURES])
+    rows = dense_ids(raw.withColumns({c: parse(c) for c, parse in numbers.items()}), ["file_name", "line_no"])
+    return write_star(spark, normalize(rows, "id", fact_id="id"), "build_star_from_csv")
+
+
 def prepare_and_load_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole preparation; returns the loaded ``farm_data``."""
     return read_version(spark, prepare_and_load_star(spark, tables_dir)["tables"][FACT_TABLE])
@@ -150,9 +164,7 @@ QUALIFY sample_pos <= 5000
 
 _SAMPLE_VIEW = f"(SELECT * FROM ({PREPARE_SAMPLE_SQL}))"
 
-PREPARE_AND_LOAD_STAR_SQL = f"""
-WITH sample AS {_SAMPLE_VIEW},
-normalized AS ({_normalized_sql("sample", "sample_pos", "CAST(w.sample_pos AS BIGINT)")})
+_LOADED_SQL = """
 SELECT id, region_id, crop_id, soil_id, Rainfall_mm AS rainfall, Temperature_Celsius AS temperature,
   CASE WHEN lower(regexp_replace(Fertilizer_Used, '^\\s+|\\s+$', '', 'g')) = 'true' THEN 1 ELSE 0 END
     AS fertilizer_used,
@@ -164,3 +176,16 @@ FROM normalized
 WHERE isfinite(Rainfall_mm) AND isfinite(Temperature_Celsius) AND Days_to_Harvest IS NOT NULL
   AND isfinite(Yield_tons_per_hectare)
 """
+
+PREPARE_AND_LOAD_STAR_SQL = f"""
+WITH sample AS {_SAMPLE_VIEW},
+normalized AS ({_normalized_sql("sample", "sample_pos", "CAST(w.sample_pos AS BIGINT)")})
+{_LOADED_SQL}"""
+
+BUILD_STAR_FROM_CSV_SQL = f"""
+WITH lines AS (
+  SELECT * REPLACE (nullif(Region, '') AS Region, nullif(Crop, '') AS Crop, nullif(Soil_Type, '') AS Soil_Type,
+                    nullif(Weather_Condition, '') AS Weather_Condition)
+  FROM crop_yield),
+normalized AS ({_normalized_sql("lines", "line_no", "CAST(row_number() OVER (ORDER BY w.line_no) AS BIGINT)")})
+{_LOADED_SQL}"""

@@ -21,6 +21,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +132,19 @@ def read_line(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()[0])
 
 
+def read_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All lines stored below ``path``, none when nothing was stored yet.
+
+    Only finished writes are visible; an interrupted one adds nothing.
+    """
+    try:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").json(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_report(spark: SparkSession, purpose: str, report: dict) -> str:
     """Store a small job report (counts, paths) as one JSON line."""
     target = new_work_dir(spark, f"reports/{purpose}")

@@ -16,24 +16,28 @@ query reads it with an explicit schema and hands each micro-batch to
 
 A batch id that already has a commit is skipped, so a batch replayed
 after a failure or restart adds nothing; an attempt without a commit is
-never read.  The streaming checkpoint keeps the source offsets, and the commit log keeps the id counter and the
-aggregates, so a stopped query resumes where it left off.
+never read.  The streaming checkpoint keeps the source offsets, and the last
+commit names the id counter, the aggregates and the lines decided so far, so
+a stopped query resumes where it left off.
+
+The decided lines are looked up in an index sorted by file name, which every
+``BATCHES_PER_INDEX`` batches is written anew, and in the few batches after it.
+A batch thus opens a fixed number of folders, however long the feed has run.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from cropstar.operators import records as r
 from cropstar.operators.grouping import mean_of_partials, name_groups
+from cropstar.sources.tables import read_lines, write_line
 from cropstar.star import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, REGION, Star
 
 FEED_SCHEMA = T.StructType([
@@ -43,16 +47,20 @@ FEED_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-COMMIT_SCHEMA = ("batch_id long, attempt string, first_id long, appended long, "
-                 "rejected long, next_id long")
+LINE = ["file_name", "line_no"]
+BATCHES_PER_INDEX = 8
+
+COMMIT_SCHEMA = ("batch_id long, attempt string, files long, first_id long, appended long, "
+                 "rejected long, next_id long, decided array<string>")
 START_SCHEMA = "attempt string, start_max_id long, partials string"
 
 
-def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed folder as a stream, oldest files first."""
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(feed_dir))
+def read_feed(spark: SparkSession, feed_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The feed folder as a stream, oldest files first; without a number, all new files are one batch."""
+    stream = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(feed_dir)
 
 
 def new_lines(batch: DataFrame, decided: list[str]) -> DataFrame:
@@ -61,15 +69,14 @@ def new_lines(batch: DataFrame, decided: list[str]) -> DataFrame:
     Only the names of the batch's files are looked up there; file statistics
     skip what other files' lines fill.
     """
-    line = ["file_name", "line_no"]
-    once = (batch.groupBy(*line).agg(F.min(F.struct("arrived_at", "value")).alias("_first"))
-            .select(*line, "_first.*"))
+    once = (batch.groupBy(*LINE).agg(F.min(F.struct("arrived_at", "value")).alias("_first"))
+            .select(*LINE, "_first.*"))
     names = batch.agg(F.min("file_name"), F.max("file_name")).first()
     if not decided or names[0] is None:
         return once
     known = (batch.sparkSession.read.schema(FEED_SCHEMA).parquet(*decided)
-             .where(F.col("file_name").between(*names)).select(*line))
-    return once.join(known, line, "left_anti")
+             .where(F.col("file_name").between(*names)).select(*LINE))
+    return once.join(known, LINE, "left_anti")
 
 
 def region_partials(facts: DataFrame) -> DataFrame:
@@ -107,47 +114,40 @@ class FeedState:
         return f"{self.root}/checkpoint"
 
 
-def _read_json_rows(spark: SparkSession, path: str, schema: str) -> list[dict]:
-    """Rows of all JSON files below ``path``, or none when it does not exist yet.
-
-    Only committed files are visible; a folder left by an interrupted write
-    holds none and adds nothing.
-    """
-    try:
-        return [row.asDict() for row in spark.read.schema(schema)
-                .option("recursiveFileLookup", "true").json(path).collect()]
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return []
-        raise
+def _commits(spark: SparkSession, state: FeedState) -> DataFrame:
+    """One commit per batch id: the first attempt to commit wins."""
+    log = read_lines(spark, state.commits, COMMIT_SCHEMA)
+    return log.groupBy("batch_id").agg(F.min_by(F.struct(*log.columns[1:]), "attempt").alias("_c")) \
+        .select("batch_id", "_c.*")
 
 
-def _read_commits(spark: SparkSession, state: FeedState) -> list[dict]:
-    """Commits in batch order, one per batch id (the first attempt to commit wins)."""
-    chosen: dict[int, dict] = {}
-    for c in sorted(_read_json_rows(spark, state.commits, COMMIT_SCHEMA),
-                    key=lambda c: (c["batch_id"], c["attempt"])):
-        chosen.setdefault(c["batch_id"], c)
-    return [chosen[b] for b in sorted(chosen)]
+def committed_batches(spark: SparkSession, state: FeedState, after: int = -1) -> list[dict]:
+    """The commits of batches with ids above ``after``, in batch order."""
+    return [c.asDict() for c in _commits(spark, state).where(F.col("batch_id") > after)
+            .orderBy("batch_id").collect()]
 
 
-def _write_json_row(spark: SparkSession, path: str, row: dict) -> None:
-    spark.createDataFrame([(json.dumps(row),)], "value string").coalesce(1) \
-        .write.mode("errorifexists").text(path)
+def _last_commit(spark: SparkSession, state: FeedState) -> dict | None:
+    last = _commits(spark, state).orderBy(F.desc("batch_id")).first()
+    return last.asDict() if last else None
 
 
 def initialize(spark: SparkSession, state: FeedState, facts: DataFrame) -> dict:
     """Record the starting id and the starting aggregates once per feed."""
-    markers = _read_json_rows(spark, f"{state.start}/markers", START_SCHEMA)
-    if not markers:
+    marker = _start_marker(spark, state)
+    if marker is None:
         attempt = uuid.uuid4().hex
         partials = f"{state.start}/partials-{attempt}"
         start_max = r.max_id(facts)
         region_partials(facts).write.mode("errorifexists").parquet(partials)
         marker = {"attempt": attempt, "start_max_id": start_max, "partials": partials}
-        _write_json_row(spark, f"{state.start}/markers/{attempt}", marker)
-        return marker
-    return min(markers, key=lambda m: m["attempt"])
+        write_line(spark, f"{state.start}/markers/{attempt}", marker)
+    return marker
+
+
+def _start_marker(spark: SparkSession, state: FeedState) -> dict | None:
+    first = read_lines(spark, f"{state.start}/markers", START_SCHEMA).orderBy("attempt").first()
+    return first.asDict() if first else None
 
 
 class FeedSink:
@@ -167,9 +167,7 @@ class FeedSink:
         start = initialize(spark, state, facts)
         self.start_max_id = start["start_max_id"]
         self.start_partials = start["partials"]
-        commits = _read_commits(spark, state)
-        self.last = commits[-1] if commits else None
-        self.decided = [self._part(c, "decided") for c in commits]
+        self.last = _last_commit(spark, state)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -179,12 +177,14 @@ class FeedSink:
         next_id = last["next_id"] if last else self.start_max_id
         attempt = uuid.uuid4().hex
         folder = self.state.attempt(batch_id, attempt)
-        lines = new_lines(batch, self.decided)
+        known = last["decided"] if last else []
+        lines = new_lines(batch, known)
         decided = r.with_parent_check(r.classify(lines), self.dims, self.keys)
         decided.write.mode("errorifexists").parquet(f"{folder}/decided")
         decided = spark.read.parquet(f"{folder}/decided")
         counts = decided.agg(F.count_if(F.col("reason").isNull()).alias("ok"),
-                             F.count_if(F.col("reason").isNotNull()).alias("bad")).first()
+                             F.count_if(F.col("reason").isNotNull()).alias("bad"),
+                             F.count_distinct("file_name").alias("files")).first()
         n_appended, n_rejected = int(counts["ok"]), int(counts["bad"])
         r.accepted_records(decided, next_id).write.mode("errorifexists") \
             .parquet(f"{folder}/appended")
@@ -193,14 +193,20 @@ class FeedSink:
         previous = spark.read.parquet(self._part(last, "partials") if last else self.start_partials)
         _merge_partials(previous, region_partials(appended)).write.mode("errorifexists") \
             .parquet(f"{folder}/partials")
-        commit = {"batch_id": batch_id, "attempt": attempt, "first_id": next_id + 1,
-                  "appended": n_appended, "rejected": n_rejected, "next_id": next_id + n_appended}
-        _write_json_row(spark, f"{self.state.commits}/batch-{batch_id:012d}-{attempt}", commit)
+        known = [*known, f"{folder}/decided"]
+        if len(known) > BATCHES_PER_INDEX:
+            (spark.read.schema(FEED_SCHEMA).parquet(*known).select(*LINE)
+             .repartitionByRange("file_name").sortWithinPartitions(*LINE)
+             .write.mode("errorifexists").parquet(f"{folder}/index"))
+            known = [f"{folder}/index"]
+        commit = {"batch_id": batch_id, "attempt": attempt, "files": counts["files"], "first_id": next_id + 1,
+                  "appended": n_appended, "rejected": n_rejected, "next_id": next_id + n_appended,
+                  "decided": known}
+        write_line(spark, f"{self.state.commits}/batch-{batch_id:012d}-{attempt}", commit)
         self.last = commit
-        self.decided.append(f"{folder}/decided")
 
     def _part(self, commit: dict, part: str) -> str:
-        return f"{self.state.attempt(commit['batch_id'], commit['attempt'])}/{part}"
+        return part_of(self.state, commit, part)
 
 
 def start_feed(spark: SparkSession, feed: DataFrame, state: FeedState, facts: DataFrame,
@@ -217,9 +223,13 @@ def start_feed(spark: SparkSession, feed: DataFrame, state: FeedState, facts: Da
 
 # ---- reading the committed results -------------------------------------------
 
+def part_of(state: FeedState, commit: dict, part: str) -> str:
+    """The folder of a committed batch's ``appended``, ``rejects``, ``decided`` or ``partials`` rows."""
+    return f"{state.attempt(commit['batch_id'], commit['attempt'])}/{part}"
+
+
 def _committed(spark: SparkSession, state: FeedState, part: str) -> list[str]:
-    return [f"{state.attempt(c['batch_id'], c['attempt'])}/{part}"
-            for c in _read_commits(spark, state)]
+    return [part_of(state, c, part) for c in committed_batches(spark, state)]
 
 
 def appended_records(spark: SparkSession, state: FeedState) -> DataFrame:
@@ -241,10 +251,7 @@ def rejected_records(spark: SparkSession, state: FeedState) -> DataFrame:
 def batch_history(spark: SparkSession, state: FeedState) -> DataFrame:
     """One row per committed batch: batch id, first id, records appended and
     lines rejected, in batch order."""
-    commits = _read_commits(spark, state)
-    return spark.createDataFrame([tuple(c[k] for k in ("batch_id", "first_id", "appended", "rejected"))
-                                  for c in commits],
-                                 "batch_id long, first_id long, appended long, rejected long")
+    return _commits(spark, state).select("batch_id", "first_id", "appended", "rejected").orderBy("batch_id")
 
 
 def current_facts(spark: SparkSession, state: FeedState, base_facts: DataFrame) -> DataFrame:
@@ -254,12 +261,8 @@ def current_facts(spark: SparkSession, state: FeedState, base_facts: DataFrame)
 
 
 def live_partials(spark: SparkSession, state: FeedState) -> DataFrame:
-    commits = _read_commits(spark, state)
-    if not commits:
-        starts = _read_json_rows(spark, f"{state.start}/markers", START_SCHEMA)
-        return spark.read.parquet(min(starts, key=lambda m: m["attempt"])["partials"])
-    last = commits[-1]
-    return spark.read.parquet(f"{state.attempt(last['batch_id'], last['attempt'])}/partials")
+    last = _last_commit(spark, state)
+    return spark.read.parquet(part_of(state, last, "partials") if last else _start_marker(spark, state)["partials"])
 
 
 def live_records_per_region(spark: SparkSession, state: FeedState, regions: DataFrame) -> DataFrame:
@@ -273,7 +276,7 @@ def live_avg_yield_by_region(spark: SparkSession, state: FeedState, regions: Dat
 
 
 def run_feed(spark: SparkSession, feed_dir: str, tables_dir: str, state_root: str,
-             files_per_batch: int = 1) -> FeedState:
+             files_per_batch: int | None = 1) -> FeedState:
     """Ingest everything that has arrived in ``feed_dir`` into the star at
     ``tables_dir`` and stop; calling it again resumes from the same state."""
     star = Star(spark, tables_dir)

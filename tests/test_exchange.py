@@ -1,9 +1,12 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from cropstar.plans import dashboard, exchange as ex, snapshot
+from cropstar.sources import jdbc
 from cropstar.sources.csv import read_csv, read_csv_by_header, write_csv
+from cropstar.sources.exports import read_export, replace_export
 from cropstar.star import FACT_SCHEMA
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows, normalized
@@ -27,6 +30,47 @@ def test_csv_keeps_text_exactly(spark, scratch_dir):
     assert read_csv(spark, f"{scratch_dir}/t", schema="id int, s string").count() == len(values)
 
 
+def test_readers_follow_the_newest_finished_export(spark, scratch_dir):
+    name, schema = f"{scratch_dir}/export", "id int"
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, name, "t", schema)
+    replace_export(spark, name, {"t": spark.range(3)})
+    replace_export(spark, name, {"t": spark.range(10, 14)})
+    assert sorted(r.id for r in read_export(spark, name, "t", schema).collect()) == [10, 11, 12, 13]
+    failing = spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("int").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_export(spark, name, {"t": failing})
+    assert read_export(spark, name, "t", schema).count() == 4
+
+
+def test_second_star_export_takes_the_place_of_the_first(spark, mid_dir):
+    assert_same_rows(ex.replace_star_export_job(spark, mid_dir), mid_dir, ex.REPLACE_STAR_EXPORT_SQL)
+
+
+def test_star_export_of_odd_tables_reads_back(spark, odd_dir, scratch_dir):
+    ex.export_star(spark, odd_dir, f"{scratch_dir}/star")
+    # Without drops to load, the statement describes the stored star alone.
+    stored = ex.REPLACE_STAR_EXPORT_SQL.replace("FROM decided WHERE added", "FROM decided WHERE false")
+    assert_same_rows(ex.read_star_export(spark, f"{scratch_dir}/star"), odd_dir, stored)
+
+
+def test_weather_label_is_pushed_to_the_scan(spark, small_dir):
+    from cropstar.plans.facts import observations_by_weather_job
+    from tests.test_plans import plan_text
+    assert "PushedFilters: [In(weather_condition" in plan_text(observations_by_weather_job(spark, small_dir))
+
+
+def test_database_ranges_hold_similar_numbers_of_rows(spark):
+    # An in-memory database inside Spark's own process; ids have a large gap.
+    url = "jdbc:derby:memory:ranges;create=true"
+    ids = spark.range(1000).selectExpr("case when id < 900 then id when id < 999 then id + 5000000 end as id")
+    jdbc.write_table(ids, url, "numbers")
+    read = jdbc.read_table(spark, url, "numbers", "id", num_partitions=4)
+    sizes = [r[1] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 4 and min(sizes) > 200
+    assert read.exceptAll(ids).isEmpty() and read.where("id is null").count() == 1
+
+
 def test_csv_fields_bound_by_header_name(spark, scratch_dir):
     # Made-up drop files with columns in different orders.
     with open(f"{scratch_dir}/a.csv", "w") as f:

@@ -76,6 +76,31 @@ def test_load_writes_only_added_rows(spark, mid_dir):
     assert set(stored.inputFiles()) <= {r[0].replace("file:/", "file:///") for r in files.collect()}
 
 
+def test_csv_files_load_by_header_name(spark, small_dir, scratch_dir):
+    # Made-up drops; the fact file names its columns in reverse order.
+    header = ["id", "region_id", "crop_id", "soil_id", "Rainfall_mm", "Temperature_Celsius", "Fertilizer_Used",
+              "Irrigation_Used", "Weather_Condition", "Days_to_Harvest", "Yield_tons_per_hectare"]
+    lines = [["900000001", "1", "1", "1", "5.5", "20", "True", "no", '"Rainy, cold"', "90", "2.5"],
+             ["900000001", "1", "1", "1", "1", "1", "True", "no", "", "1", "1"],
+             ["900000002", "77", "1", "1", "1", "1", "True", "no", "", "1", "1"]]
+    files = {"region_table.csv": "region_id,Region\n1,Elsewhere\n77,New\n", "crop_table.csv": "Crop,crop_id\n",
+             "soil_table.csv": "soil_id,Soil_Type\n", "farm_data_table_1.csv": "".join(
+                 ",".join(reversed(line)) + "\n" for line in [header, *lines])}
+    for name, text in files.items():
+        with open(f"{scratch_dir}/{name}", "w") as f:
+            f.write(text)
+    load = lj.load_star_from_csv_files(spark, small_dir, scratch_dir)
+    added = [tuple(r) for r in read_version(spark, load.added_path).orderBy("line_no").collect()]
+    assert added == [("farm_data_table_1.csv", 1, 900000001, 1, 1, 1, 5.5, 20.0, 1, 0, "Rainy, cold", 90, 2.5),
+                     ("farm_data_table_1.csv", 3, 900000002, 77, 1, 1, 1.0, 1.0, 1, 0, None, 1, 1.0)]
+    again = lj.load_star_from_csv_files(spark, load.star, scratch_dir)
+    assert again.fact_version == load.fact_version and again.row_counts == load.row_counts
+    with open(f"{scratch_dir}/farm_data_table_2.csv", "w") as f:
+        f.write("id,region_id\n1,1\n")
+    with pytest.raises(ValueError, match="lacks"):
+        lj.load_star_from_csv_files(spark, small_dir, scratch_dir)
+
+
 def test_correction_of_few_ids_rewrites_only_their_files(spark, mid_dir, scratch_dir):
     facts = spark.read.parquet(f"{mid_dir}/farm_data.parquet")
     table = f"{scratch_dir}/facts"

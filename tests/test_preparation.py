@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cropstar.operators.ids import dense_ids
 from cropstar.operators.sampling import SampleSizeError, sample_exact
 from cropstar.plans import preparation as pr
-from cropstar.sources.csv import read_csv
+from cropstar.sources.csv import read_csv, write_csv
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -106,3 +106,16 @@ def test_first_seen_keys_keep_nulls_and_case(spark):
                                "line_no long, Region string")
     keys = {r.value: r.id for r in first_seen_keys(df, "Region", "line_no").collect()}
     assert keys == {"West": 1, "North": 2, None: 3, "west": 4}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_star_built_from_csv_files(spark, scale, scratch_dir):
+    tables = f"{data_root()}/{scale}"
+    raw = spark.read.parquet(f"{tables}/crop_yield.parquet")
+    write_csv(raw.repartitionByRange(3, "line_no").sortWithinPartitions("line_no").drop("line_no"),
+              f"{scratch_dir}/raw")
+    report = pr.build_star_from_csv(spark, f"{scratch_dir}/raw")
+    loaded = spark.read.parquet(report["tables"]["farm_data"])
+    assert_same_rows(loaded, tables, pr.BUILD_STAR_FROM_CSV_SQL)
+    rejects = spark.read.parquet(report["rejects"])
+    assert loaded.count() + rejects.count() == raw.count() and rejects.where("reason IS NULL").isEmpty()
