@@ -10,10 +10,12 @@ tree, so the documents of larger nodes get further independent trees: at any
 depth a pair at the threshold fails to meet about once in a million.
 
 Before the exhaustive comparison every node links its documents to its
-first one.  What these links already connect need not be compared again,
-so dense groups of near copies cost one comparison per document instead of
-one per pair.  Sketches only propose pairs: each link is confirmed on the
-full shingle sets.
+first one, and crowded nodes also link each document to its closest ones
+within small random blocks.  What these links already connect need not be
+compared again, so dense groups of near copies cost a few comparisons per
+document instead of one per pair.  Sketches only propose pairs: each link is
+confirmed on the full shingle sets.  They overlook a pair at the threshold
+about once in a hundred thousand.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased.
 Texts shorter than a shingle are one shingle of all their words; null and
@@ -24,7 +26,7 @@ repeat an id belong to one document.  Extra columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import comb
 
 import numpy as np
@@ -53,6 +55,9 @@ LEAST_AGREEING = 82
 MAX_PAIRS = 1_000_000
 #: Nodes still larger at this depth are compared block by block.
 MAX_DEPTH = 8
+#: Nodes of more documents than this are crowded.  They are cut into blocks of
+#: about this size, in which each document proposes so many closest others.
+BLOCK, CLOSEST = 256, 2
 
 _NODES = "node long, id long, n_shingles long"
 _RANDOM = np.random.default_rng(11)
@@ -194,36 +199,82 @@ def _planted(reps: DataFrame, first: int, last: int, levels: int) -> DataFrame:
     return reps.select(roots.alias("node"), "id", "n_shingles", "sketch").mapInArrow(_branch(levels), _NODES)
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Propose the pairs of each node whose groups differ and whose sketches agree enough.
+def _each_node(find: Callable[[np.ndarray, np.ndarray], Iterator[tuple[int, np.ndarray]]]):
+    """An Arrow function that proposes pairs ``a, b`` within each node.
 
-    Rows ``node, id, component, sketch`` come sorted by node.
+    Rows ``node, id, component, sketch`` come sorted by node.  ``find`` gets a
+    node's components and sketches and yields a row with its partners.
     """
-    rest: pa.RecordBatch | None = None
-    for batch in batches:
-        joined = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks()
-        nodes = joined.column("node").to_numpy()
-        last = int(np.searchsorted(nodes, nodes[-1])) if len(nodes) else 0
-        rest = joined.slice(last).combine_chunks().to_batches()[0] if len(nodes) else None
-        yield _pairs(joined.slice(0, last))
-    if rest is not None:
-        yield _pairs(pa.Table.from_batches([rest]))
-
-
-def _pairs(rows: pa.Table) -> pa.RecordBatch:
-    left, right = [], []
-    if rows.num_rows:
-        nodes, ids, groups = (rows.column(c).to_numpy() for c in ("node", "id", "component"))
-        sketches = _compared(rows.column("sketch").combine_chunks())
-        starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
-        for start, end in zip(starts, np.r_[starts[1:], len(nodes)]):
-            for i in range(start, end - 1):
-                near = np.flatnonzero((groups[i + 1:end] != groups[i]))
-                if len(near):
-                    near = near[(sketches[i + 1 + near] == sketches[i]).sum(axis=1) >= LEAST_AGREEING]
-                    left.extend([ids[i]] * len(near))
-                    right.extend(ids[i + 1 + near])
-    return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        left, right = [], []
+        if rows.num_rows:
+            nodes, ids, groups = (rows.column(c).to_numpy() for c in ("node", "id", "component"))
+            sketches = _compared(rows.column("sketch").combine_chunks())
+            starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
+            for start, end in zip(starts, np.r_[starts[1:], len(nodes)]):
+                for row, partners in find(groups[start:end], sketches[start:end]):
+                    left.extend([ids[start + row]] * len(partners))
+                    right.extend(ids[start + partners])
+        return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: pa.RecordBatch | None = None
+        for batch in batches:
+            joined = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks()
+            nodes = joined.column("node").to_numpy()
+            last = int(np.searchsorted(nodes, nodes[-1])) if len(nodes) else 0
+            rest = joined.slice(last).combine_chunks().to_batches()[0] if len(nodes) else None
+            yield pairs(joined.slice(0, last))
+        if rest is not None:
+            yield pairs(pa.Table.from_batches([rest]))
+
+    return run
+
+
+def _all_pairs(groups: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """All pairs of different groups whose sketches agree enough.
+
+    Only rows outside the largest group look for partners, so the work
+    follows the number of such pairs, however large that group is.
+    """
+    labels, members = np.unique(groups, return_counts=True)
+    order = np.argsort(groups == labels[members.argmax()], kind="stable")
+    groups, sketches = groups[order], sketches[order]
+    for i in range(len(groups) - members.max()):
+        near = i + 1 + np.flatnonzero(groups[i + 1:] != groups[i])
+        if len(near):
+            yield order[i], order[near[(sketches[near] == sketches[i]).sum(axis=1) >= LEAST_AGREEING]]
+
+
+def _closest(groups: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with the few rows of other groups that agree with it most."""
+    if len(groups) > 1 and (groups != groups[0]).any():
+        for i in range(len(groups)):
+            agreeing = np.where(groups == groups[i], 0, (sketches == sketches[i]).sum(axis=1))
+            best = np.argsort(-agreeing, kind="stable")[:CLOSEST]
+            yield i, best[agreeing[best] >= LEAST_AGREEING]
+
+
+def _proposed(rows: DataFrame, reps: DataFrame, find: Callable) -> DataFrame:
+    """The pairs that ``find`` proposes among rows ``node, id, component``."""
+    return stored(rows.join(reps.select("id", _compared_part().alias("sketch")), "id")
+                  .select("node", "id", "component", "sketch").repartition("node")
+                  .sortWithinPartitions("node").mapInArrow(_each_node(find), "a long, b long")
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                  "near_dedup/proposed")
+
+
+def _blocks(nodes: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Rows ``node, id, component`` of crowded nodes, dealt into random blocks that take the nodes' place."""
+    block = F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("n") / BLOCK))
+    return nodes.filter(F.col("n") > BLOCK).join(grouped, "id").select(
+        F.xxhash64("node", block).alias("node"), "id", "component")
+
+
+def _grouped(reps: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each document's ``id`` with the ``component`` it belongs to so far."""
+    return stored(reps.select("id").join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("component")), "near_dedup/groups")
 
 
 def _agreeing(pairs: DataFrame, reps: DataFrame) -> DataFrame:
@@ -262,16 +313,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
                   .select("a", "b", "xa", "xb").mapInArrow(run, "a long, b long"), "near_dedup/links")
 
 
-def _leaves(nodes: DataFrame, reps: DataFrame, groups: DataFrame) -> Iterator[DataFrame]:
+def _leaves(nodes: DataFrame, reps: DataFrame, grouped: DataFrame) -> Iterator[DataFrame]:
     """Nodes ready for comparison, level by level: rows ``node, id, component``.
 
     A node whose documents are all connected already is dropped, one with
     few pairs left between different groups is a leaf, others branch.  Their
     documents also go down as many new trees as the next level needs.
     """
-    grouped = reps.select("id").join(groups, F.col("id") == F.col("node"), "left").select(
-        "id", F.coalesce("component", "id").alias("component"))
-    grouped = stored(grouped, "near_dedup/groups")
     for depth in range(MAX_DEPTH + 1):
         rows = nodes.join(grouped, "id").select("node", "id", "component")
         sizes = (rows.groupBy("node", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
@@ -314,20 +362,20 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     nodes = stored(_planted(reps, 1, trees_needed(1), 1), "near_dedup/nodes")
     shared = stored(nodes.groupBy("node").agg(F.min(F.struct("id", "n_shingles")).alias("first"),
                                               F.count(F.lit(1)).alias("n")).filter("n > 1"), "near_dedup/shared")
-    nodes = stored(nodes.join(shared, "node").select("node", "id", "n_shingles", "first"), "near_dedup/met")
+    nodes = stored(nodes.join(shared, "node").select("node", "id", "n_shingles", "first", "n"), "near_dedup/met")
     # Sets of very different sizes can't be similar.
     sizes = F.least("n_shingles", "first.n_shingles") * 100 >= F.greatest("n_shingles", "first.n_shingles") * SIMILARITY
     stars = nodes.filter((F.col("first.id") != F.col("id")) & sizes).select(
         F.col("first.id").alias("a"), F.col("id").alias("b")).distinct()
     links = _confirmed(stored(_agreeing(stars, reps), "near_dedup/stars"), texts, width)
 
-    proposed = None
-    for leaves in _leaves(nodes.select("node", "id"), reps, components(links)):
-        found = stored(leaves.join(reps.select("id", _compared_part().alias("sketch")), "id")
-                       .select("node", "id", "component", "sketch").repartition("node")
-                       .sortWithinPartitions("node").mapInArrow(_compare, "a long, b long").distinct(),
-                       "near_dedup/proposed")
-        proposed = found if proposed is None else proposed.union(found)
+    grouped = _grouped(reps, components(links))
+    closest = _proposed(_blocks(nodes, grouped), reps, _closest)
+    if not closest.isEmpty():
+        links = links.union(_confirmed(closest, texts, width))
+        grouped = _grouped(reps, components(links))
+    proposed = reduce(DataFrame.union, [_proposed(leaves, reps, _all_pairs)
+                                        for leaves in _leaves(nodes.select("node", "id"), reps, grouped)])
     links = links.union(_confirmed(stored(proposed.distinct(), "near_dedup/pairs"), texts, width))
 
     joined = classes.select("set_hash", "n", "id").join(components(links), F.col("id") == F.col("node"), "left")

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from cropstar.llm import exact_dedup, near_dedup, repeated_passages
@@ -66,6 +67,39 @@ def test_near_groups(make_docs, monkeypatch, max_pairs):
         [(n, c, c == i) for i, (n, c) in enumerate(zip(sizes, least))]
 
 
+def _drifting_copies(n):
+    """Made-up near copies: each text changes some words of an earlier one, so that distant ones differ."""
+    rng = random.Random(8)
+    texts = [[f"w{i}" for i in range(150)]]
+    while len(texts) < n:
+        copy = list(rng.choice(texts[-40:]))
+        for at in rng.sample(range(150), 4):
+            copy[at] = f"e{len(texts)}-{at}"
+        texts.append(copy)
+    return [" ".join(t) for t in texts]
+
+
+def test_crowded_groups_propose_few_pairs(make_docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 32)
+    proposals = []
+    confirmed = near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *a: proposals.append(pairs.count()) or confirmed(
+        pairs, *a))
+    texts = _drifting_copies(600)
+    got = near_dedup.near_duplicates(make_docs(texts), width=1).collect()
+    # Each text is 95 % like the one it was made from, so that all are linked.
+    assert {r.component_id for r in got} == {0} and len(got) == len(texts)
+    assert sum(proposals) < 40 * len(texts)
+
+
+def test_comparing_one_outsider_with_a_large_group_takes_few_steps():
+    groups = np.zeros(300_000, np.int64)
+    groups[70_000] = 1
+    sketches = np.zeros((len(groups), near_dedup.COORDINATES), np.uint8)
+    (row, partners), = near_dedup._all_pairs(groups, sketches)
+    assert row == 70_000 and len(partners) == len(groups) - 1
+
+
 def _texts_of_common_passages(n, passages=40):
     """Made-up pairs of texts at exactly the threshold: 160 words of passages that half of all texts hold, 20 of their own."""
     rng = random.Random(5)
