@@ -12,10 +12,11 @@ depth a pair at the threshold fails to meet about once in a million.
 Before the exhaustive comparison every node links its documents to its
 first one, and crowded nodes also link each document to its closest ones
 within small random blocks.  What these links already connect need not be
-compared again, so dense groups of near copies cost a few comparisons per
-document instead of one per pair.  Sketches only propose pairs: each link is
-confirmed on the full shingle sets.  They overlook a pair at the threshold
-about once in a hundred thousand.
+compared again.  Sketches then tell which documents of a node may be similar
+at all; they overlook a pair at the threshold about once in a hundred
+thousand.  The full shingle sets of these documents meet in the node, which
+returns a link only where it joins two groups: the output grows with the
+documents, not with their pairs.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased.
 Texts shorter than a shingle are one shingle of all their words; null and
@@ -53,6 +54,8 @@ LEAST_AGREEING = 82
 #: A node is compared exhaustively up to this many pairs: a fraction of a
 #: second's work, against several jobs for another level of branches.
 MAX_PAIRS = 1_000_000
+#: So many documents at most, so that their shingle sets fit into one task.
+MAX_NODE = 10_000
 #: Nodes still larger at this depth are compared block by block.
 MAX_DEPTH = 8
 #: Nodes of more documents than this are crowded.  They are cut into blocks of
@@ -199,69 +202,107 @@ def _planted(reps: DataFrame, first: int, last: int, levels: int) -> DataFrame:
     return reps.select(roots.alias("node"), "id", "n_shingles", "sketch").mapInArrow(_branch(levels), _NODES)
 
 
-def _each_node(find: Callable[[np.ndarray, np.ndarray], Iterator[tuple[int, np.ndarray]]]):
-    """An Arrow function that proposes pairs ``a, b`` within each node.
-
-    Rows ``node, id, component, sketch`` come sorted by node.  ``find`` gets a
-    node's components and sketches and yields a row with its partners.
-    """
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        left, right = [], []
-        if rows.num_rows:
-            nodes, ids, groups = (rows.column(c).to_numpy() for c in ("node", "id", "component"))
-            sketches = _compared(rows.column("sketch").combine_chunks())
-            starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
-            for start, end in zip(starts, np.r_[starts[1:], len(nodes)]):
-                for row, partners in find(groups[start:end], sketches[start:end]):
-                    left.extend([ids[start + row]] * len(partners))
-                    right.extend(ids[start + partners])
-        return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+def _whole_nodes(judge: Callable[[pa.Table], pa.RecordBatch]):
+    """An Arrow function that hands rows to ``judge`` in whole nodes; they come sorted by node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.RecordBatch | None = None
         for batch in batches:
+            if not batch.num_rows:
+                continue
             joined = pa.Table.from_batches([b for b in (rest, batch) if b is not None]).combine_chunks()
             nodes = joined.column("node").to_numpy()
-            last = int(np.searchsorted(nodes, nodes[-1])) if len(nodes) else 0
-            rest = joined.slice(last).combine_chunks().to_batches()[0] if len(nodes) else None
-            yield pairs(joined.slice(0, last))
+            last = int(np.searchsorted(nodes, nodes[-1]))
+            rest = joined.slice(last).combine_chunks().to_batches()[0]
+            if last:
+                yield judge(joined.slice(0, last))
         if rest is not None:
-            yield pairs(pa.Table.from_batches([rest]))
+            yield judge(pa.Table.from_batches([rest]))
 
     return run
 
 
-def _all_pairs(groups: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """All pairs of different groups whose sketches agree enough.
+def _spans(rows: pa.Table) -> Iterator[slice]:
+    """Where each node's rows stand."""
+    nodes = rows.column("node").to_numpy()
+    starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
+    return map(slice, starts.tolist(), [*starts[1:].tolist(), len(nodes)])
 
-    Only rows outside the largest group look for partners, so the work
-    follows the number of such pairs, however large that group is.
-    """
+
+def _outside_largest(groups: np.ndarray) -> np.ndarray:
+    """The rows outside the largest group: every pair of different groups has one of them."""
     labels, members = np.unique(groups, return_counts=True)
-    order = np.argsort(groups == labels[members.argmax()], kind="stable")
-    groups, sketches = groups[order], sketches[order]
-    for i in range(len(groups) - members.max()):
-        near = i + 1 + np.flatnonzero(groups[i + 1:] != groups[i])
-        if len(near):
-            yield order[i], order[near[(sketches[near] == sketches[i]).sum(axis=1) >= LEAST_AGREEING]]
+    return np.flatnonzero(groups != labels[members.argmax()])
 
 
-def _closest(groups: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _id_pairs(left: list[int], right: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+
+
+def _closest(rows: pa.Table) -> pa.RecordBatch:
     """Each row with the few rows of other groups that agree with it most."""
-    if len(groups) > 1 and (groups != groups[0]).any():
+    left, right = [], []
+    ids, components = rows.column("id").to_numpy(), rows.column("component").to_numpy()
+    all_sketches = _compared(rows.column("sketch").combine_chunks())
+    for node in _spans(rows):
+        groups, sketches = components[node], all_sketches[node]
+        if (groups == groups[0]).all():
+            continue
         for i in range(len(groups)):
             agreeing = np.where(groups == groups[i], 0, (sketches == sketches[i]).sum(axis=1))
             best = np.argsort(-agreeing, kind="stable")[:CLOSEST]
-            yield i, best[agreeing[best] >= LEAST_AGREEING]
-
-
-def _proposed(rows: DataFrame, reps: DataFrame, find: Callable) -> DataFrame:
-    """The pairs that ``find`` proposes among rows ``node, id, component``."""
-    return stored(rows.join(reps.select("id", _compared_part().alias("sketch")), "id")
-                  .select("node", "id", "component", "sketch").repartition("node")
-                  .sortWithinPartitions("node").mapInArrow(_each_node(find), "a long, b long")
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                  "near_dedup/proposed")
+            best = best[agreeing[best] >= LEAST_AGREEING]
+            left += [ids[node][i]] * len(best)
+            right += ids[node][best].tolist()
+    return _id_pairs(left, right)
+
+
+def _with_partners(rows: pa.Table) -> pa.RecordBatch:
+    """The rows whose sketches agree enough with a row of another group in their node."""
+    components, all_sketches = rows.column("component").to_numpy(), _compared(rows.column("sketch").combine_chunks())
+    found = np.zeros(rows.num_rows, bool)
+    for node in _spans(rows):
+        groups, sketches = components[node], all_sketches[node]
+        for i in _outside_largest(groups):
+            near = (groups != groups[i]) & ((sketches == sketches[i]).sum(axis=1) >= LEAST_AGREEING)
+            if near.any():
+                found[node] |= near
+                found[node.start + i] = True
+    return rows.select(["node", "id", "component"]).filter(pa.array(found)).combine_chunks().to_batches(
+    )[0] if found.any() else pa.RecordBatch.from_pylist([], rows.select(["node", "id", "component"]).schema)
+
+
+def _joining_links(rows: pa.Table) -> pa.RecordBatch:
+    """Links between similar sets that join groups of a node, one for each two groups joined."""
+    left, right = [], []
+    ids, components = rows.column("id").to_numpy(), rows.column("component").to_numpy()
+    sets = rows.column("shingles").combine_chunks()
+    for node in _spans(rows):
+        parts = [np.frombuffer(s.as_buffer(), np.uint64) for s in sets[node]]
+        sizes = np.array([len(p) for p in parts])
+        shingles = np.unique(np.concatenate(parts), return_inverse=True)[1]
+        starts = np.cumsum(sizes) - sizes
+        groups, held = components[node].copy(), np.zeros(len(shingles), bool)
+        for i in _outside_largest(groups):
+            own = shingles[starts[i]:starts[i] + sizes[i]]
+            held[own] = True
+            common = np.add.reduceat(held[shingles], starts, dtype=np.int64)
+            held[own] = False
+            similar = 100 * common >= SIMILARITY * (sizes + sizes[i] - common)
+            while len(near := np.flatnonzero(similar & (groups != groups[i]))):
+                left.append(ids[node][i])
+                right.append(ids[node][near[0]])
+                groups[groups == groups[near[0]]] = groups[i]
+    return _id_pairs(left, right)
+
+
+def _in_nodes(rows: DataFrame, judge: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(_whole_nodes(judge), schema)
+
+
+def _sketched(rows: DataFrame, reps: DataFrame) -> DataFrame:
+    return rows.join(reps.select("id", _compared_part().alias("sketch")), "id").select(
+        "node", "id", "component", "sketch")
 
 
 def _blocks(nodes: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -302,15 +343,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
                 keep.append(100 * common >= SIMILARITY * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    asked = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "near_dedup/asked")
+    held = _full_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")), texts, width)
+    return stored(pairs.join(held.select(F.col("doc_id").alias("a"), F.col("shingles").alias("xa")), "a")
+                  .join(held.select(F.col("doc_id").alias("b"), F.col("shingles").alias("xb")), "b")
+                  .select("a", "b", "xa", "xb").mapInArrow(run, "a long, b long"), "near_dedup/links")
+
+
+def _full_sets(ids: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``doc_id, shingles`` of the documents with the given ids."""
+    asked = stored(ids.distinct(), "near_dedup/asked")
     held = may_match(texts, [F.col("doc_id")], key_filter(asked)).mapInArrow(
         _each_text(lambda t: (shingle_set(t, width).tobytes(),), [("shingles", pa.binary())]),
         "doc_id long, shingles binary")
-    held = stored(held.join(asked, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"]),
+    return stored(held.join(asked, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"]),
                   "near_dedup/sets")
-    return stored(pairs.join(held.select(F.col("doc_id").alias("a"), F.col("shingles").alias("xa")), "a")
-                  .join(held.select(F.col("doc_id").alias("b"), F.col("shingles").alias("xb")), "b")
-                  .select("a", "b", "xa", "xb").mapInArrow(run, "a long, b long"), "near_dedup/links")
 
 
 def _leaves(nodes: DataFrame, reps: DataFrame, grouped: DataFrame) -> Iterator[DataFrame]:
@@ -326,8 +372,9 @@ def _leaves(nodes: DataFrame, reps: DataFrame, grouped: DataFrame) -> Iterator[D
                  .groupBy("node").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
                  .withColumn("pairs", (F.col("n") * F.col("n") - F.col("squares")) / 2).filter("pairs > 0"))
         sizes = stored(sizes.select("node", "n", "pairs"), "near_dedup/sizes")
-        yield rows.join(sizes.filter(F.col("pairs") <= MAX_PAIRS), "node").select("node", "id", "component")
-        large = sizes.filter(F.col("pairs") > MAX_PAIRS)
+        small = (F.col("pairs") <= MAX_PAIRS) & (F.col("n") <= MAX_NODE)
+        yield rows.join(sizes.filter(small), "node").select("node", "id", "component")
+        large = sizes.filter(~small)
         if large.isEmpty():
             return
         if depth < MAX_DEPTH:
@@ -370,13 +417,18 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     links = _confirmed(stored(_agreeing(stars, reps), "near_dedup/stars"), texts, width)
 
     grouped = _grouped(reps, components(links))
-    closest = _proposed(_blocks(nodes, grouped), reps, _closest)
+    closest = stored(_in_nodes(_sketched(_blocks(nodes, grouped), reps), _closest, "a long, b long").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "near_dedup/closest")
     if not closest.isEmpty():
         links = links.union(_confirmed(closest, texts, width))
         grouped = _grouped(reps, components(links))
-    proposed = reduce(DataFrame.union, [_proposed(leaves, reps, _all_pairs)
-                                        for leaves in _leaves(nodes.select("node", "id"), reps, grouped)])
-    links = links.union(_confirmed(stored(proposed.distinct(), "near_dedup/pairs"), texts, width))
+    partnered = stored(reduce(DataFrame.union, [
+        _in_nodes(_sketched(leaves, reps), _with_partners, "node long, id long, component long")
+        for leaves in _leaves(nodes.select("node", "id"), reps, grouped)]), "near_dedup/partnered")
+    sets = _full_sets(partnered.select("id"), texts, width).withColumnRenamed("doc_id", "id")
+    joining = _in_nodes(partnered.join(sets, "id").select("node", "id", "component", "shingles"),
+                        _joining_links, "a long, b long")
+    links = links.union(stored(joining, "near_dedup/joining"))
 
     joined = classes.select("set_hash", "n", "id").join(components(links), F.col("id") == F.col("node"), "left")
     groups = stored(joined.filter("n > 1 or component is not null").select(

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cropstar.llm import exact_dedup, near_dedup, repeated_passages
@@ -79,25 +80,25 @@ def _drifting_copies(n):
     return [" ".join(t) for t in texts]
 
 
-def test_crowded_groups_propose_few_pairs(make_docs, monkeypatch):
+def test_crowded_groups_are_linked(make_docs, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 32)
-    proposals = []
-    confirmed = near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *a: proposals.append(pairs.count()) or confirmed(
-        pairs, *a))
     texts = _drifting_copies(600)
     got = near_dedup.near_duplicates(make_docs(texts), width=1).collect()
     # Each text is 95 % like the one it was made from, so that all are linked.
     assert {r.component_id for r in got} == {0} and len(got) == len(texts)
-    assert sum(proposals) < 40 * len(texts)
 
 
-def test_comparing_one_outsider_with_a_large_group_takes_few_steps():
-    groups = np.zeros(300_000, np.int64)
-    groups[70_000] = 1
-    sketches = np.zeros((len(groups), near_dedup.COORDINATES), np.uint8)
-    (row, partners), = near_dedup._all_pairs(groups, sketches)
-    assert row == 70_000 and len(partners) == len(groups) - 1
+def test_a_node_returns_one_link_for_each_joined_group():
+    # Made-up sets: 300 near copies of one set, 300 of another, and a set of its own.
+    rng = np.random.default_rng(2)
+    bases = rng.integers(0, 1 << 62, (2, 200), np.uint64)
+    sets = [np.sort(np.r_[bases[k % 2][:190], rng.integers(0, 1 << 62, 10, np.uint64)]) for k in range(600)]
+    sets.append(np.sort(rng.integers(0, 1 << 62, 200, np.uint64)))
+    n = len(sets)
+    rows = pa.table({"node": pa.array([7] * n), "id": pa.array(range(n)), "component": pa.array(range(n)),
+                     "shingles": pa.array([s.tobytes() for s in sets])})
+    links = near_dedup._joining_links(rows).to_pylist()
+    assert len(links) == 598 and all(link["a"] % 2 == link["b"] % 2 and n - 1 not in link.values() for link in links)
 
 
 def _texts_of_common_passages(n, passages=40):
