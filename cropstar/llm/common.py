@@ -78,9 +78,12 @@ def small_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` in each.
 
     A batch always holds at least one row, so very long texts come alone.
+    At the end unused memory goes back to the system, as later stages run in
+    the same worker processes.
     """
     for batch in batches:
         size = max(1, batch.column(column).nbytes)
         rows = max(1, int(batch.num_rows * max_bytes / size))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()

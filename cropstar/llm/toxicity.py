@@ -91,7 +91,7 @@ class WordKernel:
         codes = np.array([[ord(c) for c in k] for k in weights], np.uint32).reshape(-1, 3)
         self._row = np.zeros(self._TABLE, np.int32)
         self._row[self._slot(codes[:, 0], codes[:, 1], codes[:, 2])] = np.arange(1, len(weights) + 1)
-        self._cache = ChunkCache(self._likeness, max_entries=500_000)
+        self._cache = ChunkCache(self._likeness, max_entries=200_000)
 
     def _slot(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
         return (a * np.uint32(0x9E3779B1) + b * np.uint32(0x85EBCA6B) + c * np.uint32(0xC2B2AE35)) >> np.uint32(14)
