@@ -120,3 +120,34 @@ def what_if(df: DataFrame, predicate: Column, key: str, column: str, new_value:
     """
     return df.where(predicate).select(
         key, F.col(column).alias(f"old_{column}"), new_value.alias(f"new_{column}"))
+
+
+def delete_keys(spark: SparkSession, version: str, table: str, keys: DataFrame,
+                sort_by: list[str] | None = None) -> str:
+    """The table's next version without the rows that have one of ``keys`` (one column)."""
+    files = files_with_keys(spark, version, keys)
+    if not files:
+        return version
+    kept = rows_in_files(spark, version, files).join(keys, keys.columns[0], "left_anti")
+    return next_version(spark, version, table, write_version(kept, table, sort_by=sort_by), files)
+
+
+def compare_versions(spark: SparkSession, old: str, new: str, key: str) -> DataFrame:
+    """Rows that differ between two versions of a table with the unique column ``key``.
+
+    Columns: the key, ``change`` (``added``, ``removed`` or ``changed``),
+    ``changed_columns``, and the ``old`` and ``new`` values.  Null equals null
+    and NaN equals NaN.  Files that both versions share are not compared.
+    """
+    files = [set(files_of(read_version(spark, version, FILE))) for version in (old, new)]
+    before, after = (rows_in_files(spark, version, sorted(own - other)) for version, own, other in (
+        (old, *files), (new, *reversed(files))))
+    values = [c for c in before.columns if c != key]
+    joined = before.select(key, F.struct(*values).alias("old")).join(
+        after.select(key, F.struct(*values).alias("new")), key, "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values]))
+    compared = joined.select(key, change.alias("change"), F.when(
+        change == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"), "old", "new")
+    return compared.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))

@@ -120,18 +120,16 @@ def profile_entity(table_name: str, df: DataFrame, primary_key: str,
                    foreign_keys: list[tuple[str, Dimension]]) -> DataFrame:
     """One nested row describing a table: attributes, keys, size, duplicates.
 
-    A single aggregation by the primary key yields both the per-column
-    null counts and the number of key values held by more than one row.
+    Null counts come from one pass without a shuffle.  Only the key column is
+    grouped to find values held by more than one row.
     """
     cols = df.columns
-    per_key = df.groupBy(F.col(primary_key).alias("_pk")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)])
-    stats = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.count_if(F.col("_pk").isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("duplicate_keys"),
-        *[F.coalesce(F.sum(F.col("_n") - F.col(f"_nn{i}")), F.lit(0)).alias(f"_nulls{i}")
-          for i, _ in enumerate(cols)])
+    counts = df.agg(F.count(F.lit(1)).alias("row_count"),
+                    *[F.count_if(F.col(c).isNull()).alias(f"_nulls{i}") for i, c in enumerate(cols)])
+    repeated = (df.where(F.col(primary_key).isNotNull()).groupBy(primary_key).agg(F.count(F.lit(1)).alias("_n"))
+                .agg(F.count_if(F.col("_n") > 1).alias("duplicate_keys")))
+    both = counts.unionByName(repeated, allowMissingColumns=True)
+    stats = both.agg(*[F.max(c).cast("bigint").alias(c) for c in both.columns])
     attributes = F.array(*[
         F.struct(F.lit(c).alias("name"), F.lit(_type_name(df, c)).alias("type"),
                  (F.col(f"_nulls{i}") > 0).alias("nullable"))

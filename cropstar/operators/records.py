@@ -112,3 +112,23 @@ def rejected_lines(decided: DataFrame) -> DataFrame:
 def max_id(facts: DataFrame) -> int:
     """Highest stored id, 0 for an empty table."""
     return int(facts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"])
+
+
+def redelivered_files(feed: DataFrame) -> DataFrame:
+    """``(file_name, first_file)`` for each feed file that repeats an earlier one.
+
+    Files are equal when they hold the same distinct lines, number and value.
+    A file is told by its number of lines and two 64-bit hashes that do not
+    depend on their order, so no file is gathered in one place.  The first
+    delivery has the earliest line, then the smallest name.
+    """
+    lines = feed.groupBy("file_name", "line_no", "value").agg(F.min("arrived_at").alias("arrived_at"))
+    files = lines.groupBy("file_name").agg(
+        F.min("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("_lines"),
+        F.bit_xor(F.xxhash64("line_no", "value")).alias("_xor"),
+        F.sum(F.xxhash64("value", "line_no").cast("decimal(20, 0)")).alias("_sum"))
+    content = ["_lines", "_xor", "_sum"]
+    firsts = files.groupBy(*content).agg(
+        F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("first_file"), F.count(F.lit(1)).alias("_n"))
+    return files.join(firsts.where("_n > 1"), content).where(F.col("file_name") != F.col("first_file")).select(
+        "file_name", "first_file")

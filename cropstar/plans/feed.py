@@ -9,8 +9,10 @@ records to the fact table as a new version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cropstar.operators import records as r
+from cropstar.operators.changes import delete_keys
 from cropstar.sources.tables import next_version, read_version, write_report, write_version
 from cropstar.star import DIMENSIONS, FACT_TABLE, Star
 
@@ -56,6 +58,35 @@ def append_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_version(spark, append_records(spark, tables_dir)["appended"])
 
 
+def remove_redelivered_records(spark: SparkSession, feed: DataFrame, appended: DataFrame,
+                               fact_version: str) -> dict[str, str]:
+    """Take the records that repeated deliveries of feed files added out of the facts.
+
+    ``appended`` holds the records appended from ``feed`` with their ids.
+    Returns the folder of the removed records and the next version of the facts;
+    on a version without these records nothing changes.
+    """
+    line = ["file_name", "line_no"]
+    firsts = appended.select(F.col("file_name").alias("first_file"), "line_no", F.col("id").alias("first_id"))
+    path = write_version(appended.select(*line, "id").join(r.redelivered_files(feed), "file_name")
+                         .join(firsts, ["first_file", "line_no"])
+                         .select(*line, "id", "first_file", "first_id"), "redelivered_records")
+    removed = read_version(spark, path)
+    facts = delete_keys(spark, fact_version, FACT_TABLE, removed.select("id"), sort_by=["id"])
+    files, records = removed.agg(F.count_distinct("file_name"), F.count(F.lit(1))).first()
+    paths = {"removed": path, FACT_TABLE: facts}
+    write_report(spark, "remove_redelivered_records", {**paths, "files": files, "records": records})
+    return paths
+
+
+def remove_redelivered_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the feed records, then remove those delivered twice; returns the removed ones."""
+    appended = append_records(spark, tables_dir)
+    paths = remove_redelivered_records(spark, Star(spark, tables_dir).table(FEED_TABLE),
+                                       read_version(spark, appended["appended"]), appended[FACT_TABLE])
+    return read_version(spark, paths["removed"])
+
+
 # ---- the same jobs in DuckDB SQL, used to check the Spark plans --------------
 
 _WS = "'^\\s+|\\s+$'"
@@ -135,3 +166,16 @@ SELECT file_name, line_no,
   {_RECORD_COLS}
 FROM decided WHERE reason IS NULL
 """
+
+REMOVE_REDELIVERED_RECORDS_SQL = f"""
+WITH appended AS ({APPEND_RECORDS_SQL}),
+files AS (
+  SELECT file_name, min(arrived_at) AS arrived_at, list(DISTINCT (line_no, value) ORDER BY (line_no, value)) AS content
+  FROM farm_records GROUP BY file_name),
+named AS (
+  SELECT file_name, first_value(file_name) OVER (PARTITION BY content ORDER BY arrived_at, file_name) AS first_file
+  FROM files)
+SELECT a.file_name, a.line_no, a.id, n.first_file, f.id AS first_id
+FROM appended a JOIN named n ON n.file_name = a.file_name AND n.first_file <> n.file_name
+JOIN appended f ON f.file_name = n.first_file AND f.line_no = a.line_no
+"""

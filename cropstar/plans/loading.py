@@ -10,14 +10,14 @@ written; inputs stay as they are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cropstar.operators import load as ld
-from cropstar.operators.changes import files_with_keys, rows_in_files
+from cropstar.operators.changes import compare_versions, files_with_keys, rows_in_files
 from cropstar.sources.csv import read_csv_by_header
 from cropstar.sources.tables import (next_version, read_version, write_counted_version, write_report,
                                      write_version)
@@ -116,9 +116,19 @@ def load_star_from_csv_files(spark: SparkSession, tables_dir: str, csv_dir: str)
 @dataclass
 class FactCorrection:
     fact_version: str
+    stored_version: str             # the facts before the correction
+    lines_path: str                 # every line with its values and, if it was not applied, the reason
     rejects_path: str
     rows_added: int
     rows_changed: int
+    withdrawn: tuple[str, ...] = ()  # files taken back since
+
+
+def _last_lines(lines: DataFrame) -> DataFrame:
+    """Each id with the values of its last applied line (``_new``) and that line's file (``_file_name``)."""
+    order = F.struct("file_name", "line_no")
+    return lines.where("reason is null").groupBy(FACT_KEY).agg(
+        F.max_by(F.struct(*RECORD_COLUMNS), order).alias("_new"), F.max(order)["file_name"].alias("_file_name"))
 
 
 def upsert_fact_files(spark: SparkSession, tables_dir: str) -> FactCorrection:
@@ -137,18 +147,18 @@ def upsert_fact_files(spark: SparkSession, tables_dir: str) -> FactCorrection:
         known = star.dimension(d).select(d.key).distinct().withColumn(f"_has_{d.label}", F.lit(True))
         lines = lines.join(known, d.key, "left")
         orphan = orphan | F.col(f"_has_{d.label}").isNull()
-    decided = read_version(spark, write_version(lines.select(
+    lines_path = write_version(lines.select(
         "file_name", "line_no", "_id_text", *FACT_COLUMNS,
-        F.when(~F.col("loadable"), "bad_file").when(orphan, "orphan").alias("reason")), "fact_corrections"))
+        F.when(~F.col("loadable"), "bad_file").when(orphan, "orphan").alias("reason")), "fact_corrections")
+    decided = read_version(spark, lines_path)
     rejects = write_version(decided.where("reason is not null").select(
         "file_name", "line_no", F.col("_id_text").alias("id"), "reason"), "fact_correction_rejects")
 
-    values = F.struct(*RECORD_COLUMNS)
-    last = read_version(spark, write_version(decided.where("reason is null").groupBy(FACT_KEY).agg(
-        F.max_by(values, F.struct("file_name", "line_no")).alias("_new")), "last_corrections", sort_by=[FACT_KEY]))
+    last = read_version(spark, write_version(_last_lines(decided), "last_corrections", sort_by=[FACT_KEY]))
     stored = star.version(FACT_TABLE)
     files = files_with_keys(spark, stored, last.select(FACT_KEY))
-    merged = rows_in_files(spark, stored, files).select(FACT_KEY, values.alias("_old")).join(last, FACT_KEY, "full")
+    merged = rows_in_files(spark, stored, files).select(
+        FACT_KEY, F.struct(*RECORD_COLUMNS).alias("_old")).join(last, FACT_KEY, "full")
     counts = Observation("fact_corrections")
     new, old = F.col("_new"), F.col("_old")
     merged = merged.observe(counts, F.count_if(old.isNull()).alias("added"), F.count_if(
@@ -157,11 +167,67 @@ def upsert_fact_files(spark: SparkSession, tables_dir: str) -> FactCorrection:
                             FACT_TABLE, sort_by=[FACT_KEY])
     n_added, n_changed = counts.get["added"], counts.get["changed"]
     version = next_version(spark, stored, FACT_TABLE, written, files) if n_added or n_changed else stored
-    result = FactCorrection(version, rejects, n_added, n_changed)
+    result = FactCorrection(version, stored, lines_path, rejects, n_added, n_changed)
     write_report(spark, "upsert_fact_files", vars(result))
     return result
 
 
+@dataclass
+class Withdrawal:
+    correction: FactCorrection      # what is left of it, for further withdrawals
+    rows_restored: int
+    rows_removed: int
+
+
+def withdraw_fact_file(spark: SparkSession, correction: FactCorrection, file_name: str) -> Withdrawal:
+    """Take one file of a correction back, as if it had never arrived.
+
+    Ids whose values came from the file get those of the last remaining line,
+    else the ones stored before the correction; ids known only from the file
+    disappear.  Only stored files that hold such ids are written anew.  A file
+    that was not applied, or was withdrawn before, changes nothing.
+    """
+    lines = read_version(spark, correction.lines_path).where(~F.col("file_name").isin(list(correction.withdrawn)))
+    named = lines.where((F.col("file_name") == file_name) & F.col("reason").isNull()).select(FACT_KEY).distinct()
+    touched = lines.join(named, FACT_KEY, "left_semi")
+    lost = read_version(spark, write_version(
+        _last_lines(touched).where(F.col("_file_name") == file_name).select(FACT_KEY), "withdrawn_ids"))
+    files = files_with_keys(spark, correction.fact_version, lost)
+    if not files:
+        return Withdrawal(correction, 0, 0)
+    remaining = _last_lines(touched.where(F.col("file_name") != file_name)).join(lost, FACT_KEY, "left_semi")
+    before = rows_in_files(spark, correction.stored_version, files_with_keys(
+        spark, correction.stored_version, lost)).join(lost, FACT_KEY, "left_semi")
+    restored = remaining.select(FACT_KEY, "_new").join(
+        before.select(FACT_KEY, F.struct(*RECORD_COLUMNS).alias("_old")), FACT_KEY, "full").select(
+        FACT_KEY, F.coalesce("_new", "_old").alias("_row")).select(FACT_KEY, "_row.*")
+    restored_path, n_restored = write_counted_version(restored, "restored_facts")
+    kept = rows_in_files(spark, correction.fact_version, files).join(lost, FACT_KEY, "left_anti")
+    written = write_version(kept.select(*FACT_COLUMNS).unionByName(read_version(spark, restored_path)), FACT_TABLE,
+                            sort_by=[FACT_KEY])
+    version = next_version(spark, correction.fact_version, FACT_TABLE, written, files)
+    result = Withdrawal(replace(correction, fact_version=version, withdrawn=(*correction.withdrawn, file_name)),
+                        n_restored, lost.count() - n_restored)
+    write_report(spark, "withdraw_fact_file", {"file_name": file_name, **asdict(result)})
+    return result
+
+
+def largest_applied_file(spark: SparkSession, correction: FactCorrection) -> str | None:
+    """The loadable file with the most lines, the first by name of equals."""
+    sizes = read_version(spark, correction.lines_path).where("reason is null or reason != 'bad_file'") \
+        .groupBy("file_name").count()
+    largest = sizes.orderBy(F.desc("count"), "file_name").first()
+    return largest.file_name if largest else None
+
+
+def compare_fact_versions(spark: SparkSession, old: str, new: str) -> tuple[str, dict[str, int]]:
+    """Write the observations that differ between two versions; returns their folder and counts by change."""
+    path = write_version(compare_versions(spark, old, new, FACT_KEY), "fact_changes", sort_by=[FACT_KEY])
+    counts = {r["change"]: r["count"] for r in read_version(spark, path).groupBy("change").count().collect()}
+    write_report(spark, "compare_fact_versions", {"old": old, "new": new, "changes": path, **counts})
+    return path, counts
+
+
 # ---- jobs --------------------------------------------------------------------
 
 def convert_fact_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,6 +269,28 @@ def upsert_fact_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_version(spark, upsert_fact_files(spark, tables_dir).fact_version)
 
 
+def withdraw_fact_file_job(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
+    """Apply the fact drops as corrections, then take one file back (by default the largest).
+
+    Returns the next version of ``farm_data``.
+    """
+    correction = upsert_fact_files(spark, tables_dir)
+    file_name = file_name or largest_applied_file(spark, correction)
+    if file_name is None:
+        return read_version(spark, correction.fact_version)
+    return read_version(spark, withdraw_fact_file(spark, correction, file_name).correction.fact_version)
+
+
+def compare_fact_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the corrections changed in the facts, once rows with an orphan key are left out."""
+    star = Star(spark, tables_dir)
+    corrected = read_version(spark, upsert_fact_files(spark, tables_dir).fact_version)
+    accepted, _ = ld.split_by_parents(corrected, {d.key: star.dimension(d) for d in DIMENSIONS})
+    new = write_version(accepted.select(*FACT_COLUMNS), FACT_TABLE, sort_by=[FACT_KEY])
+    path, _ = compare_fact_versions(spark, star.version(FACT_TABLE), new)
+    return read_version(spark, path).select(FACT_KEY, "change", "changed_columns")
+
+
 # ---- the same jobs in DuckDB SQL, used to check the Spark plans --------------
 
 _TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
@@ -325,15 +413,40 @@ SELECT file_name, line_no, {_FACT_COLS.replace("weather_condition", "nullif(weat
 FROM decided WHERE added
 """
 
-UPSERT_FACT_FILES_SQL = f"""
+
+def _upserted_sql(excluded: str = "false") -> str:
+    """The corrected facts without the files for which ``excluded`` holds."""
+    return f"""
 WITH {_typed_lines_sql()},
-status AS (SELECT file_name, sum(len(bad_fields)) = 0 AS loadable FROM converted GROUP BY file_name),
+status AS (SELECT file_name, sum(len(bad_fields)) = 0 AS loadable, count(*) AS n FROM converted GROUP BY file_name),
 latest AS (
   SELECT c.* FROM converted c JOIN status s USING (file_name)
-  WHERE s.loadable AND region_id IN (SELECT region_id FROM regions)
+  WHERE s.loadable AND NOT coalesce({excluded}, false) AND region_id IN (SELECT region_id FROM regions)
     AND crop_id IN (SELECT crop_id FROM crops) AND soil_id IN (SELECT soil_id FROM soils)
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1)
 SELECT {_FACT_COLS} FROM latest
 UNION ALL
 SELECT {_FACT_COLS} FROM farm_data WHERE id NOT IN (SELECT id FROM latest)
 """
+
+
+UPSERT_FACT_FILES_SQL = _upserted_sql()
+
+WITHDRAW_FACT_FILE_SQL = _upserted_sql(
+    "file_name = (SELECT file_name FROM status WHERE loadable ORDER BY n DESC, file_name LIMIT 1)")
+
+COMPARE_FACT_VERSIONS_SQL = f"""
+WITH new AS (
+  SELECT * FROM ({UPSERT_FACT_FILES_SQL})
+  WHERE (region_id IS NULL OR region_id IN (SELECT region_id FROM regions))
+    AND (crop_id IS NULL OR crop_id IN (SELECT crop_id FROM crops))
+    AND (soil_id IS NULL OR soil_id IN (SELECT soil_id FROM soils))),
+compared AS (
+  SELECT coalesce(o.id, n.id) AS id,
+    CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    list_filter([{", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in RECORD_COLUMNS)}],
+                lambda c: c IS NOT NULL) AS differing
+  FROM farm_data o FULL JOIN new n ON o.id = n.id)
+SELECT id, change, CASE WHEN change = 'changed' THEN differing ELSE [] END AS changed_columns
+FROM compared WHERE change <> 'changed' OR len(differing) > 0
+"""

@@ -2,6 +2,7 @@ import pytest
 
 from cropstar.operators import records as r
 from cropstar.plans import feed as fj
+from cropstar.sources.tables import read_version
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -9,6 +10,7 @@ CASES = [
     (fj.parse_json_records_job, fj.PARSE_JSON_RECORDS_SQL),
     (fj.feed_rejects_job, fj.FEED_REJECTS_SQL),
     (fj.append_records_job, fj.APPEND_RECORDS_SQL),
+    (fj.remove_redelivered_records_job, fj.REMOVE_REDELIVERED_RECORDS_SQL),
 ]
 
 
@@ -51,3 +53,14 @@ def test_record_statuses(spark):
     ok = got[0]
     assert (ok.rainfall, ok.fertilizer_used, ok.irrigation_used, ok.weather_condition) == (412.8, 1, 1, "Ráiny")
     assert got[1].days_to_harvest == 7 and got[1].rainfall is None
+
+
+def test_redelivered_records_leave_the_facts_once(spark, mid_dir):
+    appended = fj.append_records(spark, mid_dir)
+    records, feed = (read_version(spark, appended["appended"]), spark.read.parquet(f"{mid_dir}/farm_records.parquet"))
+    once = fj.remove_redelivered_records(spark, feed, records, appended["farm_data"])
+    removed = read_version(spark, once["removed"]).select("id")
+    before, after = (read_version(spark, v) for v in (appended["farm_data"], once["farm_data"]))
+    assert removed.count() > 0 and before.exceptAll(after).select("id").exceptAll(removed).isEmpty()
+    assert after.count() == before.count() - removed.count()
+    assert fj.remove_redelivered_records(spark, feed, records, once["farm_data"])["farm_data"] == once["farm_data"]

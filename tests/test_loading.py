@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from cropstar.functions.text import strict_double, strict_int, text_flag
 from cropstar.operators import load as ld
+from cropstar.operators.changes import compare_versions
 from cropstar.plans import loading as lj
 from cropstar.sources.tables import read_version
 from cropstar.star import save_star
@@ -153,3 +154,33 @@ def test_split_by_parents(spark):
     ok, bad = ld.split_by_parents(facts, {"region_id": parents})
     assert sorted(r.id for r in ok.collect()) == [1, 3]
     assert [r.id for r in bad.collect()] == [2]
+
+
+def test_files_are_withdrawn_one_after_another(spark, small_dir):
+    applied = lj.upsert_fact_files(spark, small_dir)
+    lines = read_version(spark, applied.lines_path)
+    names = sorted(r.file_name for r in lines.where("reason is null").select("file_name").distinct().collect())
+    correction = applied
+    for name in names:
+        correction = lj.withdraw_fact_file(spark, correction, name).correction
+    stored = spark.read.parquet(f"{small_dir}/farm_data.parquet")
+    left = read_version(spark, correction.fact_version)
+    assert left.count() == stored.count() and left.exceptAll(stored).isEmpty()
+    again = lj.withdraw_fact_file(spark, correction, names[0])
+    assert (again.correction, again.rows_restored, again.rows_removed) == (correction, 0, 0)
+
+
+def test_swapped_versions_swap_added_and_removed(spark, scratch_dir):
+    # Made-up versions with nulls, NaN and text that differs only by a space.
+    schema = "id long, a string, b double"
+    old = [(1, "x", 1.0), (2, None, float("nan")), (3, "y", None), (4, "gone", 0.0)]
+    new = [(1, "x ", 2.0), (2, None, float("nan")), (3, "y", 0.0), (5, "come", 0.0)]
+    for name, rows in (("old", old), ("new", new)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{name}")
+    found = {r.id: (r.change, r.changed_columns) for r in compare_versions(
+        spark, f"{scratch_dir}/old", f"{scratch_dir}/new", "id").collect()}
+    assert found == {1: ("changed", ["a", "b"]), 3: ("changed", ["b"]), 4: ("removed", []), 5: ("added", [])}
+    turned = {r.id: r.change for r in compare_versions(
+        spark, f"{scratch_dir}/new", f"{scratch_dir}/old", "id").collect()}
+    assert turned == {1: "changed", 3: "changed", 4: "added", 5: "removed"}
+    assert compare_versions(spark, f"{scratch_dir}/old", f"{scratch_dir}/old", "id").isEmpty()

@@ -8,6 +8,8 @@ CASES = [
     (members.append_observations_job, members.APPEND_OBSERVATIONS_SQL),
     (members.merge_duplicate_dimensions_job, members.MERGE_DUPLICATE_DIMENSIONS_SQL),
     (loading.upsert_fact_files_job, loading.UPSERT_FACT_FILES_SQL),
+    (loading.withdraw_fact_file_job, loading.WITHDRAW_FACT_FILE_SQL),
+    (loading.compare_fact_versions_job, loading.COMPARE_FACT_VERSIONS_SQL),
 ]
 
 
