@@ -123,7 +123,7 @@ def split_by_parents(facts: DataFrame, parents: dict[str, DataFrame]) -> tuple[D
     """``(accepted, rejected)``: facts whose non-null keys all have a parent row.
 
     ``parents`` maps a fact column to a DataFrame holding that key column;
-    null keys pass.  Parent key sets are broadcast after a size check.
+    null keys pass.
     """
     out = facts
     orphan = F.lit(False)
@@ -192,8 +192,7 @@ def plan_fact_load(typed: DataFrame, file_status: DataFrame, dims: dict[str, Dat
     # no null key reaches the shuffle.
     eligible = lines.where(F.col("_eligible"))
     winners = eligible.groupBy("id").agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
-    # The stored table meets only the drop's ids, broadcast when a count
-    # proves them small, so the stored facts are scanned but not shuffled.
+    # Of the stored table only the ids are read, and only to look up the drop's.
     stored = (stored_facts.select("id")
               .join(winners.select("id"), "id", "left_semi")
               .distinct().withColumn("_stored", F.lit(True)))

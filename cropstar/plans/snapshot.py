@@ -71,7 +71,6 @@ def answers(partials: DataFrame, dims: dict[str, DataFrame], facts: DataFrame) -
     top_yield = total.first()["_max"]
     best = (facts.where(F.col("yield") == F.lit(top_yield)).orderBy(F.col("id").asc_nulls_last())
             .limit(1) if top_yield is not None else facts.limit(0))
-    # Size each dimension once; every answer below reuses the decision.
     regions, crops, soils = (dims[k].select(d.key, d.name)
                              for k, d in (("region", REGION), ("crop", CROP), ("soil", SOIL)))
     region_means = name_groups(by["region"], regions, REGION, mean_of_partials())
