@@ -9,11 +9,12 @@ once per worker process, and a document's ids are its chunks' ids joined.
 from __future__ import annotations
 
 import json
+import re
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
-import regex
 
 
 class ChunkCache:
@@ -52,6 +53,19 @@ def _byte_alphabet() -> list[str]:
             for b in range(256)]
 
 
+def _word_pattern(pattern: str) -> re.Pattern | None:
+    """``pattern`` for lower-cased plain words in Python's own syntax.
+
+    Its Unicode classes for letters and numbers are spelled out.  None if it
+    does not keep a run of letters whole.
+    """
+    chars = sorted(set("".join(map(chr, range(0x300))).lower()))
+    letters = "".join(filter(str.isalpha, chars))
+    numbers = "".join(filter(str.isnumeric, chars))
+    words = re.compile(pattern.replace(r"\p{L}", letters).replace(r"\p{N}", numbers))
+    return words if words.findall(letters) == [letters] else None
+
+
 class WordEncoder:
     """Ids of texts by a ``tokenizers`` file that drops white space between words.
 
@@ -68,24 +82,28 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._code = "H" if self.dtype.itemsize == 2 else "I"
         config = json.loads(tokenizer_json)
         steps = {k: [s["type"] for s in (config.get(k) or {}).get(f"{k}s", [])] for k in ("normalizer",)}
         steps["pre_tokenizer"] = [s["type"] for s in
                                   (config.get("pre_tokenizer") or {}).get("pretokenizers", [])]
         self._words = None
         if steps == self._PLAIN:
-            self._words = regex.compile(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._special = regex.compile("|".join(
-            [regex.escape(t["content"]) for t in config["added_tokens"]] + ["[^\x21-˿]"]))
+            self._words = _word_pattern(config["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._special = re.compile("|".join(
+            [re.escape(t["content"]) for t in config["added_tokens"]] + ["[^\x21-\x7e\x80-˿]"]))
         self._alphabet = {b: c for b, c in enumerate(_byte_alphabet())}
         self._word_ids: dict[str, bytes] = {}
         self._chunks = ChunkCache(self._encode_chunks)
 
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._code}", *ids)
+
     def _word(self, word: str) -> bytes:
         known = self._word_ids.get(word)
         if known is None:
             mapped = word if word.isascii() else word.encode().decode("latin-1").translate(self._alphabet)
-            known = np.array([t.id for t in self._model.tokenize(mapped)], self.dtype).tobytes()
+            known = self._pack([t.id for t in self._model.tokenize(mapped)])
             if len(self._word_ids) >= 400_000:
                 self._word_ids.clear()
             if len(word) <= 48:
@@ -94,12 +112,21 @@ class WordEncoder:
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         if self._words is None:
-            whole = chunks
-        else:
-            whole = [c for c in chunks if self._special.search(c)]
-        encoded = dict(zip(whole, self._tokenizer.encode_batch(whole, add_special_tokens=False)))
-        return [np.array(encoded[c].ids, self.dtype).tobytes() if c in encoded
-                else b"".join(map(self._word, self._words.findall(c.lower()))) for c in chunks]
+            return self._encode_whole(chunks)
+        if self._special.search("!".join(chunks)):
+            special = [c for c in chunks if self._special.search(c)]
+            encoded = dict(zip(special, self._encode_whole(special)))
+            return [encoded[c] if c in encoded else self._plain(c.lower()) for c in chunks]
+        return list(map(self._plain, map(str.lower, chunks)))
+
+    def _encode_whole(self, chunks: list[str]) -> list[bytes]:
+        return [self._pack(e.ids)
+                for e in self._tokenizer.encode_batch(chunks, add_special_tokens=False)]
+
+    def _plain(self, chunk: str) -> bytes:
+        if chunk.isalpha():
+            return self._word(chunk)
+        return b"".join(map(self._word, self._words.findall(chunk)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned integers of ``dtype``."""
