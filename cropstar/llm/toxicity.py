@@ -50,13 +50,17 @@ _EDGES = ".,;:!?|\"'()[]{}<>#$%&*-_=+/\\~`…«»„“”‚‘’"
 #: Three or more single letters with spaces or punctuation between them.
 _SPACED = re.compile(r"(?<![^\W_])[^\W\d_](?:[\W_]{1,3}[^\W\d_]){2,}(?![^\W_])")
 _OFFSETS = [(i, j) for i, j in combinations(range(1, WIDEST), 2)]
+#: Texts and words handled at once, which bounds a worker's memory.
+SLICE_BYTES, WORDS_AT_ONCE = 2 << 20, 16_384
 
 
 def words_of(text: str) -> set[str]:
     """Distinct lower-cased words without punctuation at their ends, and words spelled letter by letter."""
     text = text.lower()
     words = {w.strip(_EDGES) for w in text.split()}
-    words.update(re.sub(r"[\W_]+", "", run) for run in _SPACED.findall(text))
+    spelled = [re.sub(r"[\W_]+", "", run) for run in _SPACED.findall(text)]
+    # The first letter may be a word of its own, such as "a" or "I".
+    words.update(spelled, [w[1:] for w in spelled])
     for word in [w for w in words if len(w) > LONGEST_WORD]:
         words.remove(word)
         words.update(word[i:i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD // 2))
@@ -75,6 +79,22 @@ def subsequences(word: str) -> dict[str, float]:
     return {k: v / norm for k, v in out.items()}
 
 
+def _lengths(chars: np.ndarray, offsets: list[tuple[int, int]], decay: list[float]) -> np.ndarray:
+    """Length of each word's vector of subsequence weights; equal subsequences add up first."""
+    length = chars.shape[1]
+    wide = chars.astype(np.uint64)
+    keys = np.concatenate([(wide[:, :length - j] << np.uint64(42)) | (wide[:, i:length - j + i] << np.uint64(21))
+                           | wide[:, j:] for i, j in offsets], axis=1)
+    weights = np.repeat(decay, [length - j for _, j in offsets])
+    order = np.argsort(keys, axis=1)
+    keys = np.take_along_axis(keys, order, axis=1)
+    first = np.ones(keys.shape, bool)
+    first[:, 1:] = keys[:, 1:] != keys[:, :-1]
+    sums = np.add.reduceat(weights[order].ravel(), np.flatnonzero(first))
+    words = np.repeat(np.arange(len(chars)), first.sum(axis=1))
+    return np.sqrt(np.bincount(words, sums * sums, len(chars)))
+
+
 class WordKernel:
     """Likeness of words to a fixed list of landmarks."""
 
@@ -99,8 +119,9 @@ class WordKernel:
     def _same_length(self, words: list[str], length: int) -> Iterator[tuple[int, np.ndarray]]:
         """Positions and landmark likeness of those words that are like any landmark.
 
-        By the Cauchy-Schwarz inequality, the share of a word's weight that
-        falls on the landmarks' subsequences bounds its likeness to each.
+        The share of a word's weight that falls on the landmarks' subsequences
+        bounds its likeness to each (Cauchy-Schwarz inequality), exactly so if
+        no subsequence repeats in the word; words below the bound are skipped.
         """
         chars = np.array(words).view(np.uint32).reshape(len(words), length)
         offsets = [(i, j) for i, j in _OFFSETS if j < length]
@@ -113,7 +134,7 @@ class WordKernel:
         for start in range(0, len(near), 256):
             part = near[start:start + 256]
             sums = sum(d * self._weights[r[part]].sum(axis=1) for d, r in zip(decay, rows))
-            yield from zip(part.tolist(), np.minimum(sums / total ** 0.5, 1))
+            yield from zip(part.tolist(), np.minimum(sums / _lengths(chars[part], offsets, decay)[:, None], 1))
 
     def _likeness(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray] | None]:
         out: list[tuple[np.ndarray, np.ndarray] | None] = [None] * len(words)
@@ -121,7 +142,9 @@ class WordKernel:
         for i, w in enumerate(words):
             if 3 <= len(w) <= LONGEST_WORD:
                 by_length.setdefault(len(w), []).append(i)
-        for length, at in by_length.items():
+        blocks = [(length, at[i:i + WORDS_AT_ONCE]) for length, at in by_length.items()
+                  for i in range(0, len(at), WORDS_AT_ONCE)]
+        for length, at in blocks:
             for i, likeness in self._same_length([words[i] for i in at], length):
                 close = np.flatnonzero(likeness >= LEAST_LIKENESS)
                 if len(close):
@@ -191,7 +214,7 @@ def _fit_sigmoid(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_slices(batches):
+    for batch in small_slices(batches, max_bytes=SLICE_BYTES):
         counts = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
             counts[toxic].update(w for w in words_of(text) if 3 <= len(w) <= 40)
@@ -208,7 +231,7 @@ def train(texts: DataFrame, max_texts: int = MAX_TRAINING_TEXTS,
     Only numbers of fixed size reach the driver: the counts of the best
     landmark candidates and one short vector per training text.
     """
-    texts = texts.dropDuplicates(["text", "toxic"])
+    texts = texts.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
     texts = stored(texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts), "toxicity/training")
     sizes = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
@@ -224,7 +247,7 @@ def train(texts: DataFrame, max_texts: int = MAX_TRAINING_TEXTS,
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = WordKernel(landmarks)
-        for batch in small_slices(batches):
+        for batch in small_slices(batches, max_bytes=SLICE_BYTES):
             rows = [r.tobytes() for r in kernel.describe(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.binary())],
                                              names=["toxic", "described"])
@@ -252,7 +275,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = _kernel(tuple(model.landmarks))
-        for batch in small_slices(batches):
+        for batch in small_slices(batches, max_bytes=SLICE_BYTES):
             values = model.probability(kernel.describe(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())],
                                              names=["doc_id", "score"])
