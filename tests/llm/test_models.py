@@ -22,6 +22,18 @@ def test_kernel_tolerates_inserted_characters():
     assert near > 0.2 > far
 
 
+def test_kernel_is_exact_for_repeated_letters():
+    landmarks = ["banana", "letter", "stupid"]
+    words = ["bananas", "letters", "lettre", "stuupid", "banana"]
+    kernel = toxicity.WordKernel(landmarks)
+    for word, got in zip(words, kernel.describe(words)):
+        ours = toxicity.subsequences(word)
+        for landmark, value in zip(landmarks, got):
+            exact = sum(w * ours.get(k, 0) for k, w in toxicity.subsequences(landmark).items())
+            expected = exact ** toxicity.POWER if exact >= toxicity.LEAST_LIKENESS else 0
+            assert abs(value - expected) < 1e-4
+
+
 def test_kernel_reads_words_spelled_letter_by_letter():
     kernel = toxicity.WordKernel(["idiot"])
     spaced = kernel.describe(["you i d i o t", "such an i.d.i.o.t!", "I - D - I - O - T", "i_d_i_o_t", "what a i d i o t"])
@@ -50,6 +62,15 @@ def test_personal_data_positions_and_redaction(make_docs):
     assert clean[3] == "[PHONE]\n+1" and not re.search("@", clean[0])
 
 
+def test_personal_data_in_a_text_full_of_numbers(make_docs):
+    # Made-up numbers: many phone numbers among many digit groups that are none.
+    text = " ".join(f"+49 30 {i:06d}x 10.0.0.{i % 300} 12-34-56" for i in range(5000))
+    spans = personal_data.find_personal_data(make_docs([text])).first().certain
+    phones, ips = ([text[s.start:s.end] for s in spans if s.kind == k] for k in ("phone", "ip"))
+    assert phones == [f"+49 30 {i:06d}" for i in range(5000)]
+    assert ips == [f"10.0.0.{i % 300}" for i in range(5000) if i % 300 < 256]
+
+
 def test_phone_numbers_without_country_code(make_docs):
     # Made-up phone numbers, most with a country code, among dates and counts.
     numbers = [f"({200 + i}) 555-{1000 + 7 * i}" for i in range(200)]
