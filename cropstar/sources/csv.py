@@ -8,7 +8,7 @@ written as an empty field.  Empty text and null both read back as null.
 
 ``multi_line`` (on by default) lets quoted fields hold line breaks; it
 also means a file is read by one task, so large inputs should arrive as
-many files.
+many files.  What is written here does: a file holds a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Rows that one written file holds at most, as one task reads it back.
+ROWS_PER_FILE = 200_000
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -37,9 +39,10 @@ def write_csv(df: DataFrame, path: str) -> str:
 
     The write fails if ``path`` exists: an export never deletes or
     overwrites an earlier one.  A newer export goes to a new folder and
-    takes the old one's place for its readers.
+    takes the old one's place for its readers.  Longer partitions are cut
+    into several files, whose names keep the order of the rows.
     """
-    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).mode("errorifexists").csv(path)
     return path
 
 

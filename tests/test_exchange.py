@@ -92,6 +92,13 @@ def test_csv_by_header_takes_wide_files_and_any_name(spark, scratch_dir):
         read_csv_by_header(spark, scratch_dir, ["c39", "other"])
 
 
+def test_long_csv_exports_are_cut_into_files(spark, scratch_dir):
+    target = write_csv(spark.range(450_000).coalesce(1), f"{scratch_dir}/t")
+    back = read_csv(spark, target, schema="id long").select("id", F.col("_metadata.file_name").alias("file"))
+    spans = back.groupBy("file").agg(F.min("id").alias("low"), F.count("id").alias("n")).orderBy("file").collect()
+    assert [(r.low, r.n) for r in spans] == [(0, 200_000), (200_000, 200_000), (400_000, 50_000)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_rows_to_json_parse_back(spark, scale):
     tables = f"{data_root()}/{scale}"
