@@ -113,8 +113,10 @@ def build_star_from_csv(spark: SparkSession, csv_path: str) -> dict:
     """
     numbers = {c: strict_int if c == "Days_to_Harvest" else strict_double
                for c, stored in WIDE_MEASURES.items() if stored not in (*FLAGS, "weather_condition")}
-    raw = read_csv_by_header(spark, csv_path, [*WIDE_CATEGORIES, *WIDE_MEASURES])
-    rows = dense_ids(raw.withColumns({c: parse(c) for c, parse in numbers.items()}), ["file_name", "line_no"])
+    raw = read_csv_by_header(spark, csv_path, [*WIDE_CATEGORIES, *WIDE_MEASURES], number="id")
+    # Stored, as the dimensions, the facts and the rejects each read all rows.
+    rows = read_version(spark, write_version(
+        raw.withColumns({c: parse(c) for c, parse in numbers.items()}), "observations"))
     return write_star(spark, normalize(rows, "id", fact_id="id"), "build_star_from_csv")
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,7 +67,8 @@ def _header_widths(spark: SparkSession, path: str) -> int:
                default=1)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, columns: list[str],
+                       number: str | None = None) -> DataFrame:
     """Read CSV files as text, binding every field by its file's own header.
 
     Files may order their columns differently and hold any number of others.
@@ -75,12 +76,15 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> Da
     every data record gets ``file_name`` (the file's base name) and
     ``line_no`` (1-based data record within the file), and the requested
     ``columns`` are picked by name.  A file without one of them is an error.
+    ``number`` names a further column that numbers the data records of all
+    files from 1 without gaps, by file name, then place in the file.
 
     Files are read whole (``multiLine``), so the records of one file are
     read in order by one task and the position of a record in its file is
     its distance from the file's header record.  The records are stored
     once with their positions, so that headers and data come from the same
-    reading.  Large drops should arrive as many files.
+    reading.  Large drops should arrive as many files.  What holds for a
+    whole file is worked out once and broadcast, so records are not shuffled.
     """
     width = _header_widths(spark, path)
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
@@ -89,14 +93,22 @@ def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> Da
         spark.read.options(**options).schema(schema).csv(path).select(
             F.array(*schema.names).alias("_fields"), F.col("_metadata.file_path").alias("_path"),
             F.monotonically_increasing_id().alias("_at")), "csv_records"))
-    headers = raw.groupBy("_path").agg(F.min_by("_fields", "_at").alias("_header"), F.min("_at").alias("_first"))
-    missing = headers.where(~F.forall(F.array(*map(F.lit, columns)), lambda c: F.coalesce(
-        F.array_contains("_header", c), F.lit(False)))).select("_path", "_header").first()
-    if missing:
-        raise ValueError(f"{missing['_path']} lacks some of {columns}; its header is {missing['_header']}")
-    joined = raw.join(headers, "_path").where(F.col("_at") > F.col("_first"))
+    firsts = raw.groupBy("_path").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_records"))
+    headers = raw.select(F.col("_at").alias("_first"), F.col("_fields").alias("_header")).join(
+        F.broadcast(firsts), "_first")
     # In a file address only escapes stand for other characters; a plus is a plus.
     name = F.url_decode(F.replace(F.regexp_extract("_path", r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
-    return joined.select(
-        name.alias("file_name"), (F.col("_at") - F.col("_first")).cast("int").alias("line_no"),
-        *[F.element_at("_fields", F.array_position("_header", F.lit(c)).cast("int")).alias(c) for c in columns])
+    earlier = Window.orderBy("file_name", "_path").rowsBetween(Window.unboundedPreceding, -1)
+    places = F.array(*[F.array_position("_header", F.lit(c)).cast("int") for c in columns])
+    files = read_version(spark, write_version(
+        headers.withColumn("file_name", name).select(
+            "_path", "_first", "_header", "file_name", places.alias("_places"),
+            F.coalesce(F.sum(F.col("_records") - 1).over(earlier), F.lit(0)).alias("_before")), "csv_headers"))
+    missing = files.where(F.exists("_places", lambda p: F.coalesce(p, F.lit(0)) == 0)).select("_path", "_header").first()
+    if missing:
+        raise ValueError(f"{missing['_path']} lacks some of {columns}; its header is {missing['_header']}")
+    joined = raw.join(F.broadcast(files.drop("_header")), "_path").where(F.col("_at") > F.col("_first"))
+    line_no = F.col("_at") - F.col("_first")
+    numbers = [(F.col("_before") + line_no).alias(number)] if number else []
+    return joined.select("file_name", line_no.cast("int").alias("line_no"), *numbers, *[
+        F.element_at("_fields", F.col("_places")[i]).alias(c) for i, c in enumerate(columns)])

@@ -92,6 +92,18 @@ def test_csv_by_header_takes_wide_files_and_any_name(spark, scratch_dir):
         read_csv_by_header(spark, scratch_dir, ["c39", "other"])
 
 
+def test_csv_records_are_numbered_across_files_without_a_shuffle(spark, scratch_dir):
+    from tests.test_plans import plan_text
+    # Made-up drop files; the second one holds a header alone.
+    for name, lines in {"b.csv": "a\n4\n5\n", "a2.csv": "a\n", "a.csv": "x,a\n0,1\n0,\"2\n2\"\n0,3\n"}.items():
+        with open(f"{scratch_dir}/{name}", "w") as f:
+            f.write(lines)
+    got = read_csv_by_header(spark, scratch_dir, ["a"], number="id")
+    assert [tuple(r) for r in got.orderBy("id").select("id", "file_name", "line_no", "a").collect()] == [
+        (1, "a.csv", 1, "1"), (2, "a.csv", 2, "2\n2"), (3, "a.csv", 3, "3"), (4, "b.csv", 1, "4"), (5, "b.csv", 2, "5")]
+    assert "hashpartitioning" not in plan_text(got) and "rangepartitioning" not in plan_text(got)
+
+
 def test_long_csv_exports_are_cut_into_files(spark, scratch_dir):
     target = write_csv(spark.range(450_000).coalesce(1), f"{scratch_dir}/t")
     back = read_csv(spark, target, schema="id long").select("id", F.col("_metadata.file_name").alias("file"))
