@@ -52,8 +52,6 @@ COUNTRY_CODE = r"\+[0-9]{1,3}[\x20.-]*$"
 CONTEXT_CHARS = 24
 #: Matches gathered before a new block starts.
 BLOCK = 128
-#: Candidates used for training, at most.
-MAX_EXAMPLES = 40_000
 #: Share of selected candidates that must be right on unseen ones.
 PRECISION = 0.98
 FEATURES = ["length", "digits", "groups", "first", "last", "brackets", "dots", "dashes", "spaces",
@@ -180,8 +178,11 @@ class CandidateModel:
                       F.lit(0.0))
 
 
-def train(found: DataFrame, max_examples: int = MAX_EXAMPLES) -> CandidateModel | None:
-    """Train on at most ``max_examples`` candidates; None if there is nothing to learn."""
+def labelled_examples(found: DataFrame) -> DataFrame:
+    """``label, unseen``, the features and ``n``: how many candidates of the corpus are such an example.
+
+    Every candidate with a label counts.  A quarter is kept out of training (``unseen``).
+    """
     def labelled(c: Column) -> Column:
         inside = F.exists("spans", lambda s: (s["kind"] == "phone") & (s["start"] <= c["start"]) & (s["end"] >= c["end"]))
         other = F.exists("spans", lambda s: (s["kind"] != "phone") & (s["start"] < c["end"]) & (s["end"] > c["start"]))
@@ -189,21 +190,26 @@ def train(found: DataFrame, max_examples: int = MAX_EXAMPLES) -> CandidateModel
                         c["start"].alias("start"), *[c[f].alias(f) for f in FEATURES])
 
     # Labelled inside the row: taken apart, each candidate would carry all spans of its text.
-    examples = stored(found.filter("size(candidates) > 0")
-                      .select("doc_id", F.explode(F.transform("candidates", labelled)).alias("c"))
-                      .select("c.*", F.xxhash64("doc_id", "c.start").alias("draw"))
-                      .filter("label is not null")
-                      .orderBy("draw").limit(max_examples), "personal_data/examples")
-    kinds = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return (found.filter("size(candidates) > 0")
+            .select("doc_id", F.explode(F.transform("candidates", labelled)).alias("c"))
+            .select("c.*", (F.xxhash64("doc_id", "c.start") % 4 == 0).alias("unseen"))
+            .filter("label is not null")
+            .groupBy("label", "unseen", *FEATURES).agg(F.count(F.lit(1)).alias("n")))
+
+
+def train(found: DataFrame) -> CandidateModel | None:
+    """Train on all examples, equal ones weighted by their number; None if there is nothing to learn."""
+    examples = stored(labelled_examples(found), "personal_data/examples")
+    kinds = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if min(kinds.get(0.0, 0), kinds.get(1.0, 0)) < 10:
         return None
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
-    fitted = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=3).fit(rows.filter("draw % 4 != 0"))
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=3, weightCol="n").fit(rows.filter("not unseen"))
     model = CandidateModel([t._java_obj.rootNode() for t in fitted.trees], list(fitted.treeWeights), float("inf"))
     fields = F.struct(*FEATURES)
     # Scores take few values, one for each combination of leaves.
-    unseen = examples.filter("draw % 4 = 0").groupBy(F.round(model.score(fields), 6).alias("score")).agg(
-        F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy(F.desc("score")).collect()
+    unseen = examples.filter("unseen").groupBy(F.round(model.score(fields), 6).alias("score")).agg(
+        F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect()
     right = n = 0
     for r in unseen:
         right, n = right + r["right"], n + r["n"]

@@ -110,3 +110,9 @@ def test_resampling_prefers_good_texts(spark, mid_dir):
     share = {r.quality: r.s for r in drawn.join(labels, "doc_id").groupBy("quality").agg(
         F.avg(F.col("selected").cast("int")).alias("s")).collect()}
     assert share[1] > 2 * share[0]
+
+
+def test_phone_number_model_learns_from_every_example(make_docs):
+    # Made-up texts full of dates, which are counterexamples of phone numbers.
+    found = personal_data.find_candidates(make_docs(["on 2020-01-02 or " * 100] * 450))
+    assert personal_data.labelled_examples(found).groupBy("label").sum("n").collect() == [(0.0, 45_000)]
