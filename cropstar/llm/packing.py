@@ -34,7 +34,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 _ENCODED = "part int, start_in_part long, n_ids long, doc_id long, ids binary"
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-           "sequence_id long, offset long")
+           "sequence_id long, offset long, ids binary")
 
 
 def _encoder(tokenizer_json: str, end_id: int):
@@ -59,8 +59,8 @@ def _encoder(tokenizer_json: str, end_id: int):
 
 def _cutter(sequence_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
+        for batch in small_slices(batches, "ids", max_bytes=4 << 20):
+            rows, cut = [], []
             for doc_id, at, total, ids in zip(*(batch.column(c).to_pylist() for c in (
                     "doc_id", "at", "n_ids", "ids"))):
                 view = np.frombuffer(ids, f"<u{len(ids) // total}").astype("<u4")
@@ -71,11 +71,12 @@ def _cutter(sequence_tokens: int):
                     rows.append((doc_id, start, length,
                                  zlib.crc32(view[start:start + length]),
                                  total, sequence, offset))
+                    cut.append(view[start:start + length].tobytes())
                     start += length
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, pa.int64()) for c in zip(*rows)],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+                    [*(pa.array(c, pa.int64()) for c in zip(*rows)), pa.array(cut, pa.binary())],
+                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
     return run
 
@@ -96,11 +97,12 @@ def encode_stream(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) ->
 
 def pack(docs: DataFrame, tokenizer_json: str, sequence_tokens: int = SEQUENCE_TOKENS,
          end_id: int = END_ID) -> DataFrame:
-    """The pieces of all documents: which ids lie where in which sequence.
+    """The pieces of all documents: their ids, and where these lie in which sequence.
 
     Columns: ``doc_id``, ``start`` (the document's ids before the piece),
     ``length``, ``ids_crc32`` (of the piece's ids), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` within the sequence.
+    ``sequence_id``, ``offset`` within the sequence, and ``ids`` (little-endian
+    unsigned 32-bit integers).  A sequence is its pieces' ids in order of ``offset``.
     """
     return encode_stream(docs, tokenizer_json, end_id).mapInArrow(_cutter(sequence_tokens), _PIECES)
 
@@ -113,4 +115,4 @@ def load_tokenizer(folder: str | None = None, file: str = TOKENIZER_FILE) -> str
 
 def pack_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 4096 tokens."""
-    return pack(read_table(spark, tables_dir, "documents"), load_tokenizer())
+    return pack(read_table(spark, tables_dir, "documents"), load_tokenizer()).drop("ids")

@@ -44,3 +44,4 @@ def test_each_stage_keeps_what_it_should(spark, scratch_dir):
 
     pieces = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == kept
+    assert all(len(r.ids) == 4 * r.length for r in pieces.collect())

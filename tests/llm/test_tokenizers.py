@@ -93,3 +93,23 @@ def test_packing_puts_every_id_in_one_place(make_docs, partitions):
         assert [o for o, _ in sorted(spans)] == ends[:-1]
         assert ends[-1] == 64 or s == max(filled)
     assert packing.pack(docs.limit(0), text).count() == 0
+
+
+def test_packed_pieces_hold_the_ids_of_their_documents(make_docs):
+    from tokenizers import Tokenizer
+    texts = [*ODD, None, *_random_texts(20)]
+    text = packing.load_tokenizer()
+    whole, found = Tokenizer.from_str(text), {}
+    for p in sorted(packing.pack(make_docs(texts), text, sequence_tokens=64).collect(), key=lambda p: p.start):
+        found.setdefault(p.doc_id, []).extend(np.frombuffer(p.ids, "<u4").tolist())
+    assert found == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
+
+
+def test_codec_encodes_in_blocks_and_decodes_without_an_encoder(monkeypatch):
+    texts = [t or "" for t in [*ODD, *_random_texts(5)]]
+    whole = sentencepiece_codec.SentencePieceCodec(load_model()).encode(texts)
+    monkeypatch.setattr(sentencepiece_codec, "CHUNKS_AT_ONCE", 3)
+    assert sentencepiece_codec.SentencePieceCodec(load_model()).encode(texts) == whole
+    decoder = sentencepiece_codec.SentencePieceCodec(load_model())
+    decoder.decode(whole[0][-1])
+    assert not {"_tokenizer", "_reference"} & set(vars(decoder))
