@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,6 +74,21 @@ def remove_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
     return clear.unionByName(checked).select("__row.*")
 
 
+@lru_cache(maxsize=1)
+def worker_model(build: Callable, *args):
+    """``build(*args)``, kept in the worker process for the tasks that follow.
+
+    A process keeps one model at a time.  It outlives its stage, so that the
+    next operator's model takes its place instead of adding to it.
+    """
+    return build(*args)
+
+
+def release_worker_model() -> None:
+    """Free the memory of an earlier operator's model in this worker process."""
+    worker_model.cache_clear()
+
+
 def small_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
                  max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` in each.

@@ -36,7 +36,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from cropstar.llm.common import key_filter, may_match, read_table, remove_documents, small_slices, stored, text_of
+from cropstar.llm.common import (key_filter, may_match, read_table, release_worker_model, remove_documents, small_slices,
+                                 stored, text_of)
 from cropstar.llm.components import components
 
 #: Words per shingle and least similarity, in per cent.
@@ -105,7 +106,8 @@ def _each_text(compute: Callable[[str], tuple], schema: list[tuple[str, pa.DataT
     """An Arrow function that adds computed columns to ``doc_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches):
+        release_worker_model()
+        for batch in small_slices(batches, max_bytes=2 << 20):
             columns = zip(*map(compute, batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, t) for c, (_, t) in zip(columns, schema))],

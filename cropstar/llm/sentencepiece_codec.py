@@ -15,18 +15,22 @@ on their own; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstar.llm.common import read_table, small_slices, text_of
+from cropstar.llm.common import read_table, small_slices, text_of, worker_model
 from cropstar.llm.sentencepiece_model import BYTE, CONTROL, SPACE_MARK, UNKNOWN, PieceModel, load_model
 from cropstar.llm.tokenizing import ChunkCache
 
 
+#: Chunks encoded at once: an encoding takes far more memory than its ids.
+CHUNKS_AT_ONCE = 2_048
+
+
 def build_tokenizer(model: PieceModel):
     """A ``tokenizers.Tokenizer`` that gives the ids of ``model``.
 
@@ -50,28 +54,42 @@ def build_tokenizer(model: PieceModel):
 
 
 class SentencePieceCodec:
-    """Encodes and decodes texts; keeps a bounded cache of chunks."""
+    """Encodes and decodes texts; keeps a bounded cache of chunks.
 
-    def __init__(self, data: bytes):
-        import sentencepiece
-        from sentencepiece import sentencepiece_model_pb2
+    What only encoding needs is built when it first encodes.
+    """
 
+    def __init__(self, data: bytes):
+        self._data = data
         self.model = PieceModel.parse(data)
-        self._tokenizer = build_tokenizer(self.model)
-        # The chunks already carry the dummy space.
-        proto = sentencepiece_model_pb2.ModelProto.FromString(data)
-        proto.normalizer_spec.add_dummy_prefix = False
-        self._reference = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self._cache = ChunkCache(self._encode_chunks, max_entries=400_000)
+        self._cache = ChunkCache(self._encode_chunks, max_entries=150_000)
         self._bytes = [bytes([int(p[3:-1], 16)]) if t == BYTE else b"" if t == CONTROL
                        else p.replace(SPACE_MARK, " ").encode()
                        for p, t in zip(self.model.pieces, self.model.types)]
         self._bytes[self.model.unk_id] = " ⁇ ".encode()
 
+    @cached_property
+    def _tokenizer(self):
+        return build_tokenizer(self.model)
+
+    @cached_property
+    def _reference(self):
+        import sentencepiece
+        from sentencepiece import sentencepiece_model_pb2
+
+        # The chunks already carry the dummy space.
+        proto = sentencepiece_model_pb2.ModelProto.FromString(self._data)
+        proto.normalizer_spec.add_dummy_prefix = False
+        return sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+
     def _encode_chunks(self, chunks: list[str]) -> list[tuple[bytes, bool]]:
-        ours = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        theirs = self._reference.encode(chunks, num_threads=2)
-        return [(np.array(b, "<u4").tobytes(), a.ids != b) for a, b in zip(ours, theirs)]
+        out = []
+        for start in range(0, len(chunks), CHUNKS_AT_ONCE):
+            part = chunks[start:start + CHUNKS_AT_ONCE]
+            ours = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            theirs = self._reference.encode(part, num_threads=2)
+            out += [(np.array(b, "<u4").tobytes(), a.ids != b) for a, b in zip(ours, theirs)]
+        return out
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[int]]:
         """Each text's ids (little-endian unsigned 32-bit) and its number of corrected chunks."""
@@ -85,17 +103,12 @@ class SentencePieceCodec:
         return text[1:] if self.model.add_dummy_prefix and text.startswith(" ") else text
 
 
-@lru_cache(maxsize=1)
-def _codec(data: bytes) -> SentencePieceCodec:
-    return SentencePieceCodec(data)
-
-
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, text, ids, n_corrected``; ``ids`` are little-endian unsigned 32-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, max_bytes=2 << 20):
-            ids, corrected = _codec(model).encode(batch.column("text").to_pylist())
+            ids, corrected = worker_model(SentencePieceCodec, model).encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text"), pa.array(ids, pa.binary()),
                  pa.array(corrected, pa.int64())], names=["doc_id", "text", "ids", "n_corrected"])
@@ -110,7 +123,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "ids", max_bytes=4 << 20):
-            texts = [_codec(model).decode(i) for i in batch.column("ids").to_pylist()]
+            texts = [worker_model(SentencePieceCodec, model).decode(i) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, "decoded"])
 

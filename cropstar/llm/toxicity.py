@@ -20,9 +20,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -30,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropstar.llm.common import read_table, remove_documents, small_slices, stored, text_of
+from cropstar.llm.common import read_table, remove_documents, small_slices, stored, text_of, worker_model
 from cropstar.llm.tokenizing import ChunkCache
 
 #: Labelled texts used for training, at most; a fixed hash of the id chooses them.
@@ -100,7 +99,7 @@ class WordKernel:
 
     _TABLE = 1 << 18
 
-    def __init__(self, landmarks: list[str]):
+    def __init__(self, landmarks: Sequence[str]):
         self.size = len(landmarks)
         weights: dict[str, np.ndarray] = {}
         for at, word in enumerate(landmarks):
@@ -160,12 +159,6 @@ class WordKernel:
         return out
 
 
-@lru_cache(maxsize=1)
-def _kernel(landmarks: tuple[str, ...]) -> WordKernel:
-    """The worker process' kernel; tasks that follow each other share its cache."""
-    return WordKernel(list(landmarks))
-
-
 @dataclass
 class ToxicityModel:
     """Landmarks, the weight of each, and the sigmoid that turns margins into scores."""
@@ -274,7 +267,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score``: the probability that each whole text is toxic."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kernel = _kernel(tuple(model.landmarks))
+        kernel = worker_model(WordKernel, tuple(model.landmarks))
         for batch in small_slices(batches, max_bytes=SLICE_BYTES):
             values = model.probability(kernel.describe(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())],
