@@ -3,8 +3,8 @@
 The model protobuf is read into a ``tokenizers`` model: a unigram model
 keeps its scores, a BPE model gets its merges rebuilt from the scores
 (better-scored pieces merge first), and bytes stand in for characters
-outside the vocabulary.  Distinct text chunks are encoded in batches on
-several threads.  The same chunks also go through the SentencePiece
+outside the vocabulary.  Distinct text chunks are encoded once and kept while
+they stay frequent.  The same chunks also go through the SentencePiece
 library itself; where the two differ, SentencePiece's ids are taken and
 the chunk is counted as corrected.
 
@@ -14,8 +14,10 @@ on their own; other columns are ignored.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import cached_property
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -83,18 +85,20 @@ class SentencePieceCodec:
         return sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
 
     def _encode_chunks(self, chunks: list[str]) -> list[tuple[bytes, bool]]:
-        out = []
+        out, tokenize = [], self._tokenizer.model.tokenize
         for start in range(0, len(chunks), CHUNKS_AT_ONCE):
             part = chunks[start:start + CHUNKS_AT_ONCE]
-            ours = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            # Chunks need no pre-tokenizer, so the tokenizer's model takes them as they are.
+            ours = ([t.id for t in tokenize(c.replace(" ", SPACE_MARK))] for c in part)
             theirs = self._reference.encode(part, num_threads=2)
-            out += [(np.array(b, "<u4").tobytes(), a.ids != b) for a, b in zip(ours, theirs)]
+            out += [(struct.pack(f"<{len(b)}I", *b), a != b) for a, b in zip(ours, theirs)]
         return out
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[int]]:
         """Each text's ids (little-endian unsigned 32-bit) and its number of corrected chunks."""
         found = self._cache.values([self.model.chunks(t) for t in texts])
-        return [b"".join(i for i, _ in v) for v in found], [sum(c for _, c in v) for v in found]
+        return ([b"".join(map(itemgetter(0), v)) for v in found],
+                [sum(map(itemgetter(1), v)) for v in found])
 
     def decode(self, ids: bytes) -> str:
         """The text of ids; bytes that are not UTF-8 become U+FFFD."""

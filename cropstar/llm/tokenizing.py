@@ -20,28 +20,33 @@ import numpy as np
 class ChunkCache:
     """Values of chunks, computed for many at once and kept up to a bounded number.
 
-    ``compute`` maps a list of distinct chunks to their values.  Chunks
-    longer than ``max_chars`` are computed each time and not kept.
+    ``compute`` maps a list of distinct chunks to their values.  When half
+    of ``max_entries`` are in use, only chunks asked for since then outlast
+    the next half, so frequent chunks stay and rare ones go.  Chunks longer
+    than ``max_chars`` are computed each time and not kept.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], max_entries: int = 600_000,
                  max_chars: int = 48):
         self._compute, self._max_entries, self._max_chars = compute, max_entries, max_chars
-        self._known: dict[str, object] = {}
+        self._recent: dict[str, object] = {}
+        self._older: dict[str, object] = {}
 
     def values(self, texts: list[list[str]]) -> list[list]:
         """The values of each text's chunks, in order."""
-        missing = set().union(*texts).difference(self._known)
-        if missing and len(self._known) + len(missing) > self._max_entries:
-            self._known = {}
+        missing = set().union(*texts).difference(self._recent)
+        if self._recent and len(self._recent) + len(missing) > self._max_entries // 2:
+            self._older, self._recent = self._recent, {}
             missing = set().union(*texts)
-        new = list(missing)
+        again = missing.intersection(self._older)
+        self._recent.update((chunk, self._older.pop(chunk)) for chunk in again)
+        new = list(missing - again)
         if new:
-            self._known.update(zip(new, self._compute(new)))
-        out = [list(map(self._known.__getitem__, chunks)) for chunks in texts]
+            self._recent.update(zip(new, self._compute(new)))
+        out = [list(map(self._recent.__getitem__, chunks)) for chunks in texts]
         for chunk in new:
             if len(chunk) > self._max_chars:
-                del self._known[chunk]
+                del self._recent[chunk]
         return out
 
 

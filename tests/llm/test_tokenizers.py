@@ -9,7 +9,7 @@ import pytest
 
 from cropstar.llm import packing, sentencepiece_codec, token_counts
 from cropstar.llm.sentencepiece_model import PieceModel, load_model
-from cropstar.llm.tokenizing import WordEncoder
+from cropstar.llm.tokenizing import ChunkCache, WordEncoder
 
 # Made-up texts with odd characters, runs of spaces and marker strings.
 ODD = ["", " ", "   \n\n  ", "a", "  two  spaces ", "It's 5² ¼ don't\tfoo\r\nİstanbul ΣΑΣ",
@@ -113,3 +113,20 @@ def test_codec_encodes_in_blocks_and_decodes_without_an_encoder(monkeypatch):
     decoder = sentencepiece_codec.SentencePieceCodec(load_model())
     decoder.decode(whole[0][-1])
     assert not {"_tokenizer", "_reference"} & set(vars(decoder))
+
+
+def test_frequent_chunks_stay_cached_while_rare_ones_pass():
+    computed = []
+
+    def lengths(chunks):
+        computed.extend(chunks)
+        return map(len, chunks)
+
+    cache = ChunkCache(lengths, max_entries=40, max_chars=8)
+    for i in range(50):
+        rare = [f"r{i}x{k}" for k in range(9)]
+        assert cache.values([["often", *rare], ["often", "longer than kept"]]) == [
+            [5, *map(len, rare)], [5, 16]]
+        assert len(cache._recent) + len(cache._older) <= 40
+    assert computed.count("often") == 1
+    assert computed.count("longer than kept") == 50
