@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
@@ -15,12 +16,30 @@ from cropstar.session import new_work_dir
 #: that a filter can always be broadcast (a few MB).
 FILTER_SLOTS = 1 << 20
 _SLOT = "__slot_of_key"
+#: Size of the Arrow batches in which stored steps pass rows to Python.
+BATCH_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+@contextmanager
+def _bounded_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python workers in batches of about ``BATCH_BYTES``; then the session's own limit holds again.
+
+    Spark's usual batches of whole texts take tens of MB outside the heap for
+    each task, and as much again in its worker.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder under ``spark.checkpoint.dir`` and read it back.
 
@@ -28,7 +47,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     the files instead of computing the rows again.
     """
     path = new_work_dir(df.sparkSession, f"llm/{purpose}")
-    df.write.mode("errorifexists").parquet(path)
+    with _bounded_batches(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,8 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
-from cropstar.llm.common import read_table
+from cropstar.llm.common import BATCH_BYTES, read_table, stored
 
 
 def _documents():
@@ -45,3 +47,17 @@ def test_each_stage_keeps_what_it_should(spark, scratch_dir):
     pieces = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == kept
     assert all(len(r.ids) == 4 * r.length for r in pieces.collect())
+
+
+def test_stored_steps_pass_long_texts_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('word ', 1000) as text")
+    found = [r["size"] for r in stored(texts.mapInArrow(sizes, "size long"), "test/sizes").collect()]
+    assert sum(found) >= 3000 * 5000 and max(found) <= BATCH_BYTES + 10_000
+    assert spark.conf.get(name) == before
