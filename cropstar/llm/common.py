@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from cropstar.session import new_work_dir
 FILTER_SLOTS = 1 << 20
 _SLOT = "__slot_of_key"
 #: Size of the Arrow batches in which stored steps pass rows to Python.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -94,19 +94,27 @@ def remove_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
     return clear.unionByName(checked).select("__row.*")
 
 
-@lru_cache(maxsize=1)
+_models: dict[tuple, object] = {}
+
+
 def worker_model(build: Callable, *args):
     """``build(*args)``, kept in the worker process for the tasks that follow.
 
-    A process keeps one model at a time.  It outlives its stage, so that the
-    next operator's model takes its place instead of adding to it.
+    A process keeps one model at a time.  It outlives its stage, and goes
+    before the next operator's model is built, so that the two never add up.
     """
-    return build(*args)
+    if (build, args) not in _models:
+        release_worker_model()
+        _models[build, args] = build(*args)
+    return _models[build, args]
 
 
 def release_worker_model() -> None:
     """Free the memory of an earlier operator's model in this worker process."""
-    worker_model.cache_clear()
+    if _models:
+        _models.clear()
+        # Models and their caches refer to each other, so clearing alone frees nothing yet.
+        gc.collect()
 
 
 def small_slices(batches: Iterable[pa.RecordBatch], column: str = "text",

@@ -3,8 +3,7 @@
 All documents form one stream in partition order.  The first pass encodes
 each partition and numbers its tokens from 0; prefix sums over the
 partitions' totals (one row per task) then give every document its global
-offset, and the second pass cuts the stream at multiples of the sequence
-length.  A document that crosses a cut gives one piece on either side.
+offset, and Spark cuts the stream at multiples of the sequence length.  A document that crosses a cut gives one piece on either side.
 Only the last sequence can be shorter than the others, so that padding is
 less than one sequence for the whole corpus.
 
@@ -15,17 +14,16 @@ rows are packed as often as they occur; other columns are ignored.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cropstar.llm.common import read_table, small_slices, stored, text_of
-from cropstar.llm.tokenizing import word_encoder
+from cropstar.llm.common import read_table, small_slices, stored, text_of, worker_model
+from cropstar.llm.tokenizing import WordEncoder
 
 SEQUENCE_TOKENS = 4096
 #: The id that ends each document.
@@ -33,20 +31,18 @@ END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _ENCODED = "part int, start_in_part long, n_ids long, doc_id long, ids binary"
-_PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-           "sequence_id long, offset long, ids binary")
 
 
 def _encoder(tokenizer_json: str, end_id: int):
     """Encode partitions with a tokenizer that drops white space between words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_json)
-        width = encoder.dtype.itemsize
+        encoder = worker_model(WordEncoder, tokenizer_json)
         part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], encoder.dtype).tobytes()
         for batch in small_slices(batches, max_bytes=2 << 20):
-            ids = [i + end for i in encoder.encode(batch.column("text").to_pylist())]
-            sizes = np.array([len(i) // width for i in ids], np.int64)
+            ids = [np.frombuffer(i + end, encoder.dtype).astype("<u4").tobytes()
+                   for i in encoder.encode(batch.column("text").to_pylist())]
+            sizes = np.array([len(i) // 4 for i in ids], np.int64)
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
@@ -57,34 +53,24 @@ def _encoder(tokenizer_json: str, end_id: int):
     return run
 
 
-def _cutter(sequence_tokens: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "ids", max_bytes=4 << 20):
-            rows, cut = [], []
-            for doc_id, at, total, ids in zip(*(batch.column(c).to_pylist() for c in (
-                    "doc_id", "at", "n_ids", "ids"))):
-                view = np.frombuffer(ids, f"<u{len(ids) // total}").astype("<u4")
-                start = 0
-                while start < total:
-                    sequence, offset = divmod(at + start, sequence_tokens)
-                    length = min(total - start, sequence_tokens - offset)
-                    rows.append((doc_id, start, length,
-                                 zlib.crc32(view[start:start + length]),
-                                 total, sequence, offset))
-                    cut.append(view[start:start + length].tobytes())
-                    start += length
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in zip(*rows)), pa.array(cut, pa.binary())],
-                    names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
+def _pieces(sequence_tokens: int) -> Column:
+    """Where a document's ids meet each sequence that they touch, with the ids there."""
+    at, end = F.col("at"), F.col("at") + F.col("n_ids")
 
-    return run
+    def piece(sequence: Column) -> Column:
+        first = F.greatest(sequence * sequence_tokens, at)
+        length = F.least((sequence + 1) * sequence_tokens, end) - first
+        return F.struct((first - at).alias("start"), length.alias("length"), sequence.alias("sequence_id"),
+                        (first - sequence * sequence_tokens).alias("offset"),
+                        F.substring("ids", ((first - at) * 4 + 1).cast("int"), (length * 4).cast("int")).alias("ids"))
+
+    touched = F.expr(f"sequence(at div {sequence_tokens}, (at + n_ids - 1) div {sequence_tokens})")
+    return F.transform(touched, piece)
 
 
 def encode_stream(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, at, n_ids, ids``: each document's ids with the end id (unsigned,
-    little-endian, two bytes each if the vocabulary allows, else four) and its
-    global offset in the corpus' token stream."""
+    """``doc_id, at, n_ids, ids``: each document's ids with the end id (little-endian
+    unsigned 32-bit integers) and its global offset in the corpus' token stream."""
     encoded = stored(docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
                      .mapInArrow(_encoder(tokenizer_json, end_id), _ENCODED), "packing/ids")
     totals = encoded.groupBy("part").agg(
@@ -104,7 +90,10 @@ def pack(docs: DataFrame, tokenizer_json: str, sequence_tokens: int = SEQUENCE_T
     ``sequence_id``, ``offset`` within the sequence, and ``ids`` (little-endian
     unsigned 32-bit integers).  A sequence is its pieces' ids in order of ``offset``.
     """
-    return encode_stream(docs, tokenizer_json, end_id).mapInArrow(_cutter(sequence_tokens), _PIECES)
+    return (encode_stream(docs, tokenizer_json, end_id)
+            .select("doc_id", F.col("n_ids").alias("doc_tokens"), F.inline(_pieces(sequence_tokens)))
+            .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                    "sequence_id", "offset", "ids"))
 
 
 def load_tokenizer(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:

@@ -12,10 +12,12 @@ import json
 import re
 import struct
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 import numpy as np
 
+#: Chunks, and words that stand inside longer ones, whose ids a worker process keeps.
+MAX_CHUNKS, MAX_WORDS = 400_000, 100_000
+
 
 class ChunkCache:
     """Values of chunks, computed for many at once and kept up to a bounded number.
@@ -99,17 +101,20 @@ class WordEncoder:
             [re.escape(t["content"]) for t in config["added_tokens"]] + ["[^\x21-\x7e\x80-˿]"]))
         self._alphabet = {b: c for b, c in enumerate(_byte_alphabet())}
         self._word_ids: dict[str, bytes] = {}
-        self._chunks = ChunkCache(self._encode_chunks)
+        self._chunks = ChunkCache(self._encode_chunks, max_entries=MAX_CHUNKS)
 
     def _pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self._code}", *ids)
 
+    def _new_word(self, word: str) -> bytes:
+        mapped = word if word.isascii() else word.encode().decode("latin-1").translate(self._alphabet)
+        return self._pack([t.id for t in self._model.tokenize(mapped)])
+
     def _word(self, word: str) -> bytes:
         known = self._word_ids.get(word)
         if known is None:
-            mapped = word if word.isascii() else word.encode().decode("latin-1").translate(self._alphabet)
-            known = self._pack([t.id for t in self._model.tokenize(mapped)])
-            if len(self._word_ids) >= 400_000:
+            known = self._new_word(word)
+            if len(self._word_ids) >= MAX_WORDS:
                 self._word_ids.clear()
             if len(word) <= 48:
                 self._word_ids[word] = known
@@ -129,17 +134,11 @@ class WordEncoder:
                 for e in self._tokenizer.encode_batch(chunks, add_special_tokens=False)]
 
     def _plain(self, chunk: str) -> bytes:
-        if chunk.isalpha():
-            return self._word(chunk)
+        if chunk.isalpha():  # the chunks' cache keeps it already
+            return self._word_ids.get(chunk) or self._new_word(chunk)
         return b"".join(map(self._word, self._words.findall(chunk)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned integers of ``dtype``."""
         chunks = [t.replace("\n", " ").split(" ") for t in texts]
         return [b"".join(v) for v in self._chunks.values(chunks)]
-
-
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The worker process' encoder; tasks that follow each other share its cache."""
-    return WordEncoder(tokenizer_json)

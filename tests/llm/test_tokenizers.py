@@ -1,13 +1,16 @@
 """Parity of the chunked encoders with the libraries they stand for."""
 
+import gc
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cropstar.llm import packing, sentencepiece_codec, token_counts
+from cropstar.llm.common import release_worker_model
 from cropstar.llm.sentencepiece_model import PieceModel, load_model
 from cropstar.llm.tokenizing import ChunkCache, WordEncoder
 
@@ -105,6 +108,24 @@ def test_packed_pieces_hold_the_ids_of_their_documents(make_docs):
     assert found == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
 
 
+def test_packing_leaves_no_second_model_in_worker_processes(spark, make_docs):
+    def encoders(batches):
+        release_worker_model()
+        for _ in batches:
+            n = sum(type(o).__name__ == "WordEncoder" for o in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64())})
+
+    assert packing.pack(make_docs(_random_texts(40), partitions=16), packing.load_tokenizer()).count()
+    assert {r.n for r in spark.range(0, 64, 1, 64).mapInArrow(encoders, "n long").collect()} == {0}
+
+
+def test_word_encoder_keeps_the_ids_of_a_word_once():
+    encoder = WordEncoder(packing.load_tokenizer())
+    encoder.encode(["alpha beta, (gamma)"])
+    assert {"beta", "gamma"} < set(encoder._word_ids) and "alpha" not in encoder._word_ids
+    assert "alpha" in encoder._chunks._recent
+
+
 def test_codec_encodes_in_blocks_and_decodes_without_an_encoder(monkeypatch):
     texts = [t or "" for t in [*ODD, *_random_texts(5)]]
     whole = sentencepiece_codec.SentencePieceCodec(load_model()).encode(texts)
