@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 #: Chunks, and words that stand inside longer ones, whose ids a worker process keeps.
-MAX_CHUNKS, MAX_WORDS = 400_000, 100_000
+MAX_CHUNKS, MAX_WORDS = 600_000, 400_000
 
 
 class ChunkCache:
